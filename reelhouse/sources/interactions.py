@@ -70,3 +70,31 @@ def read_interactions(
     are read and shuffled.
     """
     return unique_events(in_range(read_history(spark, path), start, as_of)).select(*EVENT_COLUMNS)
+
+
+def history_merge(history: DataFrame, bus_events: DataFrame) -> DataFrame:
+    """Upsert decoded bus events into the de-duplicated history: one row per event_id.
+
+    A history row wins over a bus row; among bus copies the one at the smallest
+    ``(bus_partition, bus_offset)`` wins. ``source`` tells where the kept row came from; a
+    history that already carries ``source`` keeps it, so merging the output again with
+    the same bus records changes nothing. One shuffle on ``event_id``.
+    """
+    src = F.col("source") if "source" in history.columns else F.lit("history")
+    h = history.select(
+        *EVENT_COLUMNS, src.alias("source"), F.lit(0).alias("_tier"),
+        F.lit(None).cast("int").alias("bus_partition"), F.lit(None).cast("bigint").alias("bus_offset"),
+    )
+    b = bus_events.select(
+        *EVENT_COLUMNS, F.lit("bus").alias("source"), F.lit(1).alias("_tier"), "bus_partition", "bus_offset"
+    )
+    cols = [c for c in EVENT_COLUMNS if c != "event_id"] + ["source"]
+    picked = h.unionByName(b).groupBy("event_id").agg(
+        F.min_by(F.struct(*cols), F.struct("_tier", "bus_partition", "bus_offset")).alias("row")
+    )
+    return picked.select("event_id", *[F.col(f"row.{c}").alias(c) for c in cols])
+
+
+def write_history(df: DataFrame, path: str) -> None:
+    """Write a history table partitioned by ``event_date``, replacing what is at ``path``."""
+    df.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
