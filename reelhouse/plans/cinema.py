@@ -106,8 +106,13 @@ def popular_movies_approx(spark, root, start=START, as_of=AS_OF) -> DataFrame:
     return K.movie_viewers_approx(events(spark, root, start, as_of))
 
 
+def trending_window(spark, root, as_of=AS_OF, days: int = K.TRENDING_DAYS) -> DataFrame:
+    """Unique events of the ``2 * days`` before ``as_of``: all that trending needs to read."""
+    return events(spark, root, to_datetime(as_of) - dt.timedelta(days=2 * days), as_of)
+
+
 def trending_movies(spark, root, as_of=AS_OF, days: int = K.TRENDING_DAYS, n: int | None = K.DEFAULT_N) -> DataFrame:
-    return K.trending_movies(all_events(spark, root), as_of, days, n)
+    return K.trending_movies(trending_window(spark, root, as_of, days), as_of, days, n)
 
 
 def new_movies(spark, root, as_of=AS_OF, n: int | None = K.DEFAULT_N) -> DataFrame:
@@ -151,7 +156,7 @@ def candidate_features(spark, root, as_of=AS_OF, n: int = K.DEFAULT_N) -> DataFr
     """
     ev = events(spark, root, START, as_of)
     pop = K.popular_movies(ev, n).select("movie_id", F.col("n_users").cast("double").alias("popular_score"))
-    trend = K.trending_movies(all_events(spark, root), as_of, K.TRENDING_DAYS, n).select(
+    trend = K.trending_movies(trending_window(spark, root, as_of), as_of, K.TRENDING_DAYS, n).select(
         "movie_id", F.col("score").alias("trending_score")
     )
     ms = K.movie_stats(ev).select("movie_id", F.col("n_events").alias("movie_events"), F.col("avg_rating").alias("movie_avg_rating"))
@@ -176,7 +181,7 @@ def candidate_features(spark, root, as_of=AS_OF, n: int = K.DEFAULT_N) -> DataFr
 def recommend_top_n_table(spark, root, as_of=AS_OF, n: int = K.DEFAULT_N) -> DataFrame:
     ev = events(spark, root, START, as_of)
     movies = read_table(spark, root, "movies")
-    trend = K.trending_movies(all_events(spark, root), as_of, K.TRENDING_DAYS, None)
+    trend = K.trending_movies(trending_window(spark, root, as_of), as_of, K.TRENDING_DAYS, None)
     pop = K.popular_movies(ev, None)
     shared = C.shared_list((trend, "personal", "score"), (pop, "popular", None), catalogue=movies)
     shared = shared.checkpoint()
@@ -283,3 +288,107 @@ def stream_movie_viewers(spark, root) -> DataFrame:
     base = scratch_path(spark, "movie-viewers")
     S.run_movie_viewer_counts(spark, table_path(root, "bus_messages"), f"{base}/counts", f"{base}/_progress")
     return spark.read.parquet(f"{base}/counts")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# plain aggregations return; the tests compare the jobs with them.
+
+_RANGE_EVENTS = """WITH e AS (
+  SELECT * FROM (
+    SELECT DISTINCT ON (event_id) event_id, ts, user_id, movie_id, event_type, rating, watch_ratio, device, event_date
+    FROM watch_events ORDER BY event_id, loaded_at)
+  WHERE ts >= TIMESTAMP '2025-09-01' AND ts < TIMESTAMP '2025-12-01')
+"""
+
+AVERAGE_RATING_SQL = _RANGE_EVENTS + """SELECT count(*) AS n_ratings, avg(rating::DOUBLE) AS avg_rating
+FROM e WHERE rating BETWEEN 1 AND 5"""
+
+AVERAGE_RATING_BY_GENRE_SQL = _RANGE_EVENTS + """, g AS (
+  SELECT DISTINCT movie_id, genre FROM (SELECT movie_id, unnest(genres) AS genre FROM movies) WHERE genre IS NOT NULL)
+SELECT genre, count(*) AS n_ratings, avg(rating::DOUBLE) AS avg_rating
+FROM e JOIN g USING (movie_id) WHERE rating BETWEEN 1 AND 5 GROUP BY genre"""
+
+COMPLETION_RATE_SQL = _RANGE_EVENTS + """SELECT count(*) AS n_views, avg(watch_ratio) AS avg_watch_ratio,
+  CASE WHEN count(*) > 0 THEN avg(CASE WHEN watch_ratio >= 0.9 THEN 1.0 ELSE 0.0 END) END AS share_completed
+FROM e WHERE lower(trim(event_type)) = 'view' AND watch_ratio BETWEEN 0 AND 1"""
+
+COMPLETION_BY_MOVIE_SQL = _RANGE_EVENTS + """SELECT movie_id, count(*) AS n_views, avg(watch_ratio) AS avg_watch_ratio,
+  avg(CASE WHEN watch_ratio >= 0.9 THEN 1.0 ELSE 0.0 END) AS share_completed
+FROM e WHERE lower(trim(event_type)) = 'view' AND watch_ratio BETWEEN 0 AND 1 AND movie_id IS NOT NULL
+GROUP BY movie_id"""
+
+MOVIE_STATS_SQL = _RANGE_EVENTS + """SELECT movie_id, count(*) AS n_events, count(DISTINCT user_id) AS n_users,
+  avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating::DOUBLE END) AS avg_rating,
+  avg(CASE WHEN watch_ratio BETWEEN 0 AND 1 THEN watch_ratio END) AS avg_watch_ratio,
+  min(ts) AS first_ts, max(ts) AS last_ts
+FROM e WHERE movie_id IS NOT NULL GROUP BY movie_id"""
+
+VIEWER_STATS_SQL = _RANGE_EVENTS + """SELECT user_id, count(*) AS n_events, count(DISTINCT movie_id) AS n_movies,
+  count(DISTINCT ts::DATE) AS active_days,
+  avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating::DOUBLE END) AS avg_rating,
+  avg(CASE WHEN watch_ratio BETWEEN 0 AND 1 THEN watch_ratio END) AS avg_watch_ratio,
+  max(ts) AS last_ts
+FROM e WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+USER_MOVIE_MATRIX_SQL = _RANGE_EVENTS + """SELECT user_id, movie_id, count(*) AS strength,
+  avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating::DOUBLE END) AS rating
+FROM e WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY user_id, movie_id"""
+
+POPULAR_MOVIES_SQL = _RANGE_EVENTS + """SELECT (row_number() OVER (ORDER BY n_users DESC, movie_id))::INTEGER AS rank,
+  movie_id, n_users
+FROM (SELECT movie_id, count(DISTINCT user_id) AS n_users FROM e
+      WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY movie_id)
+ORDER BY rank LIMIT 10"""
+
+TRENDING_MOVIES_SQL = """WITH e AS (SELECT * FROM (
+    SELECT DISTINCT ON (event_id) event_id, ts, movie_id FROM watch_events ORDER BY event_id, loaded_at)
+  WHERE movie_id IS NOT NULL AND ts >= TIMESTAMP '2025-11-17' AND ts < TIMESTAMP '2025-12-01'),
+c AS (SELECT movie_id, count(*) FILTER (WHERE ts >= TIMESTAMP '2025-11-24') AS recent,
+             count(*) FILTER (WHERE ts < TIMESTAMP '2025-11-24') AS prior
+      FROM e GROUP BY movie_id)
+SELECT (row_number() OVER (ORDER BY (recent + 1)::DOUBLE / (prior + 1) DESC, movie_id))::INTEGER AS rank,
+  movie_id, recent, prior, (recent + 1)::DOUBLE / (prior + 1) AS score
+FROM c WHERE recent > prior ORDER BY rank LIMIT 10"""
+
+NEW_MOVIES_SQL = """SELECT (row_number() OVER (ORDER BY release_date DESC, movie_id))::INTEGER AS rank,
+  movie_id, title, release_date
+FROM movies WHERE release_date < DATE '2025-12-01' ORDER BY rank LIMIT 10"""
+
+INTERACTION_SCAN_SQL = _RANGE_EVENTS + "SELECT * FROM e"
+
+HISTORY_DEDUP_SQL = """SELECT DISTINCT ON (event_id) * FROM watch_events ORDER BY event_id, loaded_at"""
+
+_SESSIONS = _RANGE_EVENTS + """, s AS (
+  SELECT user_id, ts, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
+  FROM e WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+n AS (SELECT user_id, ts, sum(brk) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM s),
+sessions AS (SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_events,
+  (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_sec FROM n GROUP BY user_id, sid)
+"""
+
+SESSIONIZE_SQL = _SESSIONS + "SELECT * FROM sessions"
+
+TIME_ON_SITE_SQL = _SESSIONS + """SELECT count(*) AS n_users, sum(k)::BIGINT AS n_sessions, avg(t) AS avg_seconds_per_user
+FROM (SELECT user_id, sum(duration_sec) AS t, count(*) AS k FROM sessions GROUP BY user_id)"""
+
+RETENTION_SQL = _RANGE_EVENTS + """, d AS (SELECT DISTINCT user_id, ts::DATE AS day FROM e WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(day) AS cohort_date FROM d GROUP BY user_id),
+sz AS (SELECT cohort_date, count(*) AS cohort_size FROM c GROUP BY cohort_date),
+grid AS (SELECT cohort_date, cohort_size, unnest(range(0, (DATE '2025-11-30' - cohort_date) + 1)) AS day_offset FROM sz),
+act AS (SELECT cohort_date, (day - cohort_date) AS day_offset, count(*) AS active_users
+        FROM d JOIN c USING (user_id) GROUP BY ALL)
+SELECT cohort_date, day_offset::INTEGER AS day_offset, cohort_size, coalesce(active_users, 0) AS active_users,
+  coalesce(active_users, 0)::DOUBLE / cohort_size AS share
+FROM grid LEFT JOIN act USING (cohort_date, day_offset)"""
+
+DAILY_ENGAGEMENT_SQL = _SESSIONS + """, per_day AS (
+  SELECT ts::DATE AS day, count(DISTINCT user_id) AS active_users, count(*) AS n_events,
+    avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating::DOUBLE END) AS avg_rating,
+    avg(CASE WHEN lower(trim(event_type)) = 'view' AND watch_ratio BETWEEN 0 AND 1 THEN watch_ratio END) AS avg_watch_ratio,
+    avg(CASE WHEN lower(trim(event_type)) = 'view' AND watch_ratio BETWEEN 0 AND 1
+             THEN CASE WHEN watch_ratio >= 0.9 THEN 1.0 ELSE 0.0 END END) AS share_completed
+  FROM e GROUP BY 1),
+ns AS (SELECT session_start::DATE AS day, count(*) AS n_sessions FROM sessions GROUP BY 1)
+SELECT day, active_users, n_events, coalesce(n_sessions, 0) AS n_sessions, avg_rating, avg_watch_ratio, share_completed
+FROM per_day LEFT JOIN ns USING (day)"""
+

@@ -131,3 +131,70 @@ def holdout_evaluate(spark: SparkSession, root: str, metric: str = "rmse") -> Da
 
 def price_report(spark: SparkSession, root: str) -> DataFrame:
     return pm.price_report(_listings(spark, root))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the row-wise
+# listing rules; the tests compare the jobs with them.
+
+def _int_sql(c: str) -> str:
+    """The lenient integer rule in SQL for column ``c``."""
+    s = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_matches({s}, '^[+-]?[0-9]+(\\.[0-9]*)?$') "
+        f"THEN TRY_CAST(regexp_extract({s}, '^([+-]?[0-9]+)', 1) AS INTEGER) "
+        f"WHEN regexp_matches({s}, '^[+-]?\\.[0-9]*$') THEN 0 END"
+    )
+
+
+def _grade_sql(c: str) -> str:
+    return (
+        f"CASE WHEN starts_with({c}, 'Ex') THEN 5 WHEN starts_with({c}, 'Gd') THEN 4 "
+        f"WHEN starts_with({c}, 'TA') THEN 3 WHEN starts_with({c}, 'Fa') THEN 2 ELSE 1 END"
+    )
+
+
+_IS_1FAM_SQL = (
+    "coalesce(starts_with(bldg_type, '1Fam') OR starts_with(bldg_type, 'TwnhsE') "
+    "OR starts_with(bldg_type, 'TwnhsI'), false)"
+)
+
+LENIENT_INT_SQL = "SELECT id, " + ", ".join(f"{_int_sql(c)} AS {c}" for c in L.INT_COLUMNS) + " FROM house_listings"
+
+SELECT_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"{_int_sql(c)} AS {c}" if c in L.INT_COLUMNS else c for c in L.MODEL_COLUMNS
+) + " FROM house_listings"
+
+PREFIX_FLAG_SQL = """SELECT id, starts_with(utilities, 'AllPub') AS HasAllUtils,
+  starts_with(central_air, 'Y') AS HasCentralAir FROM house_listings"""
+
+ANY_PREFIX_FLAG_SQL = f"SELECT id, {_IS_1FAM_SQL} AS IsFor1Fam FROM house_listings"
+
+ORDINAL_GRADE_SQL = "SELECT id, " + ", ".join(f"{_grade_sql(c)} AS {c}" for c in L.GRADE_COLUMNS) + " FROM house_listings"
+
+CHANGED_FLAG_SQL = (
+    f"SELECT id, ({_int_sql('year_remod_add')}) <> ({_int_sql('year_built')}) AS WasReconstructed FROM house_listings"
+)
+
+AGE_YEARS_SQL = f"SELECT id, (2024 - ({_int_sql('year_built')}))::INTEGER AS Age FROM house_listings"
+
+DERIVE_FEATURES_SQL = (
+    "SELECT " + ", ".join(
+        _int_sql(c) + f" AS {c}" if c in L.INT_COLUMNS else (_grade_sql(c) + f" AS {c}" if c in L.GRADE_COLUMNS else c)
+        for c in L.MODEL_COLUMNS
+    )
+    + ", starts_with(utilities, 'AllPub') AS HasAllUtils, " + _IS_1FAM_SQL + " AS IsFor1Fam, "
+    + "starts_with(central_air, 'Y') AS HasCentralAir, "
+    + f"({_int_sql('year_remod_add')}) <> ({_int_sql('year_built')}) AS WasReconstructed, "
+    + f"(2024 - ({_int_sql('year_built')}))::INTEGER AS Age FROM house_listings"
+)
+
+HOUSE_INPUT_VALIDATION_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({_int_sql(c)}) IS NULL) AS n_unreadable, "
+    f"count(*) FILTER (WHERE ({_int_sql(c)}) IS NOT NULL) AS n_valid FROM house_listings"
+    for c in L.INT_COLUMNS
+)
+
+KEYED_SPLIT_SQL = """SELECT DISTINCT id,
+  CASE WHEN ('0x' || substr(md5('42:' || id), 1, 8))::UBIGINT % 100 >= 80 THEN 'test' ELSE 'train' END AS split
+FROM house_listings"""

@@ -35,22 +35,29 @@ def history_dedup(history: DataFrame) -> DataFrame:
 
 
 def in_range(events: DataFrame, start: dt.datetime | str, as_of: dt.datetime | str) -> DataFrame:
-    """Rows with ``ts`` in ``[start, as_of)``.
+    """Rows with ``ts`` in ``[start, as_of)``."""
+    start, as_of = to_datetime(start), to_datetime(as_of)
+    return events.where((F.col("ts") >= ts_literal(start)) & (F.col("ts") < ts_literal(as_of)))
+
+
+def in_dates(events: DataFrame, start: dt.datetime | str, as_of: dt.datetime | str) -> DataFrame:
+    """Rows whose ``event_date`` can hold a ``ts`` in ``[start, as_of)``.
 
-    The redundant ``event_date`` bounds let Spark skip whole date partitions (or Parquet
-    row groups); the ``ts`` bounds are the exact rule.
+    ``event_date`` is the storage partition, so this skips whole date folders (or Parquet
+    row groups) before any shuffle. Copies of an event share ``ts`` and so its date.
     """
     start, as_of = to_datetime(start), to_datetime(as_of)
     last_date = (as_of - dt.timedelta(microseconds=1)).date()
-    cond = (F.col("ts") >= ts_literal(start)) & (F.col("ts") < ts_literal(as_of))
-    if "event_date" in events.columns:
-        cond = F.col("event_date").between(F.lit(start.date()), F.lit(last_date)) & cond
-    return events.where(cond)
+    return events.where(F.col("event_date").between(F.lit(start.date()), F.lit(last_date)))
 
 
 def unique_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id`` (copies agree on every event field)."""
-    return events.drop("loaded_at").dropDuplicates(["event_id"])
+    """One row per ``event_id``: the copy with the earliest ``loaded_at``, without it.
+
+    Copies loaded at different times may differ (a field lost on one delivery), so the
+    rule is the same as :func:`history_dedup` rather than an arbitrary copy.
+    """
+    return history_dedup(events).drop("loaded_at")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -66,10 +73,11 @@ def read_interactions(
     """Stored interactions with ``ts`` in ``[start, as_of)``, one row per event.
 
     Broken device clocks (1970, or ahead of ``as_of``) fall outside the range. The date
-    filter is applied before the de-duplication shuffle, so only the needed partitions
-    are read and shuffled.
+    partitions are pruned before the de-duplication shuffle, so only the needed dates are
+    read and shuffled; the exact ``ts`` rule applies to the kept copy.
     """
-    return unique_events(in_range(read_history(spark, path), start, as_of)).select(*EVENT_COLUMNS)
+    pruned = in_dates(read_history(spark, path), start, as_of)
+    return in_range(unique_events(pruned), start, as_of).select(*EVENT_COLUMNS)
 
 
 def history_merge(history: DataFrame, bus_events: DataFrame) -> DataFrame:
