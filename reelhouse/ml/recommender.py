@@ -152,14 +152,14 @@ def retrain(spark: SparkSession, events: DataFrame, matrix: DataFrame, root: str
     version = version_name(as_of)
     if _exists(spark, manifest_path(root, version)):
         return read_manifest(spark, root, version)
-    pairs = events.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-    counts = pairs.agg(
-        F.count_distinct("event_id").alias("n_events"),
+    # The matrix holds one row per (viewer, movie) pair, so its row count is the pair count
+    # and its strengths sum to the event count; viewers and movies are counted distinct.
+    manifest = matrix.agg(
+        F.sum("strength").cast("bigint").alias("n_events"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("movie_id").alias("n_movies"),
-    )
-    n_pairs = matrix.agg(F.count(F.lit(1)).alias("n_pairs"))
-    manifest = counts.crossJoin(n_pairs).select(F.lit(version).alias("version"), "*")
+        F.count(F.lit(1)).alias("n_pairs"),
+    ).select(F.lit(version).alias("version"), "*")
     model, users, movies = fit_als(matrix)
     save_version(spark, root, version, model, users, movies, manifest)
     return read_manifest(spark, root, version)

@@ -143,14 +143,22 @@ def test_retrain_is_idempotent_and_reload_scores_identically(spark, small):
     m1 = cinema.model_retrain(spark, small, models=models).collect()
     m2 = cinema.model_retrain(spark, small, models=models).collect()
     assert m1 == m2 and len(R._list_dirs(spark, models)) == 1
+    ev = cinema.events(spark, small).where("user_id IS NOT NULL AND movie_id IS NOT NULL")
+    direct = ev.agg(
+        F.count_distinct("event_id"), F.count_distinct("user_id"), F.count_distinct("movie_id"),
+        F.count_distinct("user_id", "movie_id"),
+    ).first()
+    assert (m1[0]["n_events"], m1[0]["n_users"], m1[0]["n_movies"], m1[0]["n_pairs"]) == tuple(direct)
     version = R.newest_version(spark, models)
     # A later version without a manifest is incomplete and never served.
     spark.range(1).write.parquet(f"{models}/2099-01-01/als")
     assert R.newest_version(spark, models) == version
-    model, users, movies = R.load_version(spark, models, version)
-    matrix = K.user_movie_matrix(cinema.events(spark, small))
-    a = {(r["user_id"], r["movie_id"]): r["score"] for r in R.als_scores(model, matrix, users, movies).collect()}
-    model2, users2, movies2 = R.load_version(spark, models, version)
+    matrix = K.user_movie_matrix(cinema.events(spark, small)).checkpoint()
+    fitted, users, movies = R.fit_als(matrix)
+    other = tempfile.mkdtemp(prefix="models-")
+    R.save_version(spark, other, "2025-12-01", fitted, users, movies, spark.range(1))
+    model2, users2, movies2 = R.load_version(spark, other, "2025-12-01")
+    a = {(r["user_id"], r["movie_id"]): r["score"] for r in R.als_scores(fitted, matrix, users, movies).collect()}
     b = {(r["user_id"], r["movie_id"]): r["score"] for r in R.als_scores(model2, matrix, users2, movies2).collect()}
     assert a == b and all(math.isfinite(v) for v in a.values())
 
