@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.events import to_datetime
 from reelhouse.ml import recommender as R
+from reelhouse.ml import reranker as RR
 from reelhouse.operators import engagement as E
 from reelhouse.operators import ranking as K
 from reelhouse.operators import recommend as C
@@ -178,6 +179,19 @@ def candidate_features(spark, root, as_of=AS_OF, n: int = K.DEFAULT_N) -> DataFr
     )
 
 
+def rerank(spark, root, as_of=AS_OF, label_days: int = 7, n: int = K.DEFAULT_N) -> DataFrame:
+    """Level two of the two-level model: score level-one candidates by interaction probability.
+
+    Candidates built at ``cutoff = as_of - label_days`` from earlier events are labelled by
+    whether the viewer interacted with the movie in ``[cutoff, as_of)``; a boosted-tree
+    classifier learns from them and scores the candidates rebuilt at ``as_of``.
+    """
+    cutoff = to_datetime(as_of) - dt.timedelta(days=label_days)
+    training = RR.labelled(candidate_features(spark, root, cutoff, n), events(spark, root, cutoff, as_of))
+    model = RR.fit(training.checkpoint())
+    return RR.score(model, candidate_features(spark, root, as_of, n).checkpoint())
+
+
 def recommend_top_n_table(spark, root, as_of=AS_OF, n: int = K.DEFAULT_N) -> DataFrame:
     ev = events(spark, root, START, as_of)
     movies = read_table(spark, root, "movies")

@@ -203,3 +203,41 @@ def test_fallback_lists(spark, small):
     assert set(by) <= {"popular", "trending", "new"} and "popular" in by and "new" in by
     for ranks in by.values():
         assert sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 7
+
+
+def test_rerank_learns_without_leakage(spark, small):
+    import datetime as dt
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from reelhouse.ml import reranker as RR
+
+    cutoff = dt.datetime(2025, 11, 24)
+    # Level-one features at the cutoff must not change when later events are removed.
+    root = tempfile.mkdtemp(prefix="before-cutoff-")
+    for t in ("movies", "viewers"):
+        read_table(spark, small, t).write.parquet(f"{root}/{t}.parquet")
+    read_table(spark, small, "watch_events").where(F.col("ts") < F.lit(cutoff)).write.parquet(
+        f"{root}/watch_events.parquet"
+    )
+    full = cinema.candidate_features(spark, small, cutoff)
+    cut = cinema.candidate_features(spark, root, cutoff)
+    assert full.count() == cut.count() and full.exceptAll(cut).count() == 0
+
+    training = RR.labelled(full, cinema.events(spark, small, cutoff, cinema.AS_OF)).checkpoint()
+    labels = {r[0] for r in training.select("label").distinct().collect()}
+    assert labels == {0.0, 1.0}
+    model = RR.fit(training)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(training))
+    assert auc > 0.6
+
+    out = cinema.rerank(spark, small)
+    rows = out.collect()
+    assert rows and all(0.0 <= r["score"] <= 1.0 for r in rows)
+    ranks = {}
+    for r in rows:
+        assert (r["rank"] is None) == r["seen"]
+        if r["rank"] is not None:
+            ranks.setdefault(r["user_id"], []).append(r["rank"])
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
+    assert out.count() == cinema.candidate_features(spark, small).count()
