@@ -132,9 +132,15 @@ def input_validation(listings: DataFrame, columns=INT_COLUMNS) -> DataFrame:
 
 
 def unreadable_listings(listings: DataFrame, columns=INT_COLUMNS) -> DataFrame:
-    """Listings with a present but unreadable label or feature, with the first such column."""
-    reason = None
-    for c in columns:
-        test = unreadable_int(c)
-        reason = F.when(test, F.lit(c)) if reason is None else reason.when(test, F.lit(c))
-    return listings.withColumn("unreadable_column", reason).where(F.col("unreadable_column").isNotNull())
+    """``id, column_name, raw_value``: every numeric value that is present but unreadable.
+
+    Each listing row becomes one row per unreadable column through a generator in the
+    scan's projection, so the work is a filter over the listings, with no shuffle besides
+    removing identical copies (repeated rows of one listing report a value once).
+    """
+    cells = F.array(*[
+        F.when(unreadable_int(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
+        for c in columns
+    ])
+    bad = listings.select(KEY, F.explode(F.filter(cells, lambda x: x.isNotNull())).alias("cell"))
+    return bad.select(KEY, "cell.column_name", "cell.raw_value").distinct()

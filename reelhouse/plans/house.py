@@ -66,6 +66,11 @@ def input_validation(spark: SparkSession, root: str) -> DataFrame:
     return L.input_validation(_listings(spark, root))
 
 
+def unreadable_values(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric listing values that are present but unreadable, to fix at the source."""
+    return L.unreadable_listings(_listings(spark, root))
+
+
 def random_split_listings(spark: SparkSession, root: str) -> DataFrame:
     return random_split(_listings(spark, root).select("id")).select("id", "split")
 
@@ -198,3 +203,9 @@ HOUSE_INPUT_VALIDATION_SQL = " UNION ALL ".join(
 KEYED_SPLIT_SQL = """SELECT DISTINCT id,
   CASE WHEN ('0x' || substr(md5('42:' || id), 1, 8))::UBIGINT % 100 >= 80 THEN 'test' ELSE 'train' END AS split
 FROM house_listings"""
+
+UNREADABLE_LISTINGS_SQL = " UNION ".join(
+    f"SELECT id, '{c}' AS column_name, {c} AS raw_value FROM house_listings "
+    f"WHERE {c} IS NOT NULL AND ({_int_sql(c)}) IS NULL"
+    for c in L.INT_COLUMNS
+)
