@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.events import to_datetime
+from reelhouse.operators.recommend import broadcast_if_small
 
 # Implicit-feedback ALS settings of the recommender.
 ALS_PARAMS = dict(rank=10, maxIter=10, regParam=0.1, alpha=1.0, nonnegative=False, implicitPrefs=True, seed=42)
@@ -193,4 +194,6 @@ def model_candidates(
     for p in parts[1:]:
         out = out.unionByName(p)
     out = out.select("user_idx", F.col("r.movie_idx").alias("movie_idx"), F.col("r.rating").cast("double").alias("score"))
-    return out.join(users, "user_idx").join(F.broadcast(movies), "movie_idx").select("user_id", "movie_id", "score")
+    return out.join(users, "user_idx").join(broadcast_if_small(movies, n_items), "movie_idx").select(
+        "user_id", "movie_id", "score"
+    )

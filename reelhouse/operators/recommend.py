@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 BROADCAST_LIST_ROWS = 2_000_000
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when its counted ``rows`` are within the limit."""
     return F.broadcast(df) if rows <= BROADCAST_LIST_ROWS else df
 
 
@@ -59,7 +60,8 @@ def top_personal(scores: DataFrame, seen: DataFrame, n: int, catalogue: DataFram
     """
     s = scores.join(seen.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
     if catalogue is not None:
-        s = s.join(F.broadcast(catalogue.select("movie_id").distinct()), "movie_id", "left_semi")
+        # Spark broadcasts the catalogue's ids when their measured size is below its limit.
+        s = s.join(catalogue.select("movie_id").distinct(), "movie_id", "left_semi")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
     return s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(
         "user_id", "movie_id", "score", F.col("rank").cast("int").alias("rank")
@@ -81,7 +83,7 @@ def fill_top_n(
     seen and already picked movies. Fewer qualifying movies give fewer rows.
     """
     m = shared.count()
-    lst = _maybe_broadcast(shared, m)
+    lst = broadcast_if_small(shared, m)
     users = viewers.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     excluded = seen.select("user_id", "movie_id")
     if personal is not None:
