@@ -3,10 +3,12 @@
 Each micro-batch is decoded; invalid records go to a quarantine table and valid records,
 one per ``event_id`` (the copy at the smallest ``(bus_partition, bus_offset)``), are
 appended to the interactions table partitioned by ``event_date``. Before appending, the
-batch is anti-joined with the stored events of the same dates only (copies of an event
-share ``ts`` and so its date partition), so a replayed batch, a redelivery or a restart
-after a crash between writing and committing stores nothing twice. Progress lives in the
-query's checkpoint folder, so a restart resumes after the last committed batch.
+batch's ids probe the stored events of the same dates only (copies of an event share
+``ts`` and so its date partition), and ids already stored are dropped, so a replayed
+batch, a redelivery or a restart after a crash between writing and committing stores
+nothing twice. The probe reads only the stored ``event_id`` column of those dates and
+never shuffles it. Progress lives in the query's checkpoint folder, so a restart resumes
+after the last committed batch.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.recommend import broadcast_if_small
 from reelhouse.sources import bus as B
 from reelhouse.sources.interactions import EVENT_COLUMNS
 
@@ -58,8 +61,13 @@ def write_batch(batch: DataFrame, paths: LoadPaths) -> None:
         # Calendar dates of the batch: a handful of values, bounded by the calendar.
         dates = [r[0] for r in events.select("event_date").distinct().collect()]
         if dates:
+            # Stored ids of the batch's dates that the batch repeats: the batch's ids (counted,
+            # so broadcast only when small) probe the stored id column without shuffling it.
+            n = events.count()
             stored = _stored(spark, paths.interactions, EVENTS_SCHEMA).where(F.col("event_date").isin(dates))
-            new = events.join(stored.select("event_id"), "event_id", "left_anti")
+            ids = broadcast_if_small(events.select("event_id"), n)
+            known = stored.select("event_id").join(ids, "event_id", "left_semi")
+            new = events.join(known, "event_id", "left_anti")
             new.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(paths.interactions)
         events.unpersist()
         bad = decoded.where(~F.col("is_valid")).select(*QUARANTINE_COLUMNS)
