@@ -280,7 +280,7 @@ def quarantine_bad_messages(spark, root) -> DataFrame:
 
 def history_merge_table(spark, root) -> DataFrame:
     valid = B.valid_events(B.decode_events(read_table(spark, root, "bus_messages")))
-    return I.history_merge(history_dedup(spark, root), valid)
+    return I.history_merge(read_table(spark, root, "watch_events"), valid)
 
 
 def history_merge(spark, root) -> DataFrame:

@@ -81,24 +81,28 @@ def read_interactions(
 
 
 def history_merge(history: DataFrame, bus_events: DataFrame) -> DataFrame:
-    """Upsert decoded bus events into the de-duplicated history: one row per event_id.
-
-    A history row wins over a bus row; among bus copies the one at the smallest
-    ``(bus_partition, bus_offset)`` wins. ``source`` tells where the kept row came from; a
-    history that already carries ``source`` keeps it, so merging the output again with
-    the same bus records changes nothing. One shuffle on ``event_id``.
+    """Upsert decoded bus events into the history: one row per event_id.
+
+    ``history`` may still hold redelivered copies; among them the earliest ``loaded_at``
+    wins, so de-duplicating the history and merging the bus happen in one aggregation
+    and the history is shuffled once. A history row wins over a bus row; among bus copies
+    the one at the smallest ``(bus_partition, bus_offset)`` wins. ``source`` tells where
+    the kept row came from; a history that already carries ``source`` keeps it, so merging
+    the output again with the same bus records changes nothing.
     """
     src = F.col("source") if "source" in history.columns else F.lit("history")
+    loaded = F.col("loaded_at") if "loaded_at" in history.columns else F.lit(None).cast("timestamp_ntz")
     h = history.select(
-        *EVENT_COLUMNS, src.alias("source"), F.lit(0).alias("_tier"),
+        *EVENT_COLUMNS, src.alias("source"), F.lit(0).alias("_tier"), loaded.alias("_loaded"),
         F.lit(None).cast("int").alias("bus_partition"), F.lit(None).cast("bigint").alias("bus_offset"),
     )
     b = bus_events.select(
-        *EVENT_COLUMNS, F.lit("bus").alias("source"), F.lit(1).alias("_tier"), "bus_partition", "bus_offset"
+        *EVENT_COLUMNS, F.lit("bus").alias("source"), F.lit(1).alias("_tier"),
+        F.lit(None).cast("timestamp_ntz").alias("_loaded"), "bus_partition", "bus_offset",
     )
     cols = [c for c in EVENT_COLUMNS if c != "event_id"] + ["source"]
     picked = h.unionByName(b).groupBy("event_id").agg(
-        F.min_by(F.struct(*cols), F.struct("_tier", "bus_partition", "bus_offset")).alias("row")
+        F.min_by(F.struct(*cols), F.struct("_tier", "_loaded", "bus_partition", "bus_offset")).alias("row")
     )
     return picked.select("event_id", *[F.col(f"row.{c}").alias(c) for c in cols])
 
