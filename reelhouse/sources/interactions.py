@@ -84,8 +84,9 @@ def history_merge(history: DataFrame, bus_events: DataFrame) -> DataFrame:
     """Upsert decoded bus events into the history: one row per event_id.
 
     ``history`` may still hold redelivered copies; among them the earliest ``loaded_at``
-    wins, so de-duplicating the history and merging the bus happen in one aggregation
-    and the history is shuffled once. A history row wins over a bus row; among bus copies
+    wins. Given the output of :func:`history_dedup` and of ``valid_events``, both already
+    hash-partitioned on ``event_id``, Spark keeps that partitioning through the union and
+    the merge adds no shuffle. A history row wins over a bus row; among bus copies
     the one at the smallest ``(bus_partition, bus_offset)`` wins. ``source`` tells where
     the kept row came from; a history that already carries ``source`` keeps it, so merging
     the output again with the same bus records changes nothing.
