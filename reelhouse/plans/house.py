@@ -182,15 +182,65 @@ CHANGED_FLAG_SQL = (
 
 AGE_YEARS_SQL = f"SELECT id, (2024 - ({_int_sql('year_built')}))::INTEGER AS Age FROM house_listings"
 
-DERIVE_FEATURES_SQL = (
-    "SELECT " + ", ".join(
+_DERIVED_COLUMNS_SQL = (
+    ", ".join(
         _int_sql(c) + f" AS {c}" if c in L.INT_COLUMNS else (_grade_sql(c) + f" AS {c}" if c in L.GRADE_COLUMNS else c)
         for c in L.MODEL_COLUMNS
     )
     + ", starts_with(utilities, 'AllPub') AS HasAllUtils, " + _IS_1FAM_SQL + " AS IsFor1Fam, "
     + "starts_with(central_air, 'Y') AS HasCentralAir, "
     + f"({_int_sql('year_remod_add')}) <> ({_int_sql('year_built')}) AS WasReconstructed, "
-    + f"(2024 - ({_int_sql('year_built')}))::INTEGER AS Age FROM house_listings"
+    + f"(2024 - ({_int_sql('year_built')}))::INTEGER AS Age"
+)
+
+DERIVE_FEATURES_SQL = "SELECT " + _DERIVED_COLUMNS_SQL + " FROM house_listings"
+
+_SPLIT_SQL = "CASE WHEN ('0x' || substr(md5('42:' || id), 1, 8))::UBIGINT % 100 >= 80 THEN 'test' ELSE 'train' END"
+
+# Distinct listings with features, keyed split and completeness; the train rows; the rows
+# the model scores (train, and test rows whose neighbourhood occurs in train).
+_MODEL_ROWS_SQL = (
+    "WITH f AS (SELECT id, " + _DERIVED_COLUMNS_SQL
+    + " FROM (SELECT DISTINCT ON (id) * FROM house_listings)),\n"
+    + "p AS (SELECT *, " + _SPLIT_SQL + " AS split, ("
+    + " AND ".join(f"{c} IS NOT NULL" for c in (L.LABEL, L.CATEGORY, *L.FEATURES)) + ") AS complete FROM f),\n"
+    + "train AS (SELECT * FROM p WHERE complete AND split = 'train'),\n"
+    + "scored AS (SELECT * FROM train UNION ALL SELECT * FROM p WHERE complete AND split = 'test'"
+    + " AND neighborhood IN (SELECT neighborhood FROM train))\n"
+)
+
+NEIGHBOURHOOD_MEAN_BASELINE_SQL = _MODEL_ROWS_SQL + """SELECT s.id, s.split, s.sale_price, m.prediction
+FROM scored s JOIN (SELECT neighborhood, avg(sale_price::DOUBLE) AS prediction FROM train GROUP BY neighborhood) m
+  USING (neighborhood)"""
+
+_METRICS_SQL = (
+    _MODEL_ROWS_SQL.rstrip("\n")
+    + """,
+b AS (SELECT s.split, s.sale_price::DOUBLE AS y, m.prediction AS p FROM scored s
+      JOIN (SELECT neighborhood, avg(sale_price::DOUBLE) AS prediction FROM train GROUP BY neighborhood) m
+      USING (neighborhood)),
+agg AS (SELECT split, count(*) AS n_rows, avg((y - p) * (y - p)) AS mse, avg(abs(y - p)) AS mae,
+          var_pop(y) AS var_y, var_pop(p) AS var_p, avg(y) AS mean_y, avg(p) AS mean_p FROM b GROUP BY split),
+metrics AS (SELECT split, n_rows, sqrt(mse) AS rmse, mse,
+          CASE WHEN var_y <> 0 THEN 1 - mse / var_y END AS r2, mae,
+          var_p + (mean_p - mean_y) * (mean_p - mean_y) AS var FROM agg)
+"""
+)
+
+REGRESSION_METRICS_SQL = _METRICS_SQL + "SELECT split, n_rows, rmse, mse, r2, mae, var FROM metrics"
+METRIC_RMSE_SQL = _METRICS_SQL + "SELECT split, n_rows, rmse AS value FROM metrics"
+METRIC_MSE_SQL = _METRICS_SQL + "SELECT split, n_rows, mse AS value FROM metrics"
+METRIC_R2_SQL = _METRICS_SQL + "SELECT split, n_rows, r2 AS value FROM metrics"
+METRIC_MAE_SQL = _METRICS_SQL + "SELECT split, n_rows, mae AS value FROM metrics"
+METRIC_VAR_SQL = _METRICS_SQL + "SELECT split, n_rows, var AS value FROM metrics"
+
+INDEX_CATEGORY_SQL = _MODEL_ROWS_SQL + """SELECT neighborhood, n_rows,
+  (row_number() OVER (ORDER BY n_rows DESC, neighborhood) - 1)::DOUBLE AS index
+FROM (SELECT neighborhood, count(*) AS n_rows FROM train GROUP BY neighborhood)"""
+
+HOUSE_FEATURE_PREVIEW_SQL = (
+    "SELECT " + ", ".join((*L.FEATURES, L.LABEL)) + " FROM (SELECT id, " + _DERIVED_COLUMNS_SQL
+    + " FROM (SELECT DISTINCT ON (id) * FROM house_listings)) ORDER BY id::DECIMAL(38, 0), id LIMIT 5"
 )
 
 HOUSE_INPUT_VALIDATION_SQL = " UNION ALL ".join(
@@ -200,9 +250,7 @@ HOUSE_INPUT_VALIDATION_SQL = " UNION ALL ".join(
     for c in L.INT_COLUMNS
 )
 
-KEYED_SPLIT_SQL = """SELECT DISTINCT id,
-  CASE WHEN ('0x' || substr(md5('42:' || id), 1, 8))::UBIGINT % 100 >= 80 THEN 'test' ELSE 'train' END AS split
-FROM house_listings"""
+KEYED_SPLIT_SQL = "SELECT DISTINCT id, " + _SPLIT_SQL + " AS split FROM house_listings"
 
 UNREADABLE_LISTINGS_SQL = " UNION ".join(
     f"SELECT id, '{c}' AS column_name, {c} AS raw_value FROM house_listings "
