@@ -406,3 +406,51 @@ ns AS (SELECT session_start::DATE AS day, count(*) AS n_sessions FROM sessions G
 SELECT day, active_users, n_events, coalesce(n_sessions, 0) AS n_sessions, avg_rating, avg_watch_ratio, share_completed
 FROM per_day LEFT JOIN ns USING (day)"""
 
+
+_LISTS = _RANGE_EVENTS + """, pop_all AS (
+  SELECT row_number() OVER (ORDER BY n_users DESC, movie_id) AS rank, movie_id, n_users
+  FROM (SELECT movie_id, count(DISTINCT user_id) AS n_users FROM e
+        WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY movie_id)),
+tr_all AS (
+  SELECT row_number() OVER (ORDER BY score DESC, movie_id) AS rank, movie_id, score
+  FROM (SELECT movie_id, (recent + 1)::DOUBLE / (prior + 1) AS score, recent, prior FROM (
+          SELECT movie_id, count(*) FILTER (WHERE ts >= TIMESTAMP '2025-11-24') AS recent,
+                 count(*) FILTER (WHERE ts < TIMESTAMP '2025-11-24') AS prior
+          FROM e WHERE movie_id IS NOT NULL AND ts >= TIMESTAMP '2025-11-17' GROUP BY movie_id)
+        WHERE recent > prior)),
+seen AS (SELECT DISTINCT user_id, movie_id FROM e WHERE user_id IS NOT NULL AND movie_id IS NOT NULL)
+"""
+
+FALLBACK_LISTS_SQL = _LISTS + """SELECT 'popular' AS list, rank::INTEGER AS rank, movie_id FROM pop_all WHERE rank <= 10
+UNION ALL SELECT 'trending', rank::INTEGER, movie_id FROM tr_all WHERE rank <= 10
+UNION ALL SELECT 'new', rank::INTEGER, movie_id FROM (
+  SELECT row_number() OVER (ORDER BY release_date DESC, movie_id) AS rank, movie_id FROM movies
+  WHERE release_date < DATE '2025-12-01') WHERE rank <= 10"""
+
+CANDIDATE_FEATURES_SQL = _LISTS + """, c AS (
+  SELECT movie_id, p.n_users::DOUBLE AS popular_score, t.score AS trending_score
+  FROM (SELECT * FROM pop_all WHERE rank <= 10) p FULL JOIN (SELECT * FROM tr_all WHERE rank <= 10) t USING (movie_id)),
+ms AS (SELECT movie_id, count(*) AS movie_events,
+         avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating::DOUBLE END) AS movie_avg_rating
+       FROM e WHERE movie_id IS NOT NULL GROUP BY movie_id),
+vs AS (SELECT user_id, count(*) AS user_events, count(DISTINCT ts::DATE) AS user_active_days
+       FROM e WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT vs.user_id, c.movie_id, c.popular_score, c.trending_score, seen.user_id IS NOT NULL AS seen,
+  ms.movie_events, ms.movie_avg_rating, vs.user_events, vs.user_active_days
+FROM vs CROSS JOIN c LEFT JOIN ms ON ms.movie_id = c.movie_id
+  LEFT JOIN seen ON seen.user_id = vs.user_id AND seen.movie_id = c.movie_id"""
+
+RECOMMEND_TOP_N_SQL = _LISTS + """, v AS (SELECT DISTINCT user_id FROM viewers WHERE user_id IS NOT NULL),
+cat AS (SELECT DISTINCT movie_id FROM movies),
+shared AS (
+  SELECT movie_id, score, source, row_number() OVER (ORDER BY part, rank) AS pos FROM (
+    SELECT movie_id, score, 'personal' AS source, 0 AS part, rank FROM tr_all WHERE movie_id IN (SELECT movie_id FROM cat)
+    UNION ALL
+    SELECT movie_id, NULL, 'popular', 1, rank FROM pop_all
+    WHERE movie_id IN (SELECT movie_id FROM cat) AND movie_id NOT IN (SELECT movie_id FROM tr_all))),
+picks AS (
+  SELECT v.user_id, s.movie_id, s.score, s.source,
+    row_number() OVER (PARTITION BY v.user_id ORDER BY s.pos) AS r
+  FROM v CROSS JOIN shared s
+  WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.user_id = v.user_id AND seen.movie_id = s.movie_id))
+SELECT user_id, r::INTEGER AS rank, movie_id, score, source FROM picks WHERE r <= 10"""
