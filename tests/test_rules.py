@@ -122,6 +122,10 @@ def test_decode_flags_bad_records(spark):
         (0, 8, ""),
         (0, 9, None),
         (1, 1, '{"event_id": "11", "ts": "2025-11-29T10:00:00"}'),
+        (1, 2, " \t\n"),                                                  # white space only
+        (1, 3, '{"event_id": 12, "ts": "2025-11-29T10:00:00.1234567"}'),    # seven fraction digits
+        (1, 4, '[{"event_id": 13, "ts": "2025-11-29T10:00:00"}]'),          # an array, not an object
+        (1, 5, '{"event_id": 14.5, "ts": "2025-11-29T10:00:00"}'),          # not an integer
     ]
     bus = spark.createDataFrame(rows, "bus_partition int, bus_offset bigint, payload string").withColumn(
         "bus_ts", F.lit(dt.datetime(2025, 11, 29)).cast("timestamp_ntz")
@@ -134,6 +138,7 @@ def test_decode_flags_bad_records(spark):
     assert d[(0, 1)]["ts"] == dt.datetime(2025, 11, 29, 10, 0, 0, 123456)
     assert d[(0, 3)]["rating"] == 4 and d[(0, 3)]["user_id"] is None
     assert d[(1, 1)]["reason"] == "no_event_id"  # an id sent as text is not a number
+    assert [d[(1, o)]["reason"] for o in range(2, 6)] == ["empty", "bad_ts", "not_json", "no_event_id"]
     kept = valid_events(decode(bus)).collect()
     assert sorted((r["event_id"], r["bus_offset"]) for r in kept) == [(7, 1), (8, 3)]
 
