@@ -1,8 +1,9 @@
 """Load the interaction bus into date-partitioned storage, exactly once per event.
 
 Each micro-batch is decoded; invalid records go to a quarantine table and valid records,
-one per ``event_id`` (the copy at the smallest ``(bus_partition, bus_offset)``), are
-appended to the interactions table partitioned by ``event_date``. Before appending, the
+one per ``event_id`` (the copy at the smallest ``(bus_partition, bus_offset)``, also when
+copies reach different batches), are appended to the interactions table partitioned by
+``event_date``. Before appending, the
 batch's ids probe the stored events of the same dates only (copies of an event share
 ``ts`` and so its date partition), and ids already stored are dropped, so a replayed
 batch, a redelivery or a restart after a crash between writing and committing stores
@@ -49,30 +50,79 @@ EVENTS_SCHEMA = (
     "event_id bigint, ts timestamp_ntz, user_id bigint, movie_id bigint, event_type string, rating int, "
     "watch_ratio double, device string, event_date date"
 )
+# The stored table also keeps each event's bus position, so a smaller copy arriving later
+# can be recognised; readers select the event columns only.
+STORED_SCHEMA = EVENTS_SCHEMA + ", bus_partition int, bus_offset bigint"
+STORED_COLUMNS = (*EVENT_COLUMNS, "bus_partition", "bus_offset")
 QUARANTINE_SCHEMA = "bus_partition int, bus_offset bigint, bus_ts timestamp_ntz, payload string, reason string"
 
 
+def _position(alias: str):
+    return F.struct(F.col(f"{alias}.bus_partition"), F.col(f"{alias}.bus_offset"))
+
+
+def _replace_with_smaller_copies(events: DataFrame, known: DataFrame, paths: LoadPaths) -> None:
+    """Where the batch holds a copy of a stored event at a smaller bus position, store that copy.
+
+    This happens only when copies of one event reach different micro-batches out of
+    position order, so it is rare and touches few dates. Those dates are rebuilt from a
+    checkpoint of their new contents and replaced by dynamic partition overwrite; a crash
+    midway is repaired by the replayed batch, which finds the same smaller copies again.
+    """
+    spark = events.sparkSession
+    better = (
+        events.alias("b").join(known.alias("k"), "event_id")
+        .where(_position("b") < _position("k"))
+        .select(*[F.col(f"b.{c}").alias(c) for c in STORED_COLUMNS])
+        .persist()
+    )
+    try:
+        m = better.count()
+        if m == 0:
+            return
+        # Dates of the replaced events: bounded by the calendar.
+        days = [r[0] for r in better.select("event_date").distinct().collect()]
+        current = _stored(spark, paths.interactions, STORED_SCHEMA).where(F.col("event_date").isin(days))
+        kept = current.join(broadcast_if_small(better.select("event_id"), m), "event_id", "left_anti")
+        rebuilt = kept.unionByName(better).checkpoint()
+        rebuilt.repartition("event_date").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("event_date").parquet(paths.interactions)
+    finally:
+        better.unpersist()
+
+
 def write_batch(batch: DataFrame, paths: LoadPaths) -> None:
-    """Store one micro-batch: new valid events by date, new invalid records to quarantine."""
+    """Store one micro-batch: new valid events by date, new invalid records to quarantine.
+
+    Among copies of an event the one at the smallest (bus_partition, bus_offset) is kept,
+    within the batch and across batches.
+    """
     spark = batch.sparkSession
     decoded = B.decode(batch).persist()
     try:
-        events = B.valid_events(decoded.select(*B.DECODED_COLUMNS)).select(*EVENT_COLUMNS).persist()
+        events = B.valid_events(decoded.select(*B.DECODED_COLUMNS)).select(*STORED_COLUMNS).persist()
         # Calendar dates of the batch: a handful of values, bounded by the calendar.
         dates = [r[0] for r in events.select("event_date").distinct().collect()]
         if dates:
-            # Stored ids of the batch's dates that the batch repeats: the batch's ids (counted,
-            # so broadcast only when small) probe the stored id column without shuffling it.
+            # Stored copies of the batch's events: the batch's ids (counted, so broadcast only
+            # when small) probe the stored rows of the batch's dates without shuffling them.
             n = events.count()
-            stored = _stored(spark, paths.interactions, EVENTS_SCHEMA).where(F.col("event_date").isin(dates))
+            stored = _stored(spark, paths.interactions, STORED_SCHEMA).where(F.col("event_date").isin(dates))
             ids = broadcast_if_small(events.select("event_id"), n)
-            known = stored.select("event_id").join(ids, "event_id", "left_semi")
-            new = events.join(known, "event_id", "left_anti")
-            new.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(paths.interactions)
+            known = stored.join(ids, "event_id", "left_semi").select(*STORED_COLUMNS).persist()
+            try:
+                new = events.join(known.select("event_id"), "event_id", "left_anti")
+                new.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(
+                    paths.interactions
+                )
+                _replace_with_smaller_copies(events, known, paths)
+            finally:
+                known.unpersist()
         events.unpersist()
         bad = decoded.where(~F.col("is_valid")).select(*QUARANTINE_COLUMNS)
-        known = _stored(spark, paths.quarantine, QUARANTINE_SCHEMA).select("bus_partition", "bus_offset")
-        bad.join(known, ["bus_partition", "bus_offset"], "left_anti").dropDuplicates(
+        known_bad = _stored(spark, paths.quarantine, QUARANTINE_SCHEMA).select("bus_partition", "bus_offset")
+        bad.join(known_bad, ["bus_partition", "bus_offset"], "left_anti").dropDuplicates(
             ["bus_partition", "bus_offset"]
         ).write.mode("append").parquet(paths.quarantine)
     finally:
@@ -98,7 +148,7 @@ def run_load(spark: SparkSession, bus_path: str, paths: LoadPaths, max_files_per
 
 
 def read_loaded(spark: SparkSession, paths: LoadPaths) -> DataFrame:
-    return _stored(spark, paths.interactions, EVENTS_SCHEMA).select(*EVENT_COLUMNS)
+    return _stored(spark, paths.interactions, STORED_SCHEMA).select(*EVENT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, paths: LoadPaths) -> DataFrame:

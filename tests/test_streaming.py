@@ -65,3 +65,27 @@ def test_running_viewer_counts_match_batch(spark, data_dir):
         ).collect()
     }
     assert got == want
+
+
+def test_loader_keeps_the_smallest_copy_across_batches(spark):
+    import datetime as dt
+
+    # Made-up bus records: copies of event 100 arrive out of position order in three runs.
+    def record(part, offset, event_id, device):
+        payload = f'{{"event_id": {event_id}, "ts": "2025-11-29T10:00:00", "user_id": 1, "device": "{device}"}}'
+        return (part, offset, dt.datetime(2025, 11, 29, 10), "1", payload)
+
+    arrivals = [
+        [record(1, 10, 100, "tv"), record(1, 11, 200, "tv")],
+        [record(0, 5, 100, "web"), record(0, 6, 101, "web")],
+        [record(0, 7, 100, "ios"), record(1, 12, 101, "ios")],
+    ]
+    src = tempfile.mkdtemp(prefix="bus-")
+    out = tempfile.mkdtemp(prefix="load-")
+    paths = S.LoadPaths(f"{out}/interactions", f"{out}/quarantine", f"{out}/_progress")
+    for rows in arrivals:
+        spark.createDataFrame(rows, B.BUS_SCHEMA).write.mode("append").parquet(src)
+        S.run_load(spark, src, paths)
+    got = {r["event_id"]: r["device"] for r in S.read_loaded(spark, paths).collect()}
+    assert got == {100: "web", 101: "web", 200: "tv"}
+    assert S.read_loaded(spark, paths).columns == list(EVENT_COLUMNS)
