@@ -39,6 +39,8 @@ def test_forest_predictions_are_bounded_and_beat_the_mean(spark, medium):
     rmse = test.agg(F.sqrt(F.avg((F.col("sale_price") - F.col("rf_prediction")) ** 2))).first()[0]
     base = test.agg(F.sqrt(F.avg((F.col("sale_price") - F.lit(mean)) ** 2))).first()[0]
     assert rmse < base
+    assert rmse < test.agg(F.stddev_pop("sale_price")).first()[0]
+    assert all(math.isfinite(r[0]) for r in scored.select("rf_prediction").collect())
     scored.unpersist()
 
 
@@ -77,6 +79,10 @@ def test_holdout_metric_matches_metrics_table(spark, small):
     h = {r["split"]: r for r in house.holdout_evaluate(spark, small).collect()}
     assert set(h) == {"train", "test"} and all(r["metric"] == "rmse" for r in h.values())
     assert h["train"]["value"] < h["test"]["value"]
+    listings = read_table(spark, small, "house_listings")
+    mse = {r["split"]: r["value"] for r in pm.holdout_evaluate(listings, "mse").collect()}
+    for split, r in h.items():
+        assert math.isclose(mse[split], r["value"] ** 2, rel_tol=1e-9)
 
 
 def test_approximate_viewer_counts_are_close(spark, medium):
@@ -162,9 +168,27 @@ def test_retrain_is_idempotent_and_reload_scores_identically(spark, small):
     b = {(r["user_id"], r["movie_id"]): r["score"] for r in R.als_scores(model2, matrix, users2, movies2).collect()}
     assert a == b and all(math.isfinite(v) for v in a.values())
 
-    recs = cinema.personal_recommendations(spark, small, n=5, models=models)
-    lists = _check_top_n(recs, matrix, 5)
+    recs = cinema.personal_recommendations(spark, small, n=5, models=models).collect()
+    lists = _check_top_n(spark.createDataFrame(recs), matrix, 5)
     assert any(src == "personal" for items in lists.values() for _, _, src in items)
+    catalogue = {r[0] for r in read_table(spark, small, "movies").select("movie_id").collect()}
+    ranked = K.popular_movies(cinema.events(spark, small), None).orderBy("rank").collect()
+    popular = [r["movie_id"] for r in ranked if r["movie_id"] in catalogue]
+    seen = {}
+    for r in matrix.collect():
+        seen.setdefault(r["user_id"], set()).add(r["movie_id"])
+    by_user = {}
+    for r in recs:
+        by_user.setdefault(r["user_id"], []).append(r)
+    for u, rows in by_user.items():
+        rows.sort(key=lambda r: r["rank"])
+        scores = [r["score"] for r in rows if r["source"] == "personal"]
+        assert scores == sorted(scores, reverse=True), u
+        fill = [r["movie_id"] for r in rows if r["source"] == "popular"]
+        order = [m for m in popular if m in set(fill)]
+        assert fill == order, u
+        if u not in seen:
+            assert [r["movie_id"] for r in rows] == popular[:5], u
 
 
 def test_dense_ids_are_a_numbering(spark):
