@@ -106,11 +106,12 @@ def write_batch(batch: DataFrame, paths: LoadPaths) -> None:
         dates = [r[0] for r in events.select("event_date").distinct().collect()]
         if dates:
             # Stored copies of the batch's events: the batch's ids (counted, so broadcast only
-            # when small) probe the stored rows of the batch's dates without shuffling them.
+            # when small) probe the id and position columns of the batch's dates, unshuffled.
             n = events.count()
             stored = _stored(spark, paths.interactions, STORED_SCHEMA).where(F.col("event_date").isin(dates))
             ids = broadcast_if_small(events.select("event_id"), n)
-            known = stored.join(ids, "event_id", "left_semi").select(*STORED_COLUMNS).persist()
+            positions = stored.select("event_id", "bus_partition", "bus_offset")
+            known = positions.join(ids, "event_id", "left_semi").persist()
             try:
                 new = events.join(known.select("event_id"), "event_id", "left_anti")
                 new.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(
