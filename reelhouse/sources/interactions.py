@@ -24,14 +24,18 @@ EVENT_COLUMNS = (
 def history_dedup(history: DataFrame) -> DataFrame:
     """One row per ``event_id``: the copy with the earliest ``loaded_at``, unchanged.
 
-    A single shuffle on ``event_id``. ``min_by`` keeps the whole earliest row, so the
-    result is exact even if copies were ever to differ in other columns.
+    Each column is taken with its own ``min_by(column, loaded_at)``. Copies agree in every
+    column but ``loaded_at``, and rows equal in ``event_id`` and ``loaded_at`` are whole
+    copies, so the columns all come from one earliest row (nulls included). Keeping the
+    columns apart lets Spark drop the ones a caller never uses, down to the Parquet scan,
+    and a table of fixed-width columns aggregates in a hash table. A single shuffle on
+    ``event_id``, after a partial aggregation per map task.
     """
-    others = [c for c in history.columns if c not in ("event_id",)]
+    others = [c for c in history.columns if c not in ("event_id", "loaded_at")]
     picked = history.groupBy("event_id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in others]), F.col("loaded_at")).alias("row")
+        *[F.min_by(c, "loaded_at").alias(c) for c in others], F.min("loaded_at").alias("loaded_at")
     )
-    return picked.select("event_id", *[F.col(f"row.{c}").alias(c) for c in others]).select(*history.columns)
+    return picked.select(*history.columns)
 
 
 def in_range(events: DataFrame, start: dt.datetime | str, as_of: dt.datetime | str) -> DataFrame:
