@@ -31,3 +31,13 @@ def test_merge_keeps_history_rows_and_adds_bus_only_events(spark, data_dir):
     again = I.history_merge(merged, bus_rows)
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
     merged.unpersist()
+
+
+def test_history_reads_prune_columns_and_dates(spark, data_dir, capsys):
+    cinema.average_rating(spark, f"{data_dir}/sf0.01").explain(mode="formatted")
+    plan = capsys.readouterr().out
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters:")]
+    assert scans and all("device" not in s and "event_type" not in s for s in scans)
+    assert any("event_date" in p for p in pushed)
+    assert "SortAggregate" not in plan
