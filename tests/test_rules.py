@@ -163,7 +163,8 @@ def _brute_sessions(rows, gap_us):
     return sorted(out)
 
 
-def test_sessions_match_brute_force_across_midnight(spark):
+@pytest.mark.parametrize("slot_seconds", [60, 300, 86400])
+def test_sessions_match_brute_force_across_slots(spark, slot_seconds):
     import random
 
     rng = random.Random(7)
@@ -180,7 +181,8 @@ def test_sessions_match_brute_force_across_midnight(spark):
             rows.append((u, t))
     ev = spark.createDataFrame(rows, "user_id bigint, ts timestamp_ntz").repartition(5)
     got = sorted(
-        (r["user_id"], r["session_start"], r["session_end"], r["n_events"]) for r in sessionize(ev).collect()
+        (r["user_id"], r["session_start"], r["session_end"], r["n_events"])
+        for r in sessionize(ev, slot_seconds=slot_seconds).collect()
     )
     assert got == _brute_sessions(rows, 30 * 60 * 1_000_000)
     assert [g for g in got if g[0] == 1] == [(1, base, base + dt.timedelta(minutes=220), 12)]
