@@ -153,7 +153,7 @@ def price_report(listings: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> D
 def set_aside_counts(listings: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """How many listings the model sets aside, per ``split`` and ``reason``."""
     rows = model_rows(prepared_listings(listings, as_of_year))
-    return rows.set_aside.groupBy("split", "reason").count()
+    return rows.set_aside.groupBy("split", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 # Feature tables the model builds, exposed one stage at a time.

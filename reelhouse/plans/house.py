@@ -126,6 +126,11 @@ def baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
     return regression_metrics(neighbourhood_mean_baseline(spark, root), "sale_price", "prediction")
 
 
+def set_aside_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``split, reason, n_rows``: listings the price model cannot use, by the first missing input."""
+    return pm.set_aside_counts(_listings(spark, root))
+
+
 def forest_predictions(spark: SparkSession, root: str) -> DataFrame:
     return pm.predict(_listings(spark, root))
 
@@ -257,3 +262,10 @@ UNREADABLE_LISTINGS_SQL = " UNION ".join(
     f"WHERE {c} IS NOT NULL AND ({_int_sql(c)}) IS NULL"
     for c in L.INT_COLUMNS
 )
+
+HOUSE_SET_ASIDE_SQL = _MODEL_ROWS_SQL + "SELECT split, reason, count(*) AS n_rows FROM (SELECT split, CASE " + " ".join(
+    f"WHEN {c} IS NULL THEN 'null_{c}'" for c in (L.LABEL, L.CATEGORY, *L.FEATURES)
+) + """ END AS reason FROM p WHERE NOT complete
+  UNION ALL SELECT split, 'unseen_neighborhood' FROM p
+  WHERE complete AND split = 'test' AND neighborhood NOT IN (SELECT neighborhood FROM train))
+GROUP BY split, reason"""
