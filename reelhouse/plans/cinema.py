@@ -220,6 +220,21 @@ def model_retrain(spark, root, start=START, as_of=AS_OF, models: str | None = No
     return R.retrain(spark, ev, K.user_movie_matrix(ev), models or model_root(spark, root), as_of)
 
 
+def model_load(spark, root, start=START, as_of=AS_OF, models: str | None = None) -> DataFrame:
+    """``version, user_id, movie_id, strength, score``: the newest complete stored model scoring
+    the viewer-movie pairs of ``[start, as_of)``; a version without a manifest is never used.
+    With no stored version yet, one is trained for ``as_of`` first.
+    """
+    models = models or model_root(spark, root)
+    version = R.newest_version(spark, models)
+    if version is None:
+        model_retrain(spark, root, start, as_of, models)
+        version = R.newest_version(spark, models)
+    model, users, movies = R.load_version(spark, models, version)
+    matrix = K.user_movie_matrix(events(spark, root, start, as_of))
+    return R.als_scores(model, matrix, users, movies).select(F.lit(version).alias("version"), "*")
+
+
 def als_scores(spark, root, start=START, as_of=AS_OF) -> DataFrame:
     matrix = K.user_movie_matrix(events(spark, root, start, as_of)).checkpoint()
     model, users, movies = R.fit_als(matrix)

@@ -168,6 +168,11 @@ def test_retrain_is_idempotent_and_reload_scores_identically(spark, small):
     b = {(r["user_id"], r["movie_id"]): r["score"] for r in R.als_scores(model2, matrix, users2, movies2).collect()}
     assert a == b and all(math.isfinite(v) for v in a.values())
 
+    loaded = cinema.model_load(spark, small, models=models)
+    assert loaded.columns == ["version", "user_id", "movie_id", "strength", "score"]
+    assert {r[0] for r in loaded.select("version").distinct().collect()} == {version}
+    assert loaded.count() == matrix.count()
+
     recs = cinema.personal_recommendations(spark, small, n=5, models=models).collect()
     lists = _check_top_n(spark.createDataFrame(recs), matrix, 5)
     assert any(src == "personal" for items in lists.values() for _, _, src in items)
