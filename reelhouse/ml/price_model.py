@@ -209,3 +209,37 @@ def neighbourhood_mean_baseline(listings: DataFrame, as_of_year: int = DEFAULT_A
     rows = model_rows(prepared_listings(listings, as_of_year))
     means = rows.train.groupBy(CATEGORY).agg(F.avg(F.col(LABEL).cast("double")).alias("prediction"))
     return rows.scored.join(means, CATEGORY).select(KEY, "split", LABEL, "prediction")
+
+
+# What a fit learned, as small tables (bounded by the feature and category counts).
+
+def feature_slots(model: PipelineModel) -> list[str]:
+    """Names of the model vector's slots, in order; one-hot slots read ``neighborhood=<label>``."""
+    labels = model.stages[2].labelsArray[0]
+    return [*SCALED_FEATURES, *[f"{CATEGORY}={label}" for label in labels[:-1]], *GRADE_FEATURES, *FLAG_COLUMNS]
+
+
+def forest_importances(spark: SparkSession, listings: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
+    """``slot, feature, importance``: the fitted forest's feature importances (they sum to 1)."""
+    model = fit_price_model(model_rows(prepared_listings(listings, as_of_year)).train)
+    importances = model.stages[-1].featureImportances.toArray()
+    rows = [(i, name, float(v)) for i, (name, v) in enumerate(zip(feature_slots(model), importances))]
+    return spark.createDataFrame(rows, "slot int, feature string, importance double")
+
+
+def fitted_stages(spark: SparkSession, listings: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
+    """``stage, feature, statistic, value``: what each fitted stage learned from the train rows.
+
+    The scaler's mean and sample deviation per scaled feature, the indexer's number per
+    neighbourhood label, and the forest's tree and node counts.
+    """
+    model = fit_price_model(model_rows(prepared_listings(listings, as_of_year)).train)
+    scaler_model, indexer_model, forest_model = model.stages[1], model.stages[2], model.stages[-1]
+    rows = [("scaler", f, "mean", float(m)) for f, m in zip(SCALED_FEATURES, scaler_model.mean.toArray())]
+    rows += [("scaler", f, "std", float(s)) for f, s in zip(SCALED_FEATURES, scaler_model.std.toArray())]
+    rows += [("indexer", label, "index", float(i)) for i, label in enumerate(indexer_model.labelsArray[0])]
+    rows += [
+        ("forest", "trees", "count", float(forest_model.getNumTrees)),
+        ("forest", "nodes", "total", float(forest_model.totalNumNodes)),
+    ]
+    return spark.createDataFrame(rows, "stage string, feature string, statistic string, value double")

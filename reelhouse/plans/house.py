@@ -131,6 +131,14 @@ def set_aside_counts(spark: SparkSession, root: str) -> DataFrame:
     return pm.set_aside_counts(_listings(spark, root))
 
 
+def forest_fit(spark: SparkSession, root: str) -> DataFrame:
+    return pm.forest_importances(spark, _listings(spark, root))
+
+
+def pipeline_fit(spark: SparkSession, root: str) -> DataFrame:
+    return pm.fitted_stages(spark, _listings(spark, root))
+
+
 def forest_predictions(spark: SparkSession, root: str) -> DataFrame:
     return pm.predict(_listings(spark, root))
 

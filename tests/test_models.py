@@ -270,3 +270,22 @@ def test_rerank_learns_without_leakage(spark, small):
             ranks.setdefault(r["user_id"], []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
     assert out.count() == cinema.candidate_features(spark, small).count()
+
+
+def test_fitted_stages_match_the_train_rows(spark, small):
+    listings = read_table(spark, small, "house_listings")
+    train = pm.model_rows(pm.prepared_listings(listings)).train.cache()
+    fitted = {(r["stage"], r["feature"], r["statistic"]): r["value"] for r in house.pipeline_fit(spark, small).collect()}
+    for c in ("lot_area", "Age"):
+        mean, std = train.agg(F.avg(c), F.stddev_samp(c)).first()
+        assert math.isclose(fitted[("scaler", c, "mean")], mean, rel_tol=1e-9)
+        assert math.isclose(fitted[("scaler", c, "std")], std, rel_tol=1e-9)
+    index = {r["neighborhood"]: r["index"] for r in house.category_index(spark, small).collect()}
+    assert {f: v for (s, f, _), v in fitted.items() if s == "indexer"} == index
+    assert fitted[("forest", "trees", "count")] == 20.0
+
+    imp = house.forest_fit(spark, small).collect()
+    assert len(imp) == len(index) + 15 and [r["slot"] for r in imp] == list(range(len(imp)))
+    assert math.isclose(sum(r["importance"] for r in imp), 1.0, rel_tol=1e-9)
+    assert imp[0]["feature"] == "lot_area" and imp[-1]["feature"] == "WasReconstructed"
+    train.unpersist()
