@@ -203,9 +203,37 @@ def test_dense_ids_are_a_numbering(spark):
     assert len({r["user_id"] for r in ids}) == 1000
 
 
-def test_fm_scores_are_finite(spark, small):
+def test_fm_scores_are_finite_and_beat_the_mean(spark, small):
     fm = cinema.fm_scores(spark, small).collect()
     assert fm and all(math.isfinite(r["prediction"]) for r in fm)
+    mean = sum(r["rating"] for r in fm) / len(fm)
+    rmse = math.sqrt(sum((r["rating"] - r["prediction"]) ** 2 for r in fm) / len(fm))
+    base = math.sqrt(sum((r["rating"] - mean) ** 2 for r in fm) / len(fm))
+    assert rmse < base
+
+
+def _ranks(values):
+    order = sorted(range(len(values)), key=lambda i: values[i])
+    ranks = [0.0] * len(values)
+    i = 0
+    while i < len(order):
+        j = i
+        while j + 1 < len(order) and values[order[j + 1]] == values[order[i]]:
+            j += 1
+        for k in range(i, j + 1):
+            ranks[order[k]] = (i + j) / 2.0
+        i = j + 1
+    return ranks
+
+
+def test_als_scores_rise_with_strength(spark, small):
+    rows = cinema.als_scores(spark, small).collect()
+    assert rows and all(math.isfinite(r["score"]) for r in rows)
+    a, b = _ranks([r["strength"] for r in rows]), _ranks([r["score"] for r in rows])
+    ma, mb = sum(a) / len(a), sum(b) / len(b)
+    cov = sum((x - ma) * (y - mb) for x, y in zip(a, b))
+    corr = cov / math.sqrt(sum((x - ma) ** 2 for x in a) * sum((y - mb) ** 2 for y in b))
+    assert corr > 0
 
 
 def test_candidates_cover_both_lists_for_every_viewer(spark, small):
