@@ -186,3 +186,49 @@ def test_sessions_match_brute_force_across_slots(spark, slot_seconds):
     )
     assert got == _brute_sessions(rows, 30 * 60 * 1_000_000)
     assert [g for g in got if g[0] == 1] == [(1, base, base + dt.timedelta(minutes=220), 12)]
+
+
+def test_hot_viewer_sessions_spread_over_tasks(spark):
+    """A viewer holding half of all events gives exact sessions and is not one task's work."""
+    import random
+
+    from reelhouse.operators.sessions import session_starts
+
+    rng = random.Random(11)
+    base = dt.datetime(2025, 11, 3, 0, 0, 0)
+    rows = []
+    # The hot viewer: an event every 40 seconds for two days, with a few pauses over the gap.
+    t = base
+    for i in range(4000):
+        t += dt.timedelta(seconds=40) if i % 500 else dt.timedelta(minutes=45)
+        rows.append((1, t))
+    # Ordinary viewers, plus anonymous events, which belong to no session.
+    for u in range(2, 200):
+        t = base + dt.timedelta(minutes=rng.randint(0, 2000))
+        for _ in range(rng.randint(1, 20)):
+            t += dt.timedelta(minutes=rng.choice([1, 10, 29, 30, 31, 90]))
+            rows.append((u, t))
+    rows += [(None, base + dt.timedelta(minutes=m)) for m in range(0, 600, 7)]
+    assert sum(1 for u, _ in rows if u == 1) > len(rows) / 3
+    ev = spark.createDataFrame(rows, "user_id bigint, ts timestamp_ntz").repartition(6)
+
+    got = sorted(
+        (r["user_id"], r["session_start"], r["session_end"], r["n_events"]) for r in sessionize(ev).collect()
+    )
+    assert got == _brute_sessions(rows, 30 * 60 * 1_000_000)
+    assert sum(1 for g in got if g[0] == 1) == 8
+
+    # The per-event window runs per (viewer, slot), so the hot viewer's events sit in many
+    # shuffle partitions instead of one.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        parts = (
+            session_starts(ev).where(F.col("user_id") == 1)
+            .groupBy(F.spark_partition_id().alias("p")).count().collect()
+        )
+    finally:
+        spark.conf.set(key, before)
+    assert len(parts) >= 6
+    assert max(r["count"] for r in parts) < 4000 / 2
