@@ -37,11 +37,12 @@ PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "phone": r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3}[ .-]\d{4}(?!\d)",
-    "number": r"(?<![\w.])(?!\d{4}-\d\d-\d\d\b)(?:[A-Z]{2})?\d(?:[ -]?\d){8,}(?!\d)",
+    "number": r"(?<![\w.])(?!\d{4}-\d\d-\d\d\b)(?:[A-Z]{2})?\d(?:[ -]?\d){8,18}(?!\d)",
     "token": r"(?<![A-Za-z0-9])(?=[A-Za-z_-]*\d)(?:(?:sk|pk|ghp|xox[abp])[_-])?[A-Za-z0-9]{20,}(?![A-Za-z0-9])",
     "name": rf"(?<![\p{{L}}-])(?:{'|'.join((*MALE, *FEMALE))})\.?(?: \p{{Lu}}[\p{{L}}'-]*[\p{{L}}]){{1,3}}",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Nothing begins inside a word, which spares the patterns most places of a text.
+ANY = f"(?<![A-Za-z0-9])(?:{'|'.join(f'(?:{p})' for p in PATTERNS.values())})"
 #: Syllables and endings of new names by script.
 SYLLABLES = {
     "latin": ("ba be bi bo da de do fa fe fi ga go ka ke ki ko la le li lo ma me mi mo na ne ni no pa pe pi ra re ri ro sa se si ta te ti to va ve vi".split(), "a", "o"),
@@ -142,7 +143,10 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
     """``docs`` with every entity in the text replaced, and ``n_replaced``, the number of places."""
     matches = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
     checkpoint_root(docs.sparkSession)
-    found = docs.select(F.explode(F.array_distinct(matches)).alias("found")).distinct().checkpoint()
+    row, at, n = free_name(docs, "row_key"), free_name(docs, "found"), free_name(docs, "n_replaced")
+    row_key = F.xxhash64(F.col(doc_id), F.col(text))
+    pairs = docs.select(row_key.alias(row), F.explode(F.array_distinct(matches)).alias("found")).distinct().checkpoint()
+    found = pairs.select("found").distinct()
     parts = found.select("found", F.posexplode(_canonical(F.col("found"))).alias("place", "part")).select("found", "place", "part.*")
     drawn = surrogates(parts.select("kind", "form"), key)
     filled = parts.join(drawn, ["kind", "form"]).groupBy("found").agg(F.sort_array(F.collect_list(F.struct("place", "kind", "surrogate"))).alias("new"))
@@ -151,14 +155,11 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
         .when(first["kind"].startswith("name"), F.concat_ws(" ", F.element_at(F.split("found", " "), 1), F.col("new.surrogate")))
         .otherwise(first["surrogate"]).alias("surrogate"))
 
-    row, at, n = free_name(docs, "row_key"), free_name(docs, "found"), free_name(docs, "n_replaced")
-    row_key = F.xxhash64(F.col(doc_id), F.col(text))
-    pairs = docs.select(row_key.alias(row), F.explode(F.array_distinct(matches)).alias("found")).distinct()
     maps = pairs.join(filled, "found").groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct("found", "surrogate"))).alias(at))
     joined = docs.withColumn(row, row_key).join(maps, row, "left")
     pieces = F.zip_with(F.split(F.col(text), ANY, -1), matches, lambda p, m: F.concat(p, F.coalesce(F.element_at(F.col(at), m), F.lit(""))))
     new_text = F.when(F.col(at).isNull(), F.col(text)).otherwise(F.array_join(pieces, ""))
-    return joined.select(*(new_text.alias(text) if c == text else F.col(c) for c in docs.columns), F.coalesce(F.size(matches), F.lit(0)).alias(n))
+    return joined.select(*(new_text.alias(text) if c == text else F.col(c) for c in docs.columns), F.when(F.col(at).isNull(), 0).otherwise(F.size(matches)).alias(n))
 
 
 def documents_without_personal_data(spark: SparkSession, root: str, key: str = "rotate this key") -> DataFrame:
