@@ -129,7 +129,7 @@ def daily_engagement(
         F.count(F.lit(1)).alias("n_events"),
         F.avg(rated.cast("double")).alias("avg_rating"),
         F.avg(view_ratio).alias("avg_watch_ratio"),
-        (F.count_if(view_ratio >= F.lit(threshold)) / F.count(view_ratio)).alias("share_completed"),
+        F.try_divide(F.count_if(view_ratio >= F.lit(threshold)), F.count(view_ratio)).alias("share_completed"),
     )
     sessions = sessionize(events, gap_seconds).groupBy(F.to_date("session_start").alias("day")).agg(
         F.count(F.lit(1)).alias("n_sessions")
