@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.events import to_datetime
 from reelhouse.operators.recommend import broadcast_if_small
+from reelhouse.session import checkpoint_root
 
 # Implicit-feedback ALS settings of the recommender.
 ALS_PARAMS = dict(rank=10, maxIter=10, regParam=0.1, alpha=1.0, nonnegative=False, implicitPrefs=True, seed=42)
@@ -129,10 +130,15 @@ def read_manifest(spark: SparkSession, root: str, version: str) -> DataFrame:
     return spark.read.parquet(manifest_path(root, version))
 
 
+def _written(spark: SparkSession, path: str) -> int:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p).getModificationTime()
+
+
 def newest_version(spark: SparkSession, root: str) -> str | None:
-    """The greatest version name under ``root`` that has a manifest (names sort by date)."""
+    """The folder under ``root`` with a manifest and the greatest date; of several, the one written last."""
     done = [v for v in _list_dirs(spark, root) if _exists(spark, manifest_path(root, v))]
-    return max(done) if done else None
+    return max(done, key=lambda v: (v[:10], _written(spark, manifest_path(root, v)))) if done else None
 
 
 def load_version(spark: SparkSession, root: str, version: str) -> tuple[ALSModel, DataFrame, DataFrame]:
@@ -144,15 +150,18 @@ def load_version(spark: SparkSession, root: str, version: str) -> tuple[ALSModel
     )
 
 
-def retrain(spark: SparkSession, events: DataFrame, matrix: DataFrame, root: str, as_of) -> DataFrame:
+def retrain(spark: SparkSession, matrix: DataFrame, root: str, start, as_of) -> DataFrame:
     """Fit and save version ``as_of`` unless it is already complete; return its manifest.
 
-    ``events`` are the range's unique events and ``matrix`` their user-movie matrix. A
-    repeat for the same ``as_of`` finds the manifest and returns it unchanged.
+    ``matrix`` is the user-movie matrix of ``[start, as_of)``. A repeat for the same range finds the
+    manifest and returns it unchanged. Another ``start`` gets a folder of its own, so a fit that
+    breaks off never mixes with a complete model.
     """
-    version = version_name(as_of)
-    if _exists(spark, manifest_path(root, version)):
-        return read_manifest(spark, root, version)
+    version, folder = version_name(as_of), f"{version_name(as_of)}_from_{version_name(start)}"
+    if _exists(spark, manifest_path(root, folder)):
+        return read_manifest(spark, root, folder)
+    checkpoint_root(spark)
+    matrix = matrix.checkpoint()
     # The matrix holds one row per (viewer, movie) pair, so its row count is the pair count
     # and its strengths sum to the event count; viewers and movies are counted distinct.
     manifest = matrix.agg(
@@ -162,8 +171,8 @@ def retrain(spark: SparkSession, events: DataFrame, matrix: DataFrame, root: str
         F.count(F.lit(1)).alias("n_pairs"),
     ).select(F.lit(version).alias("version"), "*")
     model, users, movies = fit_als(matrix)
-    save_version(spark, root, version, model, users, movies, manifest)
-    return read_manifest(spark, root, version)
+    save_version(spark, root, folder, model, users, movies, manifest)
+    return read_manifest(spark, root, folder)
 
 
 def model_candidates(
