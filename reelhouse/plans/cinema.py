@@ -33,6 +33,7 @@ AS_OF = I.DEFAULT_AS_OF
 
 def events(spark: SparkSession, root: str, start=START, as_of=AS_OF) -> DataFrame:
     """Unique stored events with ``ts`` in ``[start, as_of)``."""
+    checkpoint_root(spark)
     return I.read_interactions(spark, table_path(root, "watch_events"), start, as_of)
 
 
@@ -131,16 +132,12 @@ def fallback_lists_table(spark, root, as_of=AS_OF, n: int = K.DEFAULT_N) -> Data
 def _publish(df: DataFrame, path: str, as_of) -> DataFrame:
     """Write ``df`` as the ``as_of`` slice of a serving table and read it back.
 
-    Dynamic partition overwrite replaces only that date's slice, so a rerun for the same
-    date replaces its rows and other dates stay.
+    The date's folder is written as a whole, so a rerun for the same date replaces its rows, also by
+    none at all, and other dates stay.
     """
-    day = to_datetime(as_of).date()
-    spark = df.sparkSession
-    df.withColumn("as_of", F.lit(day)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "as_of"
-    ).parquet(path)
-    back = spark.read.parquet(path).where(F.col("as_of") == F.lit(day))
-    return back.select(*df.columns)
+    day = f"{path}/as_of={to_datetime(as_of).date()}"
+    df.write.mode("overwrite").parquet(day)
+    return df.sparkSession.read.schema(df.schema).parquet(day)
 
 
 def fallback_lists(spark, root, as_of=AS_OF, n: int = K.DEFAULT_N) -> DataFrame:
@@ -216,8 +213,8 @@ def model_root(spark, root) -> str:
 
 def model_retrain(spark, root, start=START, as_of=AS_OF, models: str | None = None) -> DataFrame:
     """Fit and save the recommender version ``as_of`` (a no-op when that version is complete)."""
-    ev = events(spark, root, start, as_of)
-    return R.retrain(spark, ev, K.user_movie_matrix(ev), models or model_root(spark, root), as_of)
+    matrix = K.user_movie_matrix(events(spark, root, start, as_of))
+    return R.retrain(spark, matrix, models or model_root(spark, root), start, as_of)
 
 
 def model_load(spark, root, start=START, as_of=AS_OF, models: str | None = None) -> DataFrame:
@@ -232,7 +229,7 @@ def model_load(spark, root, start=START, as_of=AS_OF, models: str | None = None)
         version = R.newest_version(spark, models)
     model, users, movies = R.load_version(spark, models, version)
     matrix = K.user_movie_matrix(events(spark, root, start, as_of))
-    return R.als_scores(model, matrix, users, movies).select(F.lit(version).alias("version"), "*")
+    return R.als_scores(model, matrix, users, movies).select(F.lit(version[:10]).alias("version"), "*")
 
 
 def als_scores(spark, root, start=START, as_of=AS_OF) -> DataFrame:
@@ -257,7 +254,9 @@ def personal_recommendations_table(spark, root, as_of=AS_OF, n: int = K.DEFAULT_
     movies = read_table(spark, root, "movies")
     seen = K.user_movie_matrix(ev).select("user_id", "movie_id").checkpoint()
     k = seen.join(movie_ids, "movie_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
-    scores = R.model_candidates(model, users, movie_ids, k, n)
+    # Movies that left the catalogue can't be recommended, so the model is asked for as many more.
+    gone = movie_ids.join(movies, "movie_id", "left_anti").count()
+    scores = R.model_candidates(model, users, movie_ids, k, n + gone)
     personal = C.top_personal(scores, seen, n, catalogue=movies)
     pop = C.shared_list((K.popular_movies(ev, None), "popular", None), catalogue=movies).checkpoint()
     return C.fill_top_n(read_table(spark, root, "viewers"), seen, pop, n, personal=personal)
@@ -299,22 +298,24 @@ def history_merge_table(spark, root) -> DataFrame:
 
 
 def history_merge(spark, root) -> DataFrame:
-    """The merged history, written partitioned by ``event_date`` and read back."""
-    path = scratch_path(spark, "history")
-    I.write_history(history_merge_table(spark, root), path)
-    return spark.read.parquet(path).select(*I.EVENT_COLUMNS, "source")
+    """The merged history: a stored table by ``event_date`` that each run brings up to date."""
+    path, schema = _store(spark, root, "history"), f"{S.EVENTS_SCHEMA}, source string"
+    stored = S.stored_table(spark, path, schema)
+    I.merge_into_history(history_merge_table(spark, root), path, stored)
+    return I.stored_history(spark.read.schema(schema).parquet(path))
 
 
 def interaction_stream_load(spark, root, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every bus file into a fresh interactions table and return what was stored."""
-    base = scratch_path(spark, "stream-load")
+    """Stream the bus into the interactions table, from where the last run stopped, and return the table."""
+    base = _store(spark, root, "stream-load")
     paths = S.LoadPaths(f"{base}/interactions", f"{base}/quarantine", f"{base}/_progress")
     S.run_load(spark, table_path(root, "bus_messages"), paths, max_files_per_trigger)
     return S.read_loaded(spark, paths)
 
 
 def stream_movie_viewers(spark, root) -> DataFrame:
-    base = scratch_path(spark, "movie-viewers")
+    """Counts per movie over the bus so far; a repeated run reads only new files."""
+    base = _store(spark, root, "movie-viewers")
     S.run_movie_viewer_counts(spark, table_path(root, "bus_messages"), f"{base}/counts", f"{base}/_progress")
     return spark.read.parquet(f"{base}/counts")
 

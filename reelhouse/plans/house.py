@@ -11,6 +11,7 @@ from reelhouse.ml import price_model as pm
 from reelhouse.operators import listings as L
 from reelhouse.operators.metrics import one_metric, regression_metrics
 from reelhouse.operators.split import keyed_split, random_split
+from reelhouse.session import scratch_path
 from reelhouse.sources.tables import read_table
 
 
@@ -63,6 +64,8 @@ def feature_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def input_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and unreadable values per numeric column; the listings at fault are written as a table."""
+    unreadable_values(spark, root).write.parquet(scratch_path(spark, "unreadable-listings"))
     return L.input_validation(_listings(spark, root))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Reader settings for the export format: a header row, double quotes around fields that
@@ -19,6 +21,22 @@ CSV_OPTIONS = {
 }
 
 
+#: Words that column names of the export write as numbers.
+ORDINALS = {"1st": "first", "2nd": "second"}
+
+
+def _plain(name: str) -> str:
+    for number, word in ORDINALS.items():
+        name = name.replace(number, word)
+    return re.sub(r"[\W_]", "", name).lower()
+
+
+def with_library_names(listings: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """``listings`` with columns such as ``LotArea`` or ``1stFlrSF`` renamed to the matching one of ``names``."""
+    known = {_plain(n): n for n in names}
+    return listings.toDF(*(known.get(_plain(c), c) for c in listings.columns))
+
+
 def read_listings_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read every CSV file under ``path``; every column is a string named by the header.
 

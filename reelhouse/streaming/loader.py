@@ -1,9 +1,9 @@
 """Load the interaction bus into date-partitioned storage, exactly once per event.
 
 Each micro-batch is decoded; invalid records go to a quarantine table and valid records,
-one per ``event_id`` (the copy at the smallest ``(bus_partition, bus_offset)``, also when
-copies reach different batches), are appended to the interactions table partitioned by
-``event_date``. Before appending, the
+one per ``event_id`` (the copy at the smallest ``(bus_partition, bus_offset)``), are
+appended to the interactions table partitioned by ``event_date``. If a copy at a smaller position
+arrives in a later batch it is appended too, and readers take it. Before appending, the
 batch's ids probe the stored events of the same dates only (copies of an event share
 ``ts`` and so its date partition), and ids already stored are dropped, so a replayed
 batch, a redelivery or a restart after a crash between writing and committing stores
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.recommend import broadcast_if_small
@@ -40,10 +40,14 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet."""
+    return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else None
+
+
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    found = stored_table(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 EVENTS_SCHEMA = (
@@ -57,49 +61,19 @@ STORED_COLUMNS = (*EVENT_COLUMNS, "bus_partition", "bus_offset")
 QUARANTINE_SCHEMA = "bus_partition int, bus_offset bigint, bus_ts timestamp_ntz, payload string, reason string"
 
 
-def _position(alias: str):
-    return F.struct(F.col(f"{alias}.bus_partition"), F.col(f"{alias}.bus_offset"))
-
-
-def _replace_with_smaller_copies(events: DataFrame, known: DataFrame, paths: LoadPaths) -> None:
-    """Where the batch holds a copy of a stored event at a smaller bus position, store that copy.
-
-    This happens only when copies of one event reach different micro-batches out of
-    position order, so it is rare and touches few dates. Those dates are rebuilt from a
-    checkpoint of their new contents and replaced by dynamic partition overwrite; a crash
-    midway is repaired by the replayed batch, which finds the same smaller copies again.
-    """
-    spark = events.sparkSession
-    better = (
-        events.alias("b").join(known.alias("k"), "event_id")
-        .where(_position("b") < _position("k"))
-        .select(*[F.col(f"b.{c}").alias(c) for c in STORED_COLUMNS])
-        .persist()
-    )
-    try:
-        m = better.count()
-        if m == 0:
-            return
-        # Dates of the replaced events: bounded by the calendar.
-        days = [r[0] for r in better.select("event_date").distinct().collect()]
-        current = _stored(spark, paths.interactions, STORED_SCHEMA).where(F.col("event_date").isin(days))
-        kept = current.join(broadcast_if_small(better.select("event_id"), m), "event_id", "left_anti")
-        rebuilt = kept.unionByName(better).checkpoint()
-        rebuilt.repartition("event_date").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("event_date").parquet(paths.interactions)
-    finally:
-        better.unpersist()
+def _position() -> Column:
+    return F.struct("bus_partition", "bus_offset")
 
 
 def write_batch(batch: DataFrame, paths: LoadPaths) -> None:
     """Store one micro-batch: new valid events by date, new invalid records to quarantine.
 
-    Among copies of an event the one at the smallest (bus_partition, bus_offset) is kept,
-    within the batch and across batches.
+    An event is added if the table lacks it or holds only copies at larger bus positions. Rows are
+    never replaced or deleted, so a crash at any point loses nothing; readers take the copy at
+    the smallest position (:func:`read_loaded`).
     """
     spark = batch.sparkSession
-    decoded = B.decode(batch).persist()
+    decoded = B.decode(batch).withColumn("bus_date", F.to_date("bus_ts")).persist()
     try:
         events = B.valid_events(decoded.select(*B.DECODED_COLUMNS)).select(*STORED_COLUMNS).persist()
         # Calendar dates of the batch: a handful of values, bounded by the calendar.
@@ -107,25 +81,24 @@ def write_batch(batch: DataFrame, paths: LoadPaths) -> None:
         if dates:
             # Stored copies of the batch's events: the batch's ids (counted, so broadcast only
             # when small) probe the id and position columns of the batch's dates, unshuffled.
-            n = events.count()
             stored = _stored(spark, paths.interactions, STORED_SCHEMA).where(F.col("event_date").isin(dates))
-            ids = broadcast_if_small(events.select("event_id"), n)
-            positions = stored.select("event_id", "bus_partition", "bus_offset")
-            known = positions.join(ids, "event_id", "left_semi").persist()
-            try:
-                new = events.join(known.select("event_id"), "event_id", "left_anti")
-                new.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(
-                    paths.interactions
-                )
-                _replace_with_smaller_copies(events, known, paths)
-            finally:
-                known.unpersist()
+            ids = broadcast_if_small(events.select("event_id"), events.count())
+            known = stored.select("event_id", _position().alias("position")).join(ids, "event_id", "left_semi")
+            known = known.groupBy("event_id").agg(F.min("position").alias("position"))
+            new = events.join(known, "event_id", "left").where(F.col("position").isNull() | (_position() < F.col("position")))
+            new.select(*STORED_COLUMNS).hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(
+                paths.interactions
+            )
         events.unpersist()
-        bad = decoded.where(~F.col("is_valid")).select(*QUARANTINE_COLUMNS)
-        known_bad = _stored(spark, paths.quarantine, QUARANTINE_SCHEMA).select("bus_partition", "bus_offset")
-        bad.join(known_bad, ["bus_partition", "bus_offset"], "left_anti").dropDuplicates(
-            ["bus_partition", "bus_offset"]
-        ).write.mode("append").parquet(paths.quarantine)
+        bad = decoded.where(~F.col("is_valid")).select(*QUARANTINE_COLUMNS, "bus_date")
+        days = [r[0] for r in bad.select("bus_date").distinct().collect()]
+        if days:
+            # Copies of a record share its bus time, so only the batch's dates are read.
+            same_day = F.col("bus_date").isin([d for d in days if d]) | F.col("bus_date").isNull()
+            known_bad = _stored(spark, paths.quarantine, QUARANTINE_SCHEMA + ", bus_date date").where(same_day)
+            bad.join(known_bad.select("bus_partition", "bus_offset"), ["bus_partition", "bus_offset"], "left_anti").dropDuplicates(
+                ["bus_partition", "bus_offset"]
+            ).write.mode("append").partitionBy("bus_date").parquet(paths.quarantine)
     finally:
         decoded.unpersist()
 
@@ -149,11 +122,15 @@ def run_load(spark: SparkSession, bus_path: str, paths: LoadPaths, max_files_per
 
 
 def read_loaded(spark: SparkSession, paths: LoadPaths) -> DataFrame:
-    return _stored(spark, paths.interactions, STORED_SCHEMA).select(*EVENT_COLUMNS)
+    """The stored interactions, one row per event: the copy at the smallest bus position."""
+    rows = _stored(spark, paths.interactions, STORED_SCHEMA)
+    fields = [c for c in EVENT_COLUMNS if c != "event_id"]
+    best = rows.groupBy("event_id").agg(F.min_by(F.struct(*fields), _position()).alias("row"))
+    return best.select("event_id", "row.*").select(*EVENT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, paths: LoadPaths) -> DataFrame:
-    return _stored(spark, paths.quarantine, QUARANTINE_SCHEMA)
+    return _stored(spark, paths.quarantine, QUARANTINE_SCHEMA + ", bus_date date").drop("bus_date")
 
 
 # Running per-movie counts.
@@ -161,13 +138,14 @@ def read_quarantine(spark: SparkSession, paths: LoadPaths) -> DataFrame:
 def movie_viewer_counts(bus_stream: DataFrame) -> DataFrame:
     """Streaming ``movie_id, n_events, n_viewers`` over valid records with a movie.
 
-    Each event becomes two keyed rows: ``('e', movie_id, event_id)`` and
+    Of the copies of an event the first to arrive counts, also if they name different movies. Each
+    event then becomes two keyed rows: ``('e', movie_id, event_id)`` and
     ``('v', movie_id, user_id)``. One streaming de-duplication on ``(kind, movie_id, key)``
     makes redelivered events and repeat viewers count once, and a grouped count per movie
     finishes the job. The state holds one key per event and per (movie, viewer); it is
     exact over the whole stream and suited to a RocksDB state store at scale.
     """
-    d = B.decode(bus_stream).where(F.col("is_valid") & F.col("movie_id").isNotNull())
+    d = B.decode(bus_stream).where(F.col("is_valid")).dropDuplicates(["event_id"]).where(F.col("movie_id").isNotNull())
     keyed = d.select(
         "movie_id",
         F.explode(

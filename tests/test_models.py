@@ -170,7 +170,7 @@ def test_retrain_is_idempotent_and_reload_scores_identically(spark, small):
 
     loaded = cinema.model_load(spark, small, models=models)
     assert loaded.columns == ["version", "user_id", "movie_id", "strength", "score"]
-    assert {r[0] for r in loaded.select("version").distinct().collect()} == {version}
+    assert {r[0] for r in loaded.select("version").distinct().collect()} == {version[:10]}
     assert loaded.count() == matrix.count()
 
     recs = cinema.personal_recommendations(spark, small, n=5, models=models).collect()
