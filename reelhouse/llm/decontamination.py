@@ -13,7 +13,7 @@ The search covers every window of every document:
    items. Equal runs have equal fingerprints, so no similar window is missed.
 3. Fingerprints within 3 bits are found by multi-index hashing: of four 16-bit blocks, one at
    least must be equal.
-4. The similarity itself is then computed for the item-sized window around each candidate.
+4. The similarity itself is then computed for every item-sized window that holds a candidate.
 
 The items are read by the driver in blocks of bounded size, and each block is compared with all
 documents in one pass that shuffles nothing.
@@ -142,7 +142,8 @@ class BenchmarkIndex:
         edges = np.searchsorted(words.texts, np.arange(len(texts) + 1))
         last = edges[words.texts + 1] if len(hashes) else np.empty(0, np.int64)
         largest = max(self.by_size, default=0)
-        tries: set[tuple[int, int]] = set()
+        # Candidates along one alignment of an item with a text are tried together.
+        tries: dict[tuple[int, int, int], list[int]] = {}
         for at in range(0, len(own), SLICE):
             part = own[at : at + SLICE + largest - 1]
             sums = _running(part)
@@ -152,20 +153,36 @@ class BenchmarkIndex:
                 query, run = index.within(_prints(sums[: SLICE + size], size))
                 place = query + at
                 inside = place + size + SHINGLE_WORDS - 1 <= last[place]
-                items, offsets = runs[run[inside]].T
-                tries.update(zip((place[inside] - offsets).tolist(), place[inside].tolist(), items.tolist()))
+                place, (items, offsets) = place[inside], runs[run[inside]].T
+                for start, p, item in zip((place - offsets).tolist(), place.tolist(), items.tolist()):
+                    reach = tries.setdefault((start, int(words.texts[p]), item), [p, p, size])
+                    reach[0], reach[1] = min(reach[0], p), max(reach[1], p)
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for start, place, item in {(s, int(words.texts[p]), i) for s, p, i in tries}:
-            low, high = int(edges[place]), int(edges[place + 1])
-            begin, end = max(start, low), min(start + len(self.shingles[item]), high - SHINGLE_WORDS + 1)
-            both = Counter(own[begin:end].tolist())
-            common = (both & self.counts[item]).total()
-            score = common / (both.total() + self.counts[item].total() - common)
-            if score >= self.similarity:
-                best[place, item] = max(best.get((place, item), (0.0, 0)), (score, begin - low))
+        for (_, text, item), (first, final, size) in tries.items():
+            low, high = int(edges[text]), int(edges[text + 1]) - SHINGLE_WORDS + 1
+            n = len(self.shingles[item])
+            begin = max(low, first - n + size)
+            score, at = best_window(own[begin : min(high, final + n)].tolist(), self.counts[item])
+            if score >= self.similarity and score > best.get((text, item), (0.0, 0))[0]:
+                best[text, item] = score, begin + at - low
         return best
 
 
+def best_window(own: list[int], item: Counter) -> tuple[float, int]:
+    """The highest weighted Jaccard similarity of an item with a window of its length, and where it is."""
+    n = min(item.total(), len(own))
+    held = Counter(own[:n])
+    common = (held & item).total()
+    best = common / (n + item.total() - common), 0
+    for i, (old, new) in enumerate(zip(own, own[n:]), 1):
+        common -= held[old] <= item[old]
+        held[old] -= 1
+        held[new] += 1
+        common += held[new] <= item[new]
+        best = max(best, (common / (n + item.total() - common), i), key=lambda x: x[0])
+    return best
+
+
 def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", similarity: float = SIMILARITY) -> Iterator[BenchmarkIndex]:
     """The items, indexed in blocks of about ``BLOCK_CHARS`` characters; the driver holds one block at a time."""
     items = benchmark.where(F.col(text).isNotNull()).select(F.col(item_id).cast("long").alias("item_id"), F.col(text).alias("text"))

@@ -31,8 +31,8 @@ BITS = 17
 #: Rated documents that the fit uses, about; and the longest text among them.
 MAX_ROWS = 6000
 FIT_CHARS = 20_000
-#: A feature gets a weight if the mean grade of the texts that have it is at least so many standard
-#: errors from the mean of all; so the many words that say nothing add no noise to long texts.
+#: A feature gets a weight if the texts that have it reach some grade more or less often than all texts do,
+#: by at least so many standard errors; so the many words that say nothing add no noise to long texts.
 MIN_ERRORS = 4.0
 MARKS = b".,;:!?\"'()#*$%&|<>-"
 
@@ -81,12 +81,14 @@ def fit(texts: list[str | None], grades: list[int], rounds: int = 150, rate: flo
     feature, row = np.concatenate(own), np.repeat(np.arange(len(own)), [len(x) for x in own])
     grade = np.array(grades)
     seen = np.bincount(feature, minlength=1 << BITS)
-    away = np.bincount(feature, (grade - grade.mean())[row], 1 << BITS) / (np.sqrt(np.maximum(seen, 1)) * max(grade.std(), 1e-9))
-    telling = (seen >= 5) & (np.abs(away) >= MIN_ERRORS)
+    reach = grade[:, None] >= np.arange(1, top + 1)
+    errors = np.sqrt(np.maximum(seen, 1)[:, None] * np.maximum(reach.var(0), 1e-9))
+    away = np.stack([np.bincount(feature, (r - r.mean())[row], 1 << BITS) for r in reach.T], 1) / errors
+    telling = (seen >= 5) & (np.abs(away).max(1) >= MIN_ERRORS)
     feature, row = feature[telling[feature]], row[telling[feature]]
     # As if each feature had deviation 1: words that few texts hold, such as insults, then weigh enough.
     scale = 1 / np.sqrt(np.maximum(seen, 1) / len(own))
-    above = np.array([(grade >= k).mean() for k in range(1, top + 1)]).clip(1e-3, 1 - 1e-3)
+    above = reach.mean(0).clip(1e-3, 1 - 1e-3)
     start = np.maximum.accumulate(np.log(1 / above - 1) + 1e-2 * np.arange(top))
     steps = np.concatenate([start[:1], np.log(np.maximum(np.diff(start), 1e-2))])
     values = [weights, steps]
