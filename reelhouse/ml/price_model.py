@@ -10,6 +10,8 @@ aside before scoring.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -150,6 +152,24 @@ def price_report(listings: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> D
     return m.select("split", "n_rows", F.bround("rmse", 1).alias("rmse"))
 
 
+def price_unpriced(listings: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
+    """``id, predicted_price, reason`` for every listing without a readable sale price.
+
+    The model learns from all complete listings. ``reason`` tells why a listing has no prediction:
+    ``missing_feature``, or ``unseen_neighborhood`` if no complete listing shares its neighbourhood.
+    """
+    prepared = prepared_listings(listings, as_of_year)
+    priced = prepared.where("complete")
+    model = fit_price_model(priced)
+    known = priced.select(CATEGORY).distinct().withColumn("known", F.lit(True))
+    inputs = [CATEGORY, *SCALED_FEATURES, *GRADE_FEATURES, *FLAG_COLUMNS]
+    missing = reduce(or_, (F.col(c).isNull() for c in inputs))
+    reason = F.when(missing, "missing_feature").when(F.col("known").isNull(), "unseen_neighborhood")
+    unpriced = prepared.where(F.col(LABEL).isNull()).join(known, CATEGORY, "left").withColumn("reason", reason)
+    scored = model.transform(unpriced.where("reason IS NULL")).select(KEY, F.col(PREDICTION).alias("predicted_price"), "reason")
+    return scored.unionByName(unpriced.where("reason IS NOT NULL").select(KEY, F.lit(None).cast("double").alias("predicted_price"), "reason"))
+
+
 def set_aside_counts(listings: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """How many listings the model sets aside, per ``split`` and ``reason``."""
     rows = model_rows(prepared_listings(listings, as_of_year))

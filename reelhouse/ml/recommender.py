@@ -10,7 +10,9 @@ incomplete and ignored, so a crash mid-save never becomes the served model.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import FMRegressor
@@ -73,10 +75,16 @@ def als_scores(model: ALSModel, matrix: DataFrame, users: DataFrame, movies: Dat
 
 
 def fm_scores(matrix: DataFrame) -> DataFrame:
-    """``user_id, movie_id, rating, prediction``: a factorization machine over one-hot ids.
+    """``user_id, movie_id, rating, prediction``: a factorization machine over one-hot ids."""
+    return fit_fm(matrix)(matrix.where(F.col("rating").isNotNull())).select("user_id", "movie_id", "rating", "prediction")
 
-    The one-hot width comes from the dense id tables (a max, not a collected label list),
-    so the driver never holds the set of viewers.
+
+def fit_fm(matrix: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Fit a factorization machine on the rated pairs of ``matrix``.
+
+    The result adds ``prediction`` to a table of pairs and leaves out pairs whose viewer or movie
+    has no rating to learn from. The one-hot width comes from the dense id tables (a max, not a
+    collected label list).
     """
     rated = matrix.where(F.col("rating").isNotNull())
     users = dense_ids(rated, "user_id", "user_idx")
@@ -84,9 +92,13 @@ def fm_scores(matrix: DataFrame) -> DataFrame:
     data = indexed_matrix(rated, users, movies)
     enc = OneHotEncoder(inputCols=["user_idx", "movie_idx"], outputCols=["_u", "_m"], dropLast=False)
     feats = VectorAssembler(inputCols=["_u", "_m"], outputCol="features")
-    data = feats.transform(enc.fit(data).transform(data))
-    model = FMRegressor(featuresCol="features", labelCol="rating", **FM_PARAMS).fit(data)
-    return model.transform(data).select("user_id", "movie_id", "rating", "prediction")
+    model = Pipeline(stages=[enc, feats, FMRegressor(featuresCol="features", labelCol="rating", **FM_PARAMS)]).fit(data)
+
+    def predict(pairs: DataFrame) -> DataFrame:
+        scored = model.transform(indexed_matrix(pairs, users, movies))
+        return scored.select(*pairs.columns, "prediction")
+
+    return predict
 
 
 # Versioned model store.

@@ -55,9 +55,9 @@ def labelled(candidates: DataFrame, later_events: DataFrame) -> DataFrame:
     return out.withColumn("label", F.coalesce(F.col("_hit"), F.lit(0.0))).drop("_hit")
 
 
-def pipeline() -> Pipeline:
+def pipeline(features: tuple[str, ...] = FEATURES) -> Pipeline:
     return Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        VectorAssembler(inputCols=list(features), outputCol="features"),
         GBTClassifier(featuresCol="features", labelCol="label", **GBT_PARAMS),
     ])
 

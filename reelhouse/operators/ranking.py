@@ -128,3 +128,24 @@ def fallback_lists(popular: DataFrame, trending: DataFrame, new: DataFrame) -> D
         return df.select(F.lit(name).alias("list"), "rank", "movie_id")
 
     return tag(popular, "popular").unionByName(tag(trending, "trending")).unionByName(tag(new, "new"))
+
+
+def similar_movies(matrix: DataFrame, catalogue: DataFrame, n: int = DEFAULT_N, min_common: int = 3) -> DataFrame:
+    """``movie_id, rank, similar_movie_id, n_common, similarity``: movies watched by the same viewers.
+
+    ``similarity`` is the number of shared viewers over the number of viewers of either. Each viewer
+    adds the pairs of their own movies, counted before the shuffle; the result has at most ``n`` rows
+    per movie.
+    """
+    watched = matrix.select("user_id", "movie_id").join(catalogue.select("movie_id").distinct(), "movie_id", "left_semi")
+    sizes = watched.groupBy("movie_id").agg(F.count(F.lit(1)).alias("size"))
+    a, b = (watched.select("user_id", F.col("movie_id").alias(side)) for side in "ab")
+    common = a.join(b, "user_id").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
+    common = common.where(F.col("n_common") >= min_common)
+    common = common.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+    similarity = F.col("n_common") / (F.col("size_a") + F.col("size_b") - F.col("n_common"))
+    both = F.inline(F.array(*(F.struct(F.col(x).alias("movie_id"), F.col(y).alias("similar_movie_id")) for x, y in ("ab", "ba"))))
+    pairs = common.select("n_common", similarity.alias("similarity"), both)
+    best = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_movie_id")
+    ranked = pairs.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= n)
+    return ranked.select("movie_id", "rank", "similar_movie_id", "n_common", "similarity")

@@ -121,6 +121,11 @@ def new_movies(spark, root, as_of=AS_OF, n: int | None = K.DEFAULT_N) -> DataFra
     return K.new_movies(read_table(spark, root, "movies"), as_of, n)
 
 
+def similar_movies(spark, root, n: int = K.DEFAULT_N, min_common: int = 3) -> DataFrame:
+    """For every movie the movies most often watched by the same viewers."""
+    return K.similar_movies(K.user_movie_matrix(events(spark, root)), read_table(spark, root, "movies"), n, min_common)
+
+
 def fallback_lists_table(spark, root, as_of=AS_OF, n: int = K.DEFAULT_N) -> DataFrame:
     return K.fallback_lists(
         popular_movies(spark, root, START, as_of, n),
@@ -330,6 +335,16 @@ _RANGE_EVENTS = """WITH e AS (
   WHERE ts >= TIMESTAMP '2025-09-01' AND ts < TIMESTAMP '2025-12-01')
 """
 
+SIMILAR_MOVIES_SQL = _RANGE_EVENTS + """, w AS (
+  SELECT DISTINCT user_id, movie_id FROM e WHERE user_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM movies)),
+s AS (SELECT movie_id, count(*) AS size FROM w GROUP BY movie_id),
+c AS (SELECT x.movie_id, y.movie_id AS other, count(*) AS n_common FROM w x JOIN w y USING (user_id)
+  WHERE x.movie_id <> y.movie_id GROUP BY ALL HAVING count(*) >= 3),
+r AS (SELECT c.movie_id, other, n_common, n_common::DOUBLE / (s.size + t.size - n_common) AS similarity
+  FROM c JOIN s ON s.movie_id = c.movie_id JOIN s t ON t.movie_id = other)
+SELECT movie_id, rank, other AS similar_movie_id, n_common, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, other) AS rank FROM r) WHERE rank <= 10"""
+
 AVERAGE_RATING_SQL = _RANGE_EVENTS + """SELECT count(*) AS n_ratings, avg(rating::DOUBLE) AS avg_rating
 FROM e WHERE rating BETWEEN 1 AND 5"""
 
