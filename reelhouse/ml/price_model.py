@@ -25,7 +25,7 @@ from reelhouse.operators.listings import (
     CATEGORY, DEFAULT_AS_OF_YEAR, FLAG_COLUMNS, GRADE_FEATURES, KEY, LABEL, SCALED_FEATURES,
     distinct_listings, feature_table, incomplete_reason, is_complete,
 )
-from reelhouse.operators.metrics import regression_metrics
+from reelhouse.operators.metrics import METRICS, regression_metrics
 from reelhouse.operators.split import keyed_split_label
 
 NUMERIC_VECTOR = "features_for_scaling"
@@ -102,17 +102,18 @@ def model_rows(prepared: DataFrame) -> ModelRows:
     and the set-aside rows with a ``reason``.
 
     The train-label filter is a semi join against the distinct train labels, a table
-    bounded by the category count, which Spark broadcasts when its measured size allows.
+    bounded by the category count, which Spark broadcasts when its measured size allows. Train
+    rows always match, so one read serves both splits.
     """
     complete = prepared.where("complete")
     train = complete.where(F.col("split") == "train")
     labels = train.select(CATEGORY).distinct()
-    scored_test = complete.where(F.col("split") == "test").join(labels, CATEGORY, "left_semi")
+    scored = complete.join(labels, CATEGORY, "left_semi")
     unseen = complete.where(F.col("split") == "test").join(labels, CATEGORY, "left_anti")
     set_aside = prepared.where(~F.col("complete")).withColumn("reason", incomplete_reason()).unionByName(
         unseen.withColumn("reason", F.lit(f"unseen_{CATEGORY}"))
     )
-    return ModelRows(train=train, scored=train.unionByName(scored_test), set_aside=set_aside)
+    return ModelRows(train=train, scored=scored.select(*complete.columns), set_aside=set_aside)
 
 
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
@@ -141,6 +142,8 @@ def predict(listings: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFr
 
 def holdout_evaluate(listings: DataFrame, metric: str = "rmse", as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Fit once, score both splits, return ``split, metric, n_rows, value``."""
+    if metric not in METRICS:
+        raise ValueError(f"metric must be one of {METRICS}, got {metric!r}")
     scored = predict(listings, as_of_year)
     m = regression_metrics(scored, LABEL, PREDICTION)
     return m.select("split", F.lit(metric).alias("metric"), "n_rows", F.col(metric).alias("value"))

@@ -20,8 +20,8 @@ from reelhouse.sources.interactions import in_range
 
 DEFAULT_N = 10
 TRENDING_DAYS = 7
-# Relative standard deviation of the HyperLogLog++ sketch behind approximate counts.
-APPROX_RSD = 0.01
+# Size of the sketch behind approximate counts: 2**14 registers give a standard error of 0.8%.
+SKETCH_BITS = 14
 
 
 def movie_stats(events: DataFrame) -> DataFrame:
@@ -62,14 +62,14 @@ def movie_viewers(events: DataFrame) -> DataFrame:
     )
 
 
-def movie_viewers_approx(events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """``movie_id, n_users_approx`` from a HyperLogLog++ sketch per movie.
+def movie_viewers_approx(events: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """``movie_id, n_users_approx`` from a HyperLogLog sketch per movie, which starts small and grows with its viewers.
 
     The sketch is merged from partial sketches, so no exact distinct set is ever shuffled;
     copies of an event carry the same viewer and cannot change the estimate.
     """
     return events.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).cast("double").alias("n_users_approx")
     )
 
 

@@ -157,7 +157,8 @@ def candidate_features(spark, root, as_of=AS_OF, n: int = K.DEFAULT_N) -> DataFr
     every viewer expands to one row per position and joins it by position, so the result,
     viewers times at most ``2n`` rows, is the candidate set itself.
     """
-    ev = events(spark, root, START, as_of)
+    needed = ("ts", "user_id", "movie_id", "event_type", "rating", "watch_ratio")
+    ev = events(spark, root, START, as_of).select(*needed).checkpoint()
     pop = K.popular_movies(ev, n).select("movie_id", F.col("n_users").cast("double").alias("popular_score"))
     trend = K.trending_movies(trending_window(spark, root, as_of), as_of, K.TRENDING_DAYS, n).select(
         "movie_id", F.col("score").alias("trending_score")

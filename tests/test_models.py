@@ -91,7 +91,7 @@ def test_approximate_viewer_counts_are_close(spark, medium):
     approx = {r["movie_id"]: r["n_users_approx"] for r in K.movie_viewers_approx(ev).collect()}
     assert set(exact) == set(approx)
     for m, n in exact.items():
-        assert abs(approx[m] - n) <= max(2, 4 * K.APPROX_RSD * n), m
+        assert abs(approx[m] - n) <= max(2, 4 * 1.04 / 2 ** (K.SKETCH_BITS / 2) * n), m
 
 
 def test_watch_ratio_quantiles_within_rank_error(spark, medium):
