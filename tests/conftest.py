@@ -9,11 +9,16 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+# Spark's Python workers import the library too, so it must be on their path before the session starts.
+ROOT = str(Path(__file__).resolve().parents[1])
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
 TABLES = ("watch_events", "movies", "viewers", "bus_messages", "house_listings")
 
 
