@@ -148,8 +148,10 @@ class LanguageModel:
         mean = np.stack([np.bincount(words.texts, b, len(texts)) for b in belief.T], 1) / np.maximum(n, 1)[:, None]
         best = mean.argmax(1)
         other = np.bincount(words.texts, belief.argmax(1) != best[words.texts], len(texts)) / np.maximum(n, 1)
-        names = [self.languages[b] if m else UNKNOWN for b, m in zip(best, n)]
-        return names, np.clip(mean.max(1), 0, 1), other
+        # A mark alone, as in many emoji, makes a word but no letter.
+        lettered = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
+        names = [self.languages[b] if m else UNKNOWN for b, m in zip(best, lettered)]
+        return names, np.clip(mean.max(1), 0, 1) * lettered, other * lettered
 
 
 def fit(texts: list[str], labels: list[str], rounds: int = 30, rate: float = 0.15, shrink: float = 1e-4, seed: int = 7) -> LanguageModel:

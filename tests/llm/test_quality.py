@@ -50,14 +50,14 @@ def test_languages_of_documents_and_of_words_in_mixed_text(spark):
     rows = [(i, prose(rng, lang, 60), lang) for i, lang in enumerate(["aa", "bb"] * 60)]
     model = L.fit_language_model(spark.createDataFrame(rows, DOCS))
     new = [(i, prose(rng, lang, 40), lang) for i, lang in enumerate(["aa", "bb"] * 20)]
-    odd = [(100, None, None), (101, "", None), (102, "12 * 34", None), (None, new[0][1], None), (103, prose(rng, "bb", 60_000), "bb")]
+    odd = [(100, None, None), (101, "", None), (102, "12 * 34", None), (104, "❤️ 5", None), (None, new[0][1], None), (103, prose(rng, "bb", 60_000), "bb")]
     got = {r["doc_id"]: r for r in L.identify(spark.createDataFrame(new + odd, DOCS), model).collect()}
     assert all(got[i]["lang_pred"] == lang for i, _, lang in new) and got[103]["lang_pred"] == "bb"
-    assert all(got[i]["lang_pred"] == "und" and got[i]["score"] == 0 for i in (100, 101, 102)) and got[None]["lang_pred"] == "aa"
+    assert all(got[i]["lang_pred"] == "und" and got[i]["score"] == 0 for i in (100, 101, 102, 104)) and got[None]["lang_pred"] == "aa"
     mixed = spark.createDataFrame([(1, f"{prose(rng, 'aa', 20)} {prose(rng, 'bb', 20)}", None)], DOCS)
     spans = [(r["lang"], r["n_words"]) for r in L.label_spans(mixed, model).orderBy("first_word").collect()]
     assert [s[0] for s in spans] == ["aa", "bb"] and abs(spans[0][1] - 20) <= 1
-    kept = L.keep_identified(spark.createDataFrame(rows + odd[:3], DOCS))
+    kept = L.keep_identified(spark.createDataFrame(rows + odd[:4], DOCS))
     assert kept.count() == len(rows) and kept.columns == ["doc_id", "text", "lang"]
     assert L.keep_identified(spark.createDataFrame([], DOCS)).count() == 0
 
