@@ -6,12 +6,14 @@ ranges to a larger one up to the whole file, files to shelves and shelves to one
 Otherwise only the branches that differ are followed down to the records at fault.
 
 Defined results: a null record hashes like an empty one; rows without an archive or offset can't be placed
-and are left out; rows that repeat an offset are hashed together, so a repeated row in one replica is a
+and are left out; the hashes of rows that repeat an offset are added up, so a repeated row in one replica is a
 difference; two empty replicas are equal; equal replicas give an empty table.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,13 @@ def _joined(*parts: str) -> Column:
     return F.sha2(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(*parts))), lambda c: F.concat_ws(":", *(c[p].cast("string") for p in parts))), "\n"), 256)
 
 
+def _added(digest: Column) -> Column:
+    """The SHA-256 values of a group, added up as four 64-bit words: one value stays as it is, and any
+    number of them takes the room of one."""
+    words = (F.sum(F.conv(F.substring(digest, at, 16), 16, 10).cast("decimal(20,0)")) for at in (1, 17, 33, 49))
+    return F.concat(*(F.lower(F.lpad(F.conv((w % F.lit(Decimal(2**64))).cast("string"), 10, 16), 16, "0")) for w in words))
+
+
 def hash_tree(records: DataFrame) -> list[DataFrame]:
     """The levels of the trees from the records up: ``side, archive, node, parent, digest``.
 
@@ -36,7 +45,7 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
     checkpoint_root(records.sparkSession)
     own = F.sha2(F.coalesce("record", F.lit(b"")), 256)
     leaves = records.where("archive IS NOT NULL AND offset IS NOT NULL").select("side", "archive", F.col("offset").cast("long").alias("node"), own.alias("digest"))
-    leaves = leaves.groupBy("side", "archive", "node").agg(_joined("digest").alias("digest"))
+    leaves = leaves.groupBy("side", "archive", "node").agg(_added(F.col("digest")).alias("digest"))
     levels = [leaves.withColumn("parent", F.floor(F.col("node") / RANGE_BYTES)).checkpoint()]
     last = levels[0].agg(F.max("parent")).first()[0] or 0
     while True:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import random
 from collections import defaultdict
@@ -121,6 +122,17 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert audit_replicas(a, a).count() == 0 and audit_replicas(a.limit(0), a.limit(0)).count() == 0
 
 
+def test_audit_counts_records_that_share_an_offset(spark):
+    schema = "archive string, offset long, record binary"
+    rows = [("f", 0, b"one")] * 3000 + [("f", 0, b"two"), ("f", 9, b"x")]
+    a, more = spark.createDataFrame(rows, schema), spark.createDataFrame([("f", 0, b"one")], schema)
+    assert audit_replicas(a, a.orderBy("record")).count() == 0
+    found = audit_replicas(a, a.union(more)).collect()
+    assert [(r["offset"], r["fault"]) for r in found] == [(0, "altered")]
+    lone = audit_replicas(a, a.where("offset = 0")).collect()
+    assert [(r["offset"], r["digest_a"]) for r in lone] == [(9, hashlib.sha256(b"x").hexdigest())]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_pipeline_keeps_columns_and_removes_copies_and_leaks(spark, folder):
     import os
