@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.events import to_datetime
-from reelhouse.operators.recommend import broadcast_if_small
+from reelhouse.operators.recommend import broadcast_if_small, top_personal
 from reelhouse.session import checkpoint_root
 
 # Implicit-feedback ALS settings of the recommender.
@@ -107,6 +107,10 @@ def version_name(as_of: dt.datetime | dt.date | str) -> str:
     return to_datetime(as_of).strftime("%Y-%m-%d")
 
 
+def version_folder(start, as_of, state: str = "") -> str:
+    return f"{version_name(as_of)}_from_{version_name(start)}{state}"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -162,14 +166,14 @@ def load_version(spark: SparkSession, root: str, version: str) -> tuple[ALSModel
     )
 
 
-def retrain(spark: SparkSession, matrix: DataFrame, root: str, start, as_of) -> DataFrame:
+def retrain(spark: SparkSession, matrix: DataFrame, root: str, start, as_of, state: str = "") -> DataFrame:
     """Fit and save version ``as_of`` unless it is already complete; return its manifest.
 
     ``matrix`` is the user-movie matrix of ``[start, as_of)``. A repeat for the same range finds the
     manifest and returns it unchanged. Another ``start`` gets a folder of its own, so a fit that
-    breaks off never mixes with a complete model.
+    breaks off never mixes with a complete model; so does another ``state`` of a history that grows.
     """
-    version, folder = version_name(as_of), f"{version_name(as_of)}_from_{version_name(start)}"
+    version, folder = version_name(as_of), version_folder(start, as_of, state)
     if _exists(spark, manifest_path(root, folder)):
         return read_manifest(spark, root, folder)
     checkpoint_root(spark)
@@ -193,12 +197,12 @@ def model_candidates(
     """``user_id, movie_id, score``: enough of each known viewer's best movies to pick ``n`` unseen.
 
     A viewer who has seen ``k`` movies needs the model's top ``n + k``. Viewers are grouped
-    by ``k`` rounded up to a power of two, and each group asks ``recommendForUserSubset``
+    by ``k`` rounded up to a power of two, 16 at least, and each group asks ``recommendForUserSubset``
     for ``n + 2^b`` items, so no viewer's need is capped and no group asks for far more
-    than it needs. The number of groups is at most log2 of the catalogue size.
+    than it needs. The number of groups is below log2 of the catalogue size.
     """
     u = users.join(seen_per_user, "user_id", "left").fillna(0, ["_k"])
-    u = u.withColumn("_b", F.when(F.col("_k") <= 0, F.lit(0)).otherwise(F.ceil(F.log2(F.col("_k"))).cast("int")))
+    u = u.withColumn("_b", F.ceil(F.log2(F.greatest("_k", F.lit(16)))).cast("int"))
     n_items = model.itemFactors.count()
     buckets = [r["_b"] for r in u.select("_b").distinct().collect()]
     parts = []
@@ -218,3 +222,11 @@ def model_candidates(
     return out.join(users, "user_idx").join(broadcast_if_small(movies, n_items), "movie_idx").select(
         "user_id", "movie_id", "score"
     )
+
+
+def best_unseen(model: ALSModel, users: DataFrame, movies: DataFrame, seen: DataFrame, n: int, catalogue: DataFrame) -> DataFrame:
+    """``user_id, movie_id, score, rank``: the model's ``n`` best movies for each viewer of ``users``, unseen and in the catalogue."""
+    per_user = seen.join(movies, "movie_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
+    # Movies that left the catalogue can't be recommended, so the model is asked for as many more.
+    gone = movies.join(catalogue, "movie_id", "left_anti").count()
+    return top_personal(model_candidates(model, users, movies, per_user, n + gone), seen, n, catalogue=catalogue)

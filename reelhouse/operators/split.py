@@ -9,16 +9,20 @@ SEED = 42
 TEST_SHARE_PERCENT = 20
 
 
+def key_hash(key: str | Column, seed: int = SEED) -> Column:
+    """The first 8 hex digits of ``md5('<seed>:' + key)`` as a number."""
+    k = F.col(key) if isinstance(key, str) else key
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def keyed_split_label(key: str | Column, seed: int = SEED, test_percent: int = TEST_SHARE_PERCENT) -> Column:
-    """``'test'`` when the first 8 hex digits of ``md5('<seed>:' + key)`` mod 100 are in the top
-    ``test_percent``, else ``'train'``.
+    """``'test'`` when :func:`key_hash` mod 100 is in the top ``test_percent``, else ``'train'``.
 
     The label depends on the key only, so it is the same on any cluster, partitioning or
     rerun, and identical copies of a row always land on the same side.
     """
-    k = F.col(key) if isinstance(key, str) else key
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
-    bucket = F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(100))
+    bucket = key_hash(key, seed) % 100
     return F.when(bucket >= 100 - test_percent, F.lit("test")).otherwise(F.lit("train"))
 
 

@@ -18,6 +18,7 @@ from reelhouse.functions.events import to_datetime
 from reelhouse.ml import recommender as R
 from reelhouse.ml import reranker as RR
 from reelhouse.operators import engagement as E
+from reelhouse.operators import experiment as X
 from reelhouse.operators import ranking as K
 from reelhouse.operators import recommend as C
 from reelhouse.operators.sessions import DEFAULT_GAP_SECONDS, sessionize as _sessionize, time_on_site as _tos
@@ -86,6 +87,13 @@ def watch_ratio_quantiles(spark, root, start=START, as_of=AS_OF) -> DataFrame:
     return E.watch_ratio_quantiles(events(spark, root, start, as_of))
 
 
+def experiment_report(spark, root, start=START, as_of=AS_OF, experiment: str = "exp") -> DataFrame:
+    """Per product goal the mean of both groups of an experiment, their difference and its 95% confidence interval."""
+    needed = ("ts", "user_id", "movie_id", "rating", "watch_ratio")
+    outcomes = X.viewer_outcomes(events(spark, root, start, as_of).select(*needed).checkpoint())
+    return X.compare_groups(outcomes, X.in_treatment("user_id", experiment))
+
+
 # Statistics and lists.
 
 def movie_stats(spark, root, start=START, as_of=AS_OF) -> DataFrame:
@@ -255,16 +263,15 @@ def personal_recommendations_table(spark, root, as_of=AS_OF, n: int = K.DEFAULT_
     if version is None:
         model_retrain(spark, root, START, as_of, models)
         version = R.newest_version(spark, models)
-    model, users, movie_ids = R.load_version(spark, models, version)
-    ev = events(spark, root, START, as_of)
+    seen = K.user_movie_matrix(events(spark, root, START, as_of)).select("user_id", "movie_id").checkpoint()
+    return recommend_from_model(spark, root, seen, R.load_version(spark, models, version), n)
+
+
+def recommend_from_model(spark, root, seen: DataFrame, version, n: int) -> DataFrame:
+    """The loaded model's best ``n`` catalogue movies per viewer, filled from the popular ones; none of the pairs in ``seen``."""
     movies = read_table(spark, root, "movies")
-    seen = K.user_movie_matrix(ev).select("user_id", "movie_id").checkpoint()
-    k = seen.join(movie_ids, "movie_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
-    # Movies that left the catalogue can't be recommended, so the model is asked for as many more.
-    gone = movie_ids.join(movies, "movie_id", "left_anti").count()
-    scores = R.model_candidates(model, users, movie_ids, k, n + gone)
-    personal = C.top_personal(scores, seen, n, catalogue=movies)
-    pop = C.shared_list((K.popular_movies(ev, None), "popular", None), catalogue=movies).checkpoint()
+    personal = R.best_unseen(*version, seen, n, movies)
+    pop = C.shared_list((K.popular_movies(seen, None), "popular", None), catalogue=movies).checkpoint()
     return C.fill_top_n(read_table(spark, root, "viewers"), seen, pop, n, personal=personal)
 
 
@@ -417,6 +424,24 @@ SESSIONIZE_SQL = _SESSIONS + "SELECT * FROM sessions"
 TIME_ON_SITE_SQL = _SESSIONS + """SELECT count(*) AS n_users, sum(k)::BIGINT AS n_sessions, avg(t) AS avg_seconds_per_user
 FROM (SELECT user_id, sum(duration_sec) AS t, count(*) AS k FROM sessions GROUP BY user_id)"""
 
+EXPERIMENT_REPORT_SQL = _SESSIONS + """, v AS (
+  SELECT user_id, count(DISTINCT ts::DATE) > 1 AS returned, avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating END) AS avg_rating,
+    avg(CASE WHEN watch_ratio BETWEEN 0 AND 1 THEN watch_ratio END) AS avg_watch_ratio
+  FROM e WHERE user_id IS NOT NULL GROUP BY user_id),
+t AS (SELECT user_id, sum(duration_sec) AS seconds FROM sessions GROUP BY user_id),
+m AS (
+  SELECT user_id, unnest(['seconds_on_site', 'returned', 'avg_rating', 'avg_watch_ratio']) AS metric,
+    unnest([seconds, returned::INTEGER::DOUBLE, avg_rating, avg_watch_ratio]) AS value,
+    ('0x' || substr(md5('exp:' || user_id), 1, 8))::UBIGINT % 2 = 1 AS treated
+  FROM v JOIN t USING (user_id)),
+g AS (
+  SELECT metric, count(value) FILTER (NOT treated) AS nc, count(value) FILTER (treated) AS nt,
+    avg(value) FILTER (NOT treated) AS mc, avg(value) FILTER (treated) AS mt,
+    1.96 * sqrt(var_samp(value) FILTER (treated) / nt + var_samp(value) FILTER (NOT treated) / nc) AS margin
+  FROM m GROUP BY metric)
+SELECT metric, nc AS n_control, nt AS n_treatment, mc AS mean_control, mt AS mean_treatment, mt - mc AS difference,
+  mt - mc - margin AS ci_low, mt - mc + margin AS ci_high FROM g"""
+
 RETENTION_SQL = _RANGE_EVENTS + """, d AS (SELECT DISTINCT user_id, ts::DATE AS day FROM e WHERE user_id IS NOT NULL),
 c AS (SELECT user_id, min(day) AS cohort_date FROM d GROUP BY user_id),
 sz AS (SELECT cohort_date, count(*) AS cohort_size FROM c GROUP BY cohort_date),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.flags import age_years, any_prefix_flag, changed_flag, ordinal_grade, prefix_flag
 from reelhouse.functions.parsing import lenient_int
 from reelhouse.ml import price_model as pm
+from reelhouse.ml.model_selection import select_price_model
 from reelhouse.operators import listings as L
 from reelhouse.operators.metrics import one_metric, regression_metrics
 from reelhouse.operators.split import keyed_split, random_split
@@ -134,6 +135,11 @@ def set_aside_counts(spark: SparkSession, root: str) -> DataFrame:
     return pm.set_aside_counts(_listings(spark, root))
 
 
+def price_model_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Linear regression against two forests: cross-validated errors, and the winner's error on the test rows."""
+    return select_price_model(spark, _listings(spark, root))
+
+
 def forest_fit(spark: SparkSession, root: str) -> DataFrame:
     return pm.forest_importances(spark, _listings(spark, root))
 

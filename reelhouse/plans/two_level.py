@@ -44,10 +44,7 @@ def proposals(spark: SparkSession, root: str, at, n: int) -> DataFrame:
         shared = C.shared_list((ranked, source, "score"), catalogue=movies).checkpoint()
         offered.append(C.fill_top_n(viewers, seen, shared, n).select("user_id", "movie_id", "score", "source"))
     model, users, known = R.fit_als(matrix)
-    per_user = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
-    gone = known.join(movies, "movie_id", "left_anti").count()
-    best = C.top_personal(R.model_candidates(model, users, known, per_user, n + gone), seen, n, catalogue=movies)
-    best = best.join(viewers.select("user_id"), "user_id", "left_semi")
+    best = R.best_unseen(model, users, known, seen, n, movies).join(viewers.select("user_id"), "user_id", "left_semi")
     offered.append(best.select("user_id", "movie_id", "score", F.lit("als").alias("source")))
 
     pairs = offered[0].unionByName(offered[1]).unionByName(offered[2]).groupBy("user_id", "movie_id").agg(
