@@ -59,9 +59,13 @@ def als() -> ALS:
 
 
 def fit_als(matrix: DataFrame) -> tuple[ALSModel, DataFrame, DataFrame]:
-    """Fit implicit ALS on ``user_id, movie_id, strength``; returns the model and the id tables."""
-    users = dense_ids(matrix, "user_id", "user_idx")
-    movies = dense_ids(matrix, "movie_id", "movie_idx")
+    """Fit implicit ALS on ``user_id, movie_id, strength``; returns the model and the id tables.
+
+    The id tables are checkpointed, because the fit and every scoring read them again.
+    """
+    checkpoint_root(matrix.sparkSession)
+    users = dense_ids(matrix, "user_id", "user_idx").checkpoint()
+    movies = dense_ids(matrix, "movie_id", "movie_idx").checkpoint()
     data = indexed_matrix(matrix, users, movies).select("user_idx", "movie_idx", F.col("strength").cast("float"))
     return als().fit(data), users, movies
 
