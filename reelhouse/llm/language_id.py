@@ -6,9 +6,11 @@ per language. Learned transition weights join neighbouring words, and forward-ba
 word's probability of each language, so a text that switches language is labelled word by word. A
 document's language is the one with the highest mean probability over its words.
 
-The model learns from documents with a known language. The driver fits it on a sample of about
-``docs_per_language`` documents for each language, drawn by a hash of the id; pieces of them are
-joined at random, so that the transitions see texts that switch. Prediction reads only the text.
+The model learns from documents with a known language, and it learns every language that occurs among
+them. The driver fits it on a sample of about ``docs_per_language`` documents for each language, drawn by
+a hash of id and text; pieces of them are joined at random, so that the transitions see texts that
+switch. Prediction reads only the text. With more than 64 languages the hashed tables get shorter, so the
+model stays within the same memory.
 
 Defined results: a null text or one without a letter is ``und`` with score 0; with no labelled
 document at all every text is ``und``; repeated rows get equal results; an empty table gives an
@@ -19,29 +21,39 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import passes, with_row_key
+from reelhouse.llm.batches import PASS_CHARS, passes, with_row_key
 from reelhouse.llm.words import Words, mixed, split_words
 from reelhouse.sources.tables import read_table
 
 UNKNOWN = "und"
-#: Hashed weights for letter groups and affixes, and cells of the word lists.
+#: Hashed weights for letter groups and affixes, and cells of the word lists, for up to 64 languages.
 FEATURES, CELLS = 1 << 16, 1 << 18
 #: Words in each learned word list.
 LISTED = 2000
 #: Words of a text that are handled as one link of the chain.
 LINK = 32
-#: Texts longer than this are not drawn for the fit; prediction has no such limit.
+#: Up to so many languages a chain is passed link by link, which costs their cube; beyond, word by word.
+LINKED = 16
+#: Of a longer text the fit sees a part of this length, from a random place; prediction has no such limit.
 FIT_CHARS = 50_000
-MAX_LANGUAGES = 64
+#: Words times languages of one step of the fit.
+STEP_CELLS = 1 << 22
 
 
-def letter_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def table_sizes(languages: int) -> tuple[int, int]:
+    """Rows of the tables of letter weights and of word lists, halved for each doubling beyond 64 languages."""
+    halvings = (max(0, languages - 1) // 64).bit_length()
+    return max(1, FEATURES >> halvings), max(1, CELLS >> halvings)
+
+
+def letter_features(words: Words, features: int = FEATURES) -> tuple[np.ndarray, np.ndarray]:
     """``(feature, word)`` numbers of all letter groups and affixes."""
     codes, starts, lengths = words.codes, words.starts, words.lengths
     if not len(starts):
@@ -61,7 +73,7 @@ def letter_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
     every = np.concatenate([pairs, triples, affix(starts, 1, 1), affix(end, -1, 2)])
     own = np.arange(len(starts))
-    return (mixed(every) % np.uint64(FEATURES)).astype(np.int64), np.concatenate([word, word, own, own])
+    return (mixed(every) % np.uint64(features)).astype(np.int64), np.concatenate([word, word, own, own])
 
 
 def posteriors(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,13 +81,44 @@ def posteriors(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tu
 
     ``scores`` (words, languages) and ``moves`` (languages, languages) are log weights, ``lengths`` the
     words of each chain. Returns each word's probabilities and the expected number of each move.
-
-    A chain is cut into links of ``LINK`` words. The matrix of a link carries a message from its one
-    side to the other, so only links, not words, are passed one after the other.
     """
-    k = scores.shape[1]
     weight = np.exp(scores - scores.max(1, keepdims=True))
     move = np.exp(moves - moves.max())
+    alpha, beta = (_by_link if scores.shape[1] <= LINKED else _by_word)(weight, lengths, move)
+    inner = np.ones(len(weight), bool)
+    inner[np.cumsum(lengths) - lengths] = False
+    now = np.flatnonzero(inner)
+    before, after = alpha[now - 1], weight[now] * beta[now]
+    total = ((before @ move) * after).sum(1, keepdims=True)
+    return _norm(alpha * beta), move * ((before / total).T @ after)
+
+
+def _norm(x: np.ndarray) -> np.ndarray:
+    return x / x.sum(-1, keepdims=True)
+
+
+def _by_word(weight: np.ndarray, lengths: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's forward and backward message; all chains take a step together."""
+    order = np.argsort(-lengths, kind="stable")
+    begin, falling = (np.cumsum(lengths) - lengths)[order], -lengths[order]
+    at = lambda t: begin[: np.searchsorted(falling, -t)] + t
+    alpha, beta = np.empty_like(weight), np.full_like(weight, 1 / weight.shape[1])
+    alpha[begin] = _norm(move.sum(0) * weight[begin])
+    longest = int(lengths.max(initial=0))
+    for now in map(at, range(1, longest)):
+        alpha[now] = _norm((alpha[now - 1] @ move) * weight[now])
+    for now in map(at, range(longest - 1, 0, -1)):
+        beta[now - 1] = _norm((weight[now] * beta[now]) @ move.T)
+    return alpha, beta
+
+
+def _by_link(weight: np.ndarray, lengths: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same messages, with each chain cut into links of ``LINK`` words.
+
+    The matrix of a link carries a message from its one side to the other, so only links, not words, are
+    passed one after the other.
+    """
+    k = weight.shape[1]
     links = -(-lengths // LINK)
     chain = np.repeat(np.arange(len(lengths)), links)
     rank = np.arange(len(chain)) - np.repeat(np.cumsum(links) - links, links)
@@ -84,7 +127,6 @@ def posteriors(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tu
     real = np.arange(LINK) < size[:, None]
     index = np.where(real, begin[:, None] + np.arange(LINK), 0)
     w = weight[index]
-    norm = lambda x: x / x.sum(-1, keepdims=True)
     carry = np.broadcast_to(np.eye(k), (len(chain), k, k)).copy()
     for t in range(LINK):
         ahead = (carry @ move) * w[:, t, None, :]
@@ -93,26 +135,18 @@ def posteriors(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tu
     steps = np.split(order, np.cumsum(np.bincount(rank))[:-1]) if len(rank) else []
     into, back = np.full((len(chain), k), 1 / k), np.full((len(chain), k), 1 / k)
     for now in steps[1:]:
-        into[now] = norm(np.einsum("ni,nij->nj", into[now - 1], carry[now - 1]))
+        into[now] = _norm(np.einsum("ni,nij->nj", into[now - 1], carry[now - 1]))
     for now in steps[:0:-1]:
-        back[now - 1] = norm(np.einsum("nij,nj->ni", carry[now], back[now]))
-    forward, backward = np.empty_like(w), np.empty_like(w)
+        back[now - 1] = _norm(np.einsum("nij,nj->ni", carry[now], back[now]))
+    alpha, beta = np.empty_like(weight), np.empty_like(weight)
     a, b = into, back
     for t in range(LINK):
-        a = np.where(real[:, t, None], norm((a @ move) * w[:, t]), a)
-        forward[:, t] = a
+        a = np.where(real[:, t, None], _norm((a @ move) * w[:, t]), a)
+        alpha[index[real[:, t], t]] = a[real[:, t]]
     for t in reversed(range(LINK)):
-        backward[:, t] = b
-        b = np.where(real[:, t, None], norm((w[:, t] * b) @ move.T), b)
-    belief = np.empty_like(weight)
-    belief[index[real]] = norm(forward[real] * backward[real])
-    alpha, beta = np.empty_like(weight), np.empty_like(weight)
-    alpha[index[real]], beta[index[real]] = forward[real], backward[real]
-    inner = np.ones(len(weight), bool)
-    inner[np.cumsum(lengths) - lengths] = False
-    now = np.flatnonzero(inner)
-    joint = alpha[now - 1, :, None] * move * (weight[now] * beta[now])[:, None, :]
-    return belief, (joint / joint.sum((1, 2), keepdims=True)).sum(0)
+        beta[index[real[:, t], t]] = b[real[:, t]]
+        b = np.where(real[:, t, None], _norm((w[:, t] * b) @ move.T), b)
+    return alpha, beta
 
 
 @dataclass
@@ -125,12 +159,16 @@ class LanguageModel:
     moves: np.ndarray
 
     def word_scores(self, words: Words) -> np.ndarray:
-        feature, word = letter_features(words)
-        scores = self.lists[(words.hashes() % np.uint64(CELLS)).astype(np.int64)].astype(float)
+        feature, word = letter_features(words, len(self.letters))
+        scores = self.lists[(words.hashes() % np.uint64(len(self.lists))).astype(np.int64)].astype(float)
         for k in range(len(self.languages)):
             scores[:, k] += np.bincount(word, self.letters[feature, k], len(scores))
         return scores
 
+    def passes(self, texts: list[str | None]) -> Iterator[tuple[int, int]]:
+        """Ranges of texts to label at once: the more languages, the fewer texts."""
+        return passes(texts, PASS_CHARS * 4 // max(4, len(self.languages)))
+
     def label(self, texts: list[str | None]) -> tuple[Words, np.ndarray]:
         """The words of the texts and each word's probability of each language."""
         words = split_words(texts, digits=False)
@@ -155,16 +193,21 @@ class LanguageModel:
 
 
 def fit(texts: list[str], labels: list[str], rounds: int = 30, rate: float = 0.15, shrink: float = 1e-4, seed: int = 7) -> LanguageModel:
-    """Fit the field by maximum likelihood (Adam on the whole sample) over randomly joined pieces of the texts."""
+    """Fit the field by maximum likelihood over randomly joined pieces of the texts.
+
+    Adam takes ``rounds`` steps on the whole sample. With many languages a step takes a part of it, and
+    there are as many steps as it needs to see every part.
+    """
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros((CELLS, 0)), np.zeros((0, 0)))
     k, random = len(languages), np.random.default_rng(seed)
-    code = np.array([languages.index(x) for x in labels])
-    cells = [(split_words([t], digits=False).hashes() % np.uint64(CELLS)).astype(np.int64) for t in texts]
-    listed = np.zeros((CELLS, k))
+    n_features, n_cells = table_sizes(k)
+    code = np.searchsorted(languages, labels)
+    listed = np.zeros((n_cells, k), np.float32)
     for i in range(k):
-        seen = np.bincount(np.concatenate([c for c, own in zip(cells, code) if own == i]), minlength=CELLS)
+        own_words = split_words([texts[t] for t in np.flatnonzero(code == i)], digits=False)
+        seen = np.bincount((own_words.hashes() % np.uint64(n_cells)).astype(np.int64), minlength=n_cells)
         top = np.argsort(-seen, kind="stable")[:LISTED]
         listed[top[seen[top] > 1], i] = 1
     pieces = []
@@ -176,27 +219,37 @@ def fit(texts: list[str], labels: list[str], rounds: int = 30, rate: float = 0.1
             pieces.append((" ".join(split[at : at + n]), own))
             at += n
     pieces = [pieces[i] for i in random.permutation(len(pieces))]
-    words = split_words([p for p, _ in pieces], digits=False)
-    truth = np.array([own for _, own in pieces])[words.texts]
-    lengths = np.bincount(words.texts // 4)
-    lengths = lengths[lengths > 0]
-    feature, word = letter_features(words)
-    cell = (words.hashes() % np.uint64(CELLS)).astype(np.int64)
-    hot = np.eye(k)[truth]
-    inner = np.ones(len(truth), bool)
-    inner[np.cumsum(lengths) - lengths] = False
-    now = np.flatnonzero(inner)
-    seen_moves = np.zeros((k, k))
-    np.add.at(seen_moves, (truth[now - 1], truth[now]), 1)
-    values = [np.zeros((FEATURES, k)), np.zeros((k, k)), np.zeros((k, k))]
+    parts = -(-sum(len(p.split()) for p, _ in pieces) * k // STEP_CELLS) or 1
+
+    @lru_cache(1)
+    def part(number: int) -> tuple[np.ndarray, ...]:
+        """Chains of four pieces each: their features, word-list cells, languages, lengths and moves."""
+        chains = -(-len(pieces) // 4)
+        some = pieces[chains * number // parts * 4 : chains * (number + 1) // parts * 4]
+        words = split_words([p for p, _ in some], digits=False)
+        truth = np.array([own for _, own in some], np.int64)[words.texts]
+        lengths = np.bincount(words.texts // 4)
+        lengths = lengths[lengths > 0]
+        inner = np.ones(len(truth), bool)
+        inner[np.cumsum(lengths) - lengths] = False
+        now = np.flatnonzero(inner)
+        seen_moves = np.zeros((k, k))
+        np.add.at(seen_moves, (truth[now - 1], truth[now]), 1)
+        return *letter_features(words, n_features), (words.hashes() % np.uint64(n_cells)).astype(np.int64), truth, lengths, seen_moves
+
+    values = [np.zeros((n_features, k)), np.zeros((k, k)), np.zeros((k, k))]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    for step in range(1, rounds + 1):
+    for step in range(1, -(-rounds // parts) * parts + 1):
+        feature, word, cell, truth, lengths, seen_moves = part(step % parts)
+        if not len(truth):
+            continue
         letters, lists, moves = values
         scores = listed[cell] @ lists + np.stack([np.bincount(word, letters[feature, i], len(truth)) for i in range(k)], 1)
-        belief, expected = posteriors(scores, lengths, moves)
-        wrong = (belief - hot) / len(truth)
+        wrong, expected = posteriors(scores, lengths, moves)
+        wrong[np.arange(len(truth)), truth] -= 1
+        wrong /= len(truth)
         slopes = [
-            np.stack([np.bincount(feature, wrong[word, i], FEATURES) for i in range(k)], 1),
+            np.stack([np.bincount(feature, wrong[word, i], n_features) for i in range(k)], 1),
             listed[cell].T @ wrong,
             (expected - seen_moves) / len(truth),
         ]
@@ -206,19 +259,20 @@ def fit(texts: list[str], labels: list[str], rounds: int = 30, rate: float = 0.1
             s += 0.01 * (g * g - s)
             v -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-9)
     letters, lists, moves = values
-    return LanguageModel(languages, letters.astype(np.float32), (listed @ lists).astype(np.float32), moves)
+    return LanguageModel(languages, letters.astype(np.float32), listed @ lists.astype(np.float32), moves)
 
 
 def fit_language_model(docs: DataFrame, docs_per_language: int = 150, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit on about ``docs_per_language`` documents of each language (the 64 most frequent ones, if there are more)."""
+    """Fit on about ``docs_per_language`` documents of each language, and at least one."""
+    draw = F.xxhash64(F.lit("language sample"), F.col(doc_id), F.col(text)).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    counts = {r[0]: r[1] for r in known.groupBy(F.col(lang)).count().orderBy(F.desc("count"), lang).limit(MAX_LANGUAGES).collect()}
-    if not counts:
-        return fit([], [])
-    draw = F.pmod(F.xxhash64(F.lit("language sample"), F.col(doc_id)), F.lit(1_000_000)) / 1_000_000
-    share = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, min(1.0, docs_per_language / n))))
-    rows = known.where((draw < F.coalesce(share[F.col(lang)], F.lit(0.0))) & (F.length(text) <= FIT_CHARS)).select(doc_id, text, lang)
-    rows = sorted(rows.collect(), key=lambda r: (str(r[0]), r[1]))
+    known = known.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"), draw.alias("draw"))
+    bounds = known.groupBy("lang").agg(F.greatest(F.min("draw"), docs_per_language / F.count("*")).alias("bound"))
+    places = F.greatest(F.length("text") - FIT_CHARS + 1, F.lit(1))
+    start = F.pmod(F.xxhash64(F.lit("place"), "doc_id", "text"), places).cast("int") + 1
+    rows = known.join(F.broadcast(bounds), "lang").where("draw <= bound")
+    rows = rows.select("doc_id", F.substring("text", start, F.lit(FIT_CHARS)).alias("text"), "lang").distinct().collect()
+    rows = sorted(rows, key=lambda r: (str(r[0]), r[1], r[2]))
     return fit([r[1] for r in rows], [r[2] for r in rows])
 
 
@@ -230,7 +284,7 @@ def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text
         for batch in batches:
             texts = batch.column(1).to_pylist()
             names, scores, others = [], [], []
-            for a, b in passes(texts):
+            for a, b in shared.value.passes(texts):
                 found = shared.value.documents(texts[a:b])
                 names += found[0]
                 scores += found[1].tolist()
@@ -248,7 +302,7 @@ def label_spans(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts, out = batch.column(0).to_pylist(), batch.column(1).to_pylist(), ([], [], [], [])
-            for a, b in passes(texts) if shared.value.languages else ():
+            for a, b in shared.value.passes(texts) if shared.value.languages else ():
                 words, belief = shared.value.label(texts[a:b])
                 best = belief.argmax(1)
                 change = np.ones(len(best), bool)
@@ -277,7 +331,7 @@ def keep_identified(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, names, kept = batch.column(text_at).to_pylist(), [], []
-            for a, b in passes(texts):
+            for a, b in model.value.passes(texts):
                 found, scores, _ = model.value.documents(texts[a:b])
                 names += found
                 kept += [n != UNKNOWN and s >= min_score for n, s in zip(found, scores)]

@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from reelhouse.llm import language_id as L
 from reelhouse.llm import quality_classifier as C
@@ -24,8 +25,10 @@ def prose(rng: random.Random, lang: str, n: int) -> str:
     return " ".join(w + "." * (i % 9 == 8) for i, w in enumerate(words))
 
 
-def test_forward_backward_equals_enumeration(monkeypatch):
+@pytest.mark.parametrize("linked", [0, 16])
+def test_forward_backward_equals_enumeration(monkeypatch, linked):
     monkeypatch.setattr(L, "LINK", 3)
+    monkeypatch.setattr(L, "LINKED", linked)
     rng, lengths, k = np.random.default_rng(1), np.array([1, 7, 3, 4]), 3
     scores, moves = rng.normal(size=(15, k)), rng.normal(size=(k, k))
     belief, expected = L.posteriors(scores, lengths, moves)
@@ -62,6 +65,19 @@ def test_languages_of_documents_and_of_words_in_mixed_text(spark):
     assert L.keep_identified(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize("step_cells", [L.STEP_CELLS, 1 << 18])
+def test_every_language_is_learned(spark, monkeypatch, step_cells):
+    monkeypatch.setattr(L, "STEP_CELLS", step_cells)
+    rng = random.Random(12)
+    syllables = {f"l{i:02}": ["".join(rng.choices("abcdefghijklmnoprstuvz", k=3)) for _ in range(8)] for i in range(70)}
+    text = lambda lang, n: " ".join("".join(rng.choices(syllables[lang], k=rng.randint(1, 3))) for _ in range(n))
+    rows = [(100 * i + j, text(lang, 60), lang) for i, lang in enumerate(syllables) for j in range(6 if i < 64 else 3)]
+    syllables["long"] = ["qua", "xyl", "wok", "yqx"]
+    rows.append((9999, text("long", 12_000), "long"))
+    model = L.fit_language_model(spark.createDataFrame(rows, DOCS))
+    assert model.documents([text(lang, 60) for lang in syllables])[0] == list(syllables)
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(8)
     for n in (0, 2, 3, 4, 10, 50, 400):
