@@ -9,6 +9,9 @@ corpus gets one surrogate, drawn by a keyed hash of its canonical form:
   formats gets the same new digits in both.
 * A name is replaced word by word, so ``Mrs Ann Lee`` and ``Mrs Lee`` stay one person. New names are built
   from syllables of the same script, with endings that fit the gender of the form of address.
+* Where a name or a word of it stands elsewhere in the same text without a form of address, it gets the
+  same surrogate. If a man and a woman of the text share the word, the full name decides between them;
+  the word alone gets one of the two surrogates, always the same.
 * Entities of a type must not share a surrogate, nor may a surrogate be an entity of the corpus. Where
   that happens, all but the first draw again until none is left.
 
@@ -39,10 +42,12 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "number": r"(?<![\w.])(?!\d{4}-\d\d-\d\d\b)(?:[A-Z]{2})?\d(?:[ -]?\d){8,18}(?!\d)",
     "token": r"(?<![A-Za-z0-9])(?=[A-Za-z_-]*\d)(?:(?:sk|pk|ghp|xox[abp])[_-])?[A-Za-z0-9]{20,}(?![A-Za-z0-9])",
-    "name": rf"(?<![\p{{L}}-])(?:{'|'.join((*MALE, *FEMALE))})\.?(?: \p{{Lu}}[\p{{L}}'-]*[\p{{L}}]){{1,3}}",
+    "name": rf"(?<![\p{{L}}-])(?:{'|'.join((*MALE, *FEMALE))})\.?(?: \p{{Lu}}[\p{{L}}'-]*[\p{{L}}](?<!'s)){{1,3}}",
 }
 #: Nothing begins inside a word, which spares the patterns most places of a text.
 ANY = f"(?<![A-Za-z0-9])(?:{'|'.join(f'(?:{p})' for p in PATTERNS.values())})"
+#: What stands around the names of a text where they are found again: no letter, and not the rest of an e-mail address.
+AGAIN = (r"(?<!\p{L})(?=\p{Lu})(?:", r")(?!\p{L})(?![\w.%+-]*@)")
 #: Syllables and endings of new names by script.
 SYLLABLES = {
     "latin": ("ba be bi bo da de do fa fe fi ga go ka ke ki ko la le li lo ma me mi mo na ne ni no pa pe pi ra re ri ro sa se si ta te ti to va ve vi".split(), "a", "o"),
@@ -143,7 +148,7 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
     """``docs`` with every entity in the text replaced, and ``n_replaced``, the number of places."""
     matches = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
     checkpoint_root(docs.sparkSession)
-    row, at, n = free_name(docs, "row_key"), free_name(docs, "found"), free_name(docs, "n_replaced")
+    row, at, again, n = (free_name(docs, name) for name in ("row_key", "surrogates", "again", "n_replaced"))
     row_key = F.xxhash64(F.col(doc_id), F.col(text))
     pairs = docs.select(row_key.alias(row), F.explode(F.array_distinct(matches)).alias("found")).distinct().checkpoint()
     found = pairs.select("found").distinct()
@@ -151,15 +156,28 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
     drawn = surrogates(parts.select("kind", "form"), key)
     filled = parts.join(drawn, ["kind", "form"]).groupBy("found").agg(F.sort_array(F.collect_list(F.struct("place", "kind", "surrogate"))).alias("new"))
     first = F.col("new")[0]
-    filled = filled.select("found", F.when(first["kind"].isin("phone", "number"), _refill(F.col("found"), first["surrogate"]))
-        .when(first["kind"].startswith("name"), F.concat_ws(" ", F.element_at(F.split("found", " "), 1), F.col("new.surrogate")))
-        .otherwise(first["surrogate"]).alias("surrogate"))
-
-    maps = pairs.join(filled, "found").groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct("found", "surrogate"))).alias(at))
-    joined = docs.withColumn(row, row_key).join(maps, row, "left")
-    pieces = F.zip_with(F.split(F.col(text), ANY, -1), matches, lambda p, m: F.concat(p, F.coalesce(F.element_at(F.col(at), m), F.lit(""))))
+    is_name, words = first["kind"].startswith("name"), F.slice(F.split("found", " "), 2, 9)
+    entry = lambda found, new, again: F.struct(found.alias("found"), new.alias("surrogate"), F.lit(again).alias("again"))
+    surrogate = (
+        F.when(first["kind"].isin("phone", "number"), _refill(F.col("found"), first["surrogate"]))
+        .when(is_name, F.concat_ws(" ", F.element_at(F.split("found", " "), 1), F.col("new.surrogate"))).otherwise(first["surrogate"])
+    )
+    whole = F.array(entry(F.col("found"), surrogate, False))
+    name = F.array(entry(F.array_join(words, " "), F.array_join("new.surrogate", " "), True))
+    each = F.zip_with(words, "new", lambda w, n: entry(w, n["surrogate"], True))
+    filled = filled.select("found", F.when(is_name, F.concat(whole, name, each)).otherwise(whole).alias("entries"))
+
+    entries = pairs.join(filled, "found").select(row, F.inline("entries")).repartition(row)
+    entries = entries.groupBy(row, "found").agg(F.min("surrogate").alias("surrogate"), F.max("again").alias("again"))
+    # Longer names come first, so a full name is tried before its words.
+    names = F.sort_array(F.collect_list(F.when(F.col("again"), F.struct(-F.length("found"), "found"))))["found"]
+    maps = entries.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct("found", "surrogate"))).alias(at), names.alias(again))
+    pattern = F.when(F.size(again) > 0, F.concat(F.lit(f"{ANY}|{AGAIN[0]}"), F.array_join(again, "|"), F.lit(AGAIN[1]))).otherwise(ANY)
+    joined = docs.withColumn(row, row_key).join(maps.select(row, at, pattern.alias(again)), row, "left")
+    places = F.regexp_extract_all(F.col(text), F.col(again), F.lit(0))
+    pieces = F.zip_with(F.split(F.col(text), F.col(again), -1), places, lambda p, m: F.concat(p, F.coalesce(F.element_at(F.col(at), m), F.lit(""))))
     new_text = F.when(F.col(at).isNull(), F.col(text)).otherwise(F.array_join(pieces, ""))
-    return joined.select(*(new_text.alias(text) if c == text else F.col(c) for c in docs.columns), F.when(F.col(at).isNull(), 0).otherwise(F.size(matches)).alias(n))
+    return joined.select(*(new_text.alias(text) if c == text else F.col(c) for c in docs.columns), F.when(F.col(at).isNull(), 0).otherwise(F.size(places)).alias(n))
 
 
 def documents_without_personal_data(spark: SparkSession, root: str, key: str = "rotate this key") -> DataFrame:

@@ -85,6 +85,25 @@ def test_surrogates_keep_format_identity_and_gender(spark):
     assert replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_names_are_replaced_wherever_the_text_repeats_them(spark):
+    # People made up for the test.
+    rows = [
+        (1, "Mrs Ann Lee wrote. Ann Lee signed (Lee's hand), Leeds and Annex stay. Lee.x@site.org"),
+        (2, "Ann Lee has no form of address here."),
+        (3, "Mr Bob Lee met Mrs Ann Lee. Then Ann Lee left Bob Lee."),
+        (4, "Mrs Lee's house. Lee, d'Ann"),
+    ]
+    out = {r["doc_id"]: r for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    ann, lee = out[1]["text"].split()[1:3]
+    mail = out[1]["text"].split()[-1]
+    assert out[1]["text"] == f"Mrs {ann} {lee} wrote. {ann} {lee} signed ({lee}'s hand), Leeds and Annex stay. {mail}"
+    assert mail.endswith("@example.org") and out[1]["n_replaced"] == 4 and "Lee" not in (ann, lee)
+    assert out[2]["text"] == rows[1][1] and out[2]["n_replaced"] == 0
+    bob, his = out[3]["text"].split()[1:3]
+    assert out[3]["text"] == f"Mr {bob} {his} met Mrs {ann} {lee}. Then {ann} {lee} left {bob} {his}." and his != lee
+    assert out[4]["text"] == f"Mrs {lee}'s house. {lee}, d'Ann"
+
+
 def test_surrogates_stay_distinct_where_room_is_short(spark):
     forms = [("number", f"{i:03d}") for i in range(0, 1000, 3)]
     found = surrogates(spark.createDataFrame(forms, "kind string, form string"), "key").collect()
