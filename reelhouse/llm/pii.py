@@ -13,7 +13,8 @@ corpus gets one surrogate, drawn by a keyed hash of its canonical form:
   same surrogate. If a man and a woman of the text share the word, the full name decides between them;
   the word alone gets one of the two surrogates, always the same.
 * Entities of a type must not share a surrogate, nor may a surrogate be an entity of the corpus. Where
-  that happens, all but the first draw again until none is left.
+  that happens, all but the first draw again until none is left. Every few draws, names get one more
+  syllable and addresses a wider range, so there is always room for more of them.
 
 The key decides the surrogates and must be kept secret. Everything is built from DataFrame functions.
 
@@ -48,6 +49,8 @@ PATTERNS = {
 ANY = f"(?<![A-Za-z0-9])(?:{'|'.join(f'(?:{p})' for p in PATTERNS.values())})"
 #: What stands around the names of a text where they are found again: no letter, and not the rest of an e-mail address.
 AGAIN = (r"(?<!\p{L})(?=\p{Lu})(?:", r")(?!\p{L})(?![\w.%+-]*@)")
+#: Draws after which the room for new names and addresses grows.
+DRAWS = 3
 #: Syllables and endings of new names by script.
 SYLLABLES = {
     "latin": ("ba be bi bo da de do fa fe fi ga go ka ke ki ko la le li lo ma me mi mo na ne ni no pa pe pi ra re ri ro sa se si ta te ti to va ve vi".split(), "a", "o"),
@@ -80,12 +83,13 @@ def _same_format(form: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(form, ""), new), "")
 
 
-def _name(form: Column, gender: Column, digest: Column) -> Column:
+def _name(form: Column, gender: Column, digest: Column, n_syllables: Column) -> Column:
     """A name of the same script and gender."""
 
     def build(script: str) -> Column:
         syllables, female, male = SYLLABLES[script]
-        stem = F.concat(*(_letter(digest, F.lit(i), syllables) for i in range(4)), F.lit("r" if script == "latin" else "р"))
+        drawn = F.transform(F.sequence(F.lit(0), n_syllables - 1), lambda i: _letter(digest, i, syllables))
+        stem = F.concat(F.array_join(drawn, ""), F.lit("r" if script == "latin" else "р"))
         return F.initcap(F.concat(stem, F.when(gender == "f", female).otherwise(male)))
 
     return F.when(form.rlike(r"\p{IsCyrillic}"), build("cyrillic")).otherwise(build("latin"))
@@ -95,16 +99,22 @@ def _surrogate(key: str) -> Column:
     """The draw number ``attempt`` for the entity (``kind``, ``form``)."""
     kind, form = F.col("kind"), F.col("form")
     digest = _digest(key, kind, form, F.col("attempt"))
-    octets = F.concat_ws(".", F.lit("10"), *(_number(digest, i, 256) for i in range(3)))
+    wider = F.floor(F.col("attempt") / DRAWS).cast("int")
+    # Private addresses, then reserved ones, then numbers that no address has: more than there are addresses.
+    private = F.concat_ws(".", F.lit("10"), *(_number(digest, i, 256) for i in range(3)))
+    reserved = F.concat_ws(".", _number(digest, 3, 16, 240), *(_number(digest, i, 256) for i in range(3)))
+    beyond = F.concat_ws(".", *(_number(digest, i, 744, 256) for i in range(4)))
+    address = F.when(wider == 0, private).when(wider == 1, reserved).otherwise(beyond)
     email = F.concat(*(_letter(digest, F.lit(i), "abcdefghijklmnopqrstuvwxyz") for i in range(10)), F.lit("@example."), F.regexp_extract(form, r"([a-z]+)$", 1))
     return (
-        F.when(kind == "email", email).when(kind == "ip", octets)
-        .when(kind.startswith("name"), _name(form, F.right(kind, F.lit(1)), digest)).otherwise(_same_format(form, digest))
+        F.when(kind == "email", email).when(kind == "ip", address)
+        .when(kind.startswith("name"), _name(form, F.right(kind, F.lit(1)), digest, wider + 4)).otherwise(_same_format(form, digest))
     )
 
 
-def _number(digest: Column, i: int, below: int) -> Column:
-    return (F.conv(F.substring(digest, 8 * i + 1, 4), 16, 10).cast("int") % below).cast("string")
+def _number(digest: Column, i: int, n: int, first: int = 0) -> Column:
+    """One of ``n`` numbers from ``first`` on."""
+    return (F.conv(F.substring(digest, 8 * i + 1, 4), 16, 10).cast("int") % n + first).cast("string")
 
 
 def _canonical(found: Column) -> Column:

@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.llm import pii
 from reelhouse.llm.fixity import audit_replicas
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.pii import replace_personal_data, surrogates
@@ -111,6 +112,17 @@ def test_surrogates_stay_distinct_where_room_is_short(spark):
     assert len(found) == len(new) == len(forms) and not new & {f for _, f in forms}
 
 
+def test_room_for_names_and_addresses_grows_with_the_draws(spark, monkeypatch):
+    monkeypatch.setitem(pii.SYLLABLES, "latin", (["ba"], "a", "o"))
+    draws = spark.range(9).selectExpr("explode(array('name f', 'ip')) AS kind", "'x' AS form", "int(id) AS attempt")
+    new = defaultdict(list)
+    for r in draws.withColumn("surrogate", pii._surrogate("key")).orderBy("attempt").collect():
+        new[r["kind"]].append(r["surrogate"])
+    assert new["name f"] == [f"Ba{'ba' * (3 + i // 3)}ra" for i in range(9)]
+    first = [int(a.split(".")[0]) for a in new["ip"]]
+    assert first[:3] == [10] * 3 and all(240 <= x < 256 for x in first[3:6]) and all(256 <= x < 1000 for x in first[6:])
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     call = lambda i, args, name="add": ("c", i, "tool_call", json.dumps({"id": f"k{i}", "name": name, "arguments": args}))
     answer = lambda i, content, turn=50: ("c", turn, "tool_result", json.dumps({"id": f"k{i}", "content": content}))
