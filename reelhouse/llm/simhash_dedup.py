@@ -57,14 +57,15 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, fingerprint`` (a signed long) for every row."""
+    """``doc_id, fingerprint, text_key`` (signed longs) for every row; the last is a hash of the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [simhash(t, shingle_words) for t in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.int64()), batch.column(2)], ["doc_id", "fingerprint", "text_key"])
 
-    return with_row_key(docs, doc_id, text).mapInArrow(run, "doc_id long, fingerprint long")
+    rows = with_row_key(docs, doc_id, text).withColumn("text_key", F.xxhash64("text"))
+    return rows.mapInArrow(run, "doc_id long, fingerprint long, text_key long")
 
 
 def _flip(half: Column, place: Column) -> Column:
@@ -102,30 +103,42 @@ def near_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return home.join(near, ["side", "anchor"]).where((F.col("a") < F.col("b")) & (differ <= max_bits)).select("a", "b").distinct()
 
 
+def _grouped(prints: DataFrame, max_bits: int, least: Column) -> DataFrame:
+    """``prints`` with ``least``, an aggregate that is a minimum, over each row's component."""
+    checkpoint_root(prints.sparkSession)
+    prints = prints.checkpoint()
+    nodes = prints.groupBy("fingerprint").agg(least.alias("least")).checkpoint()
+    groups = components(near_links(nodes, max_bits))
+    linked = nodes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    linked = linked.withColumn("root", F.coalesce("root", "fingerprint"))
+    lowest = linked.groupBy("root").agg(F.min("least").alias("lowest"))
+    return prints.join(linked.join(lowest, "root").select("fingerprint", F.col("lowest").alias("least")), "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """``doc_id, fingerprint, component_id``: the component is the smallest id reachable over links."""
-    checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words, doc_id, text).checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    groups = components(near_links(nodes, max_bits))
-    linked = nodes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    linked = linked.withColumn("root", F.coalesce("root", "fingerprint"))
-    lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(linked.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    prints = fingerprints(docs, shingle_words, doc_id, text).select("doc_id", "fingerprint")
+    return _grouped(prints, max_bits, F.min("doc_id")).select("doc_id", "fingerprint", F.col("least").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id.
+    """``docs`` with one row of each component, the one with the smallest id.
 
-    Rows that repeat an id stay or go together; rows without an id stay.
+    Rows without an id come last. Among different texts with that id, fingerprint and text hash decide;
+    of rows that repeat both id and text one stays.
     """
-    copy = free_name(docs, "copy_id")
-    found = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select(F.col("doc_id").alias(copy))
-    return docs.join(found, F.col("doc_id") == F.col(copy), "left_anti")
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint", "text_key")
+    rows = _grouped(fingerprints(docs, shingle_words), max_bits, F.min(own))
+    texts = rows.groupBy("doc_id", "text_key").agg(F.count("*").alias("copies"), F.first(own.eqNullSafe(F.col("least"))).alias("stays"))
+    id_, key = free_name(docs, "copy_id"), free_name(docs, "copy_key")
+    cut = texts.where("copies > 1 OR NOT stays").select(F.col("doc_id").alias(id_), F.col("text_key").alias(key), "stays").checkpoint()
+    same = lambda other: docs["doc_id"].cast("long").eqNullSafe(other[id_]) & (F.xxhash64(docs["text"].cast("string")) == other[key])
+    kept, repeated = docs.join(cut, same(cut), "left_anti"), cut.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

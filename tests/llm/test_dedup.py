@@ -75,6 +75,14 @@ def test_near_duplicates_cover_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(13)
+    a, b, c, d = (" ".join(prose(rng, 200)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c.upper()), (None, d), (None, a), (3, d), (3, d)]
+    left = [(r["doc_id"], r["text"].lower()) for r in drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (2, b), (None, c), (3, d)], key=str)
+
+
 def _best(text: str, item: str) -> float:
     own, want = (D.shingles(split_words([t]).hashes()).tolist() for t in (text, item))
     goal, best = Counter(want), 0.0
