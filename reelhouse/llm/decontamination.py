@@ -15,8 +15,8 @@ The search covers every window of every document:
    least must be equal.
 4. The similarity itself is then computed for every item-sized window that holds a candidate.
 
-The items are read by the driver in blocks of bounded size, and each block is compared with all
-documents in one pass that shuffles nothing.
+The driver reads each distinct item text once, in blocks of bounded size, and each block is compared
+with all documents in one pass that shuffles no text. The ids of the items are joined to the matches.
 
 Defined results: items of fewer than five words are too short to tell a leak from ordinary prose
 and match nothing; null and short texts leak nothing; a document that holds an item several times
@@ -183,19 +183,19 @@ def best_window(own: list[int], item: Counter) -> tuple[float, int]:
     return best
 
 
-def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", similarity: float = SIMILARITY) -> Iterator[BenchmarkIndex]:
-    """The items, indexed in blocks of about ``BLOCK_CHARS`` characters; the driver holds one block at a time."""
-    items = benchmark.where(F.col(text).isNotNull()).select(F.col(item_id).cast("long").alias("item_id"), F.col(text).alias("text"))
+def benchmark_blocks(benchmark: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> Iterator[BenchmarkIndex]:
+    """The distinct item texts, known by their hash, in blocks of about ``BLOCK_CHARS`` characters; the driver holds one at a time."""
+    items = benchmark.where(F.col(text).isNotNull()).select(F.col(text).alias("text")).distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1
     for b in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).collect()
-        yield BenchmarkIndex([(r["item_id"], r["text"]) for r in rows], similarity)
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).select(F.xxhash64("text"), "text").collect()
+        yield BenchmarkIndex([(key, item) for key, item in rows], similarity)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, item_id, similarity, first_word, n_words``: every document that holds a benchmark item, and where."""
-    schema = "doc_id long, item_id long, similarity double, first_word long, n_words long"
+    schema = "doc_id long, item_key long, similarity double, first_word long, n_words long"
     rows, found = with_row_key(docs, doc_id, text), None
     for index in benchmark_blocks(benchmark, similarity=similarity):
         shared = docs.sparkSession.sparkContext.broadcast(index)
@@ -208,12 +208,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
                         n_words = len(shared.value.shingles[item]) + SHINGLE_WORDS - 1
                         out.append((ids[a + t], shared.value.ids[item], score, first, n_words))
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
-                names = ["doc_id", "item_id", "similarity", "first_word", "n_words"]
+                names = ["doc_id", "item_key", "similarity", "first_word", "n_words"]
                 yield pa.record_batch([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], names)
 
         part = rows.mapInArrow(run, schema)
         found = part if found is None else found.unionByName(part)
-    return found
+    ids = benchmark.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("item_key"), F.col("item_id").cast("long").alias("item_id"))
+    return found.join(ids, "item_key").select("doc_id", "item_id", "similarity", "first_word", "n_words")
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -126,3 +126,13 @@ def test_leaking_documents_go_and_odd_ones_stay(spark):
     assert sorted((r["doc_id"] or 0, r["item_id"]) for r in D.find_leaks(docs, benchmark).collect()) == [(0, 1), (1, 1), (6, 1)]
     assert {r["doc_id"] for r in D.drop_leaking(docs, benchmark).collect()} == {2, 3, 4}
     assert D.find_leaks(docs, benchmark.limit(0)).count() == 0 and D.drop_leaking(docs.limit(0), benchmark).count() == 0
+
+
+def test_copies_of_an_item_are_read_once_and_all_reported(spark):
+    rng = random.Random(15)
+    item, other = (" ".join(prose(rng, 30)) for _ in range(2))
+    benchmark = spark.createDataFrame([(i, item) for i in range(20)] + [(50, other)], "item_id long, text string")
+    assert sum(len(index.shingles) for index in D.benchmark_blocks(benchmark)) == 2
+    docs = spark.createDataFrame([(1, f"see {item}"), (2, other)], DOCS)
+    found = sorted((r["doc_id"], r["item_id"]) for r in D.find_leaks(docs, benchmark).collect())
+    assert found == [(1, i) for i in range(20)] + [(2, 50)]
