@@ -8,8 +8,8 @@ document's language is the one with the highest mean probability over its words.
 
 The model learns from documents with a known language, and it learns every language that occurs among
 them. The driver fits it on a sample of about ``docs_per_language`` documents for each language, drawn by
-a hash of id and text; pieces of them are joined at random, so that the transitions see texts that
-switch. Prediction reads only the text. With more than 64 languages the hashed tables get shorter, so the
+a hash of id and text. Of each text it takes at most ``pieces_per_text`` pieces of 4 to 29 words, from
+random places of the whole text, and joins them at random, so that the transitions see texts that switch. Prediction reads only the text. With more than 64 languages the hashed tables get shorter, so the
 model stays within the same memory.
 
 Defined results: a null text or one without a letter is ``und`` with score 0; with no labelled
@@ -192,7 +192,7 @@ class LanguageModel:
         return names, np.clip(mean.max(1), 0, 1) * lettered, other * lettered
 
 
-def fit(texts: list[str], labels: list[str], rounds: int = 30, rate: float = 0.15, shrink: float = 1e-4, seed: int = 7) -> LanguageModel:
+def fit(texts: list[str], labels: list[str], pieces_per_text: int = 24, rounds: int = 30, rate: float = 0.15, shrink: float = 1e-4, seed: int = 7) -> LanguageModel:
     """Fit the field by maximum likelihood over randomly joined pieces of the texts.
 
     Adam takes ``rounds`` steps on the whole sample. With many languages a step takes a part of it, and
@@ -213,11 +213,10 @@ def fit(texts: list[str], labels: list[str], rounds: int = 30, rate: float = 0.1
     pieces = []
     for text, own in zip(texts, code):
         split = text.split()
-        at = 0
-        while at < len(split) and at < 400:
-            n = int(random.integers(4, 30))
-            pieces.append((" ".join(split[at : at + n]), own))
-            at += n
+        edges = np.append(0, np.cumsum(random.integers(4, 30, len(split) // 4 + 1)))
+        edges = edges[edges < len(split)].tolist() + [len(split)]
+        for i in random.permutation(len(edges) - 1)[:pieces_per_text]:
+            pieces.append((" ".join(split[edges[i] : edges[i + 1]]), own))
     pieces = [pieces[i] for i in random.permutation(len(pieces))]
     parts = -(-sum(len(p.split()) for p, _ in pieces) * k // STEP_CELLS) or 1
 
@@ -262,8 +261,10 @@ def fit(texts: list[str], labels: list[str], rounds: int = 30, rate: float = 0.1
     return LanguageModel(languages, letters.astype(np.float32), listed @ lists.astype(np.float32), moves)
 
 
-def fit_language_model(docs: DataFrame, docs_per_language: int = 150, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit on about ``docs_per_language`` documents of each language, and at least one."""
+def fit_language_model(
+    docs: DataFrame, docs_per_language: int = 150, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", pieces_per_text: int = 24
+) -> LanguageModel:
+    """Fit on about ``docs_per_language`` documents of each language, and at least one; ``pieces_per_text`` pieces of each."""
     draw = F.xxhash64(F.lit("language sample"), F.col(doc_id), F.col(text)).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     known = known.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"), draw.alias("draw"))
@@ -273,7 +274,7 @@ def fit_language_model(docs: DataFrame, docs_per_language: int = 150, doc_id: st
     rows = known.join(F.broadcast(bounds), "lang").where("draw <= bound")
     rows = rows.select("doc_id", F.substring("text", start, F.lit(FIT_CHARS)).alias("text"), "lang").distinct().collect()
     rows = sorted(rows, key=lambda r: (str(r[0]), r[1], r[2]))
-    return fit([r[1] for r in rows], [r[2] for r in rows])
+    return fit([r[1] for r in rows], [r[2] for r in rows], pieces_per_text)
 
 
 def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -78,6 +78,16 @@ def test_every_language_is_learned(spark, monkeypatch, step_cells):
     assert model.documents([text(lang, 60) for lang in syllables])[0] == list(syllables)
 
 
+def test_texts_that_open_in_another_language_teach_their_own():
+    rng = random.Random(14)
+    texts = [prose(rng, "aa", 2000) if i % 2 else f"{prose(rng, 'aa', 450)} {prose(rng, 'bb', 2500)}" for i in range(40)]
+    model = L.fit(texts, ["aa" if i % 2 else "bb" for i in range(40)])
+    # Without the word lists, which are made from whole texts, only the fitted letters decide.
+    model.lists[:] = 0
+    names = model.documents([prose(rng, lang, 60) for lang in ["aa", "bb"] * 10])[0]
+    assert names == ["aa", "bb"] * 10
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(8)
     for n in (0, 2, 3, 4, 10, 50, 400):
