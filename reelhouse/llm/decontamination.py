@@ -4,22 +4,21 @@ Texts are compared as lower-cased words without punctuation, in shingles of five
 leaks an item if some window of it, as long as the item, has a weighted Jaccard similarity of at
 least ``similarity`` with the item, where each shingle weighs as often as it occurs.
 
-The search covers every window of every document:
+The search covers every window of every document and misses none that is similar enough:
 
-1. A window that is similar enough shares an unbroken run of words with the item. From the item's
-   length and the threshold follows how long that run is at least; the run lengths are rounded
-   down to a ladder, so a few window sizes serve all items.
-2. Every window of those sizes gets a 64-bit SimHash of its shingles, and so does every run of the
-   items. Equal runs have equal fingerprints, so no similar window is missed.
-3. Fingerprints within 3 bits are found by multi-index hashing: of four 16-bit blocks, one at
-   least must be equal.
-4. The similarity itself is then computed for every item-sized window that holds a candidate.
+1. From an item's length and the threshold follows how many of its shingles a similar window can lack. One
+   more than that are looked up in the documents, those that fewest other items hold, so each similar window has
+   one of them at least, in whatever order it repeats the item's phrases.
+2. Around such a place every item-sized window gets a 64-bit SimHash of its shingles. A bit that the item has
+   by a wide margin can't differ in a similar window; windows where such a bit differs are left out.
+3. The similarity itself decides about the windows that remain.
 
 The driver reads each distinct item text once, in blocks of bounded size, and each block is compared
 with all documents in one pass that shuffles no text. The ids of the items are joined to the matches.
 
-Defined results: items of fewer than five words are too short to tell a leak from ordinary prose
-and match nothing; null and short texts leak nothing; a document that holds an item several times
+Defined results: an item of fewer than five words is found where a document has its words in a row. As ordinary
+prose may hold them by chance, such items are reported, but documents aren't dropped for them unless
+``least_words`` says so. Null and wordless texts leak nothing; a document that holds an item several times
 gets one row with the best window; rows without an id are compared too; empty tables give no rows.
 """
 
@@ -39,132 +38,104 @@ from reelhouse.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-MAX_BITS = 3
-#: Window sizes in shingles. Sums over a window are kept in one byte, so none exceeds 255.
-LADDER = np.unique((1.25 ** np.arange(25)).astype(int))
-LADDER = LADDER[LADDER <= 255]
 #: Characters of benchmark text that are compared in one pass over the documents.
 BLOCK_CHARS = 16_000_000
-#: Windows whose fingerprints are computed at once, so that they stay in the processor's cache.
-SLICE = 1 << 15
+#: Bits of a shingle's hash that tell quickly that no item has it.
+QUICK_BITS = 20
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
-    """The hash of each run of five word hashes."""
-    n = max(0, len(words) - SHINGLE_WORDS + 1)
+def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """The hash of each run of ``size`` word hashes."""
+    n = max(0, len(words) - size + 1)
     out = np.zeros(n, np.uint64)
-    for i in range(SHINGLE_WORDS):
+    for i in range(size):
         out = out * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
     return mixed(out)
 
 
-def window_prints(hashes: np.ndarray, size: int) -> np.ndarray:
-    """The SimHash of each window of ``size`` shingles: a bit is set if over half the shingles have it."""
-    return _prints(_running(hashes), size)
-
-
-def _running(hashes: np.ndarray) -> np.ndarray:
-    """Running sums of each hash bit, eight one-byte sums to an integer.
-
-    The sums overflow into each other, but the difference of two rows at most 255 apart is exact.
-    """
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").view("<u8")
-    sums = np.zeros((len(bits) + 1, 8), "<u8")
+def _ones(hashes: np.ndarray, size: int) -> np.ndarray:
+    """For each window of ``size`` hashes, how many of them have each of the 64 bits."""
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+    sums = np.zeros((len(bits) + 1, 64), np.int32)
     np.cumsum(bits, axis=0, out=sums[1:])
-    return sums
-
+    return sums[size:] - sums[:-size]
 
-def _prints(sums: np.ndarray, size: int) -> np.ndarray:
-    ones = (sums[size:] - sums[:-size]).view(np.uint8)
-    return np.packbits(ones > size // 2, axis=1, bitorder="little").view("<u8").ravel()
 
+class Item:
+    """An item's shingles, its SimHash, and which bits of that a similar window must share."""
 
-def run_shingles(n: int, similarity: float) -> int:
-    """How many shingles in a row an item of ``n`` shingles shares at least with any window that is similar enough.
+    def __init__(self, text_key: int, words: np.ndarray, similarity: float):
+        self.key, self.n_words, self.size = text_key, len(words), min(SHINGLE_WORDS, len(words))
+        self.shingles = shingles(words, self.size)
+        self.counts, n = Counter(self.shingles.tolist()), len(self.shingles)
+        # A window as long as the item can lack ``lost`` of its shingles; one that ends with a shorter text, ``most``.
+        lost, self.most = int((1 - similarity) / (1 + similarity) * n + 1e-9), int((1 - similarity) * n + 1e-9)
+        ones = _ones(self.shingles, n)[0]
+        self.print, self.firm = ones > n // 2, (ones > n // 2 + lost) | (ones <= n // 2 - lost)
 
-    Such a window lacks at most ``lost`` of the item's shingles. Words changed at an end cost one
-    shingle each; a change further inside costs four at least and parts the run in two.
-    """
-    lost = int((1 - similarity) / (1 + similarity) * n + 1e-9)
-    words = n + SHINGLE_WORDS - 1
-    return max(1, (words - lost) // (lost // (SHINGLE_WORDS - 1) + 1) - SHINGLE_WORDS + 1)
+    def looked_up(self, rarity: Counter) -> list[int]:
+        """Its rarest shingles, just enough that no similar window lacks them all."""
+        found, held = [], 0
+        for shingle in sorted(self.counts, key=lambda s: (rarity[s], s)):
+            found.append(shingle)
+            held += self.counts[shingle]
+            if held > self.most:
+                break
+        return found
 
-
-class BlockIndex:
-    """Fingerprints, found by any of their four 16-bit blocks."""
-
-    def __init__(self, prints: np.ndarray):
-        self.prints = prints
-        self.tables = []
-        for block in prints.astype("<u8").view("<u2").reshape(-1, 4).T:
-            counts = np.bincount(block, minlength=1 << 16)
-            self.tables.append((np.argsort(block, kind="stable"), np.cumsum(counts) - counts, counts, counts > 0))
-
-    def within(self, queries: np.ndarray, max_bits: int = MAX_BITS) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (query number, fingerprint number) that differ in at most ``max_bits`` (3 or fewer) bits."""
-        found = []
-        for block, (order, first, counts, used) in zip(queries.view("<u2").reshape(-1, 4).T, self.tables):
-            hit = np.flatnonzero(used[block])
-            n = counts[block[hit]]
-            query = np.repeat(hit, n)
-            own = order[np.repeat(first[block[hit]] - (np.cumsum(n) - n), n) + np.arange(len(query))]
-            near = np.bitwise_count(queries[query] ^ self.prints[own]) <= max_bits
-            found.append((query[near], own[near]))
-        return np.concatenate([q for q, _ in found]), np.concatenate([o for _, o in found])
+    def may_match(self, own: np.ndarray) -> bool:
+        """Whether the SimHash of some item-sized window of ``own`` has all firm bits."""
+        n = len(self.shingles)
+        return len(own) <= n or bool((((_ones(own, n) > n // 2) == self.print) | ~self.firm).all(1).any())
 
 
 class BenchmarkIndex:
-    """The items of one block: their shingles, and their runs by window size."""
-
-    def __init__(self, items: list[tuple[int, str]], similarity: float = SIMILARITY):
-        self.similarity, self.ids, self.shingles = similarity, [], []
-        runs: dict[int, list[tuple[int, int, int]]] = {}
-        for item_id, text in items:
-            own = shingles(split_words([text]).hashes())
-            if not len(own):
-                continue
-            size = int(LADDER[LADDER <= run_shingles(len(own), similarity)][-1])
-            runs.setdefault(size, []).extend((int(p), len(self.ids), at) for at, p in enumerate(window_prints(own, size)))
-            self.ids.append(item_id)
-            self.shingles.append(own)
-        self.by_size = {
-            size: (BlockIndex(np.array([r[0] for r in rows], np.uint64)), np.array([r[1:] for r in rows], np.int64))
-            for size, rows in sorted(runs.items())
-        }
-        self.counts = [Counter(x.tolist()) for x in self.shingles]
+    """The items of one block, found by their rarest shingles."""
+
+    def __init__(self, items: list[tuple[int, str]], similarity: float = SIMILARITY, least_words: int = 1):
+        self.similarity = similarity
+        hashed = ((key, split_words([text]).hashes()) for key, text in items)
+        self.items = [Item(key, words, similarity) for key, words in hashed if len(words) >= max(1, least_words)]
+        rarity = Counter(s for item in self.items for s in item.counts)
+        self.tables = {}
+        for size in {item.size for item in self.items}:
+            pairs = sorted((s, i) for i, item in enumerate(self.items) if item.size == size for s in item.looked_up(rarity))
+            keys, owners = np.array([s for s, _ in pairs], np.uint64), np.array([i for _, i in pairs])
+            quick = np.zeros(1 << QUICK_BITS, bool)
+            quick[keys >> np.uint64(64 - QUICK_BITS)] = True
+            self.tables[size] = quick, keys, owners
 
     def search(self, texts: list[str | None]) -> dict[tuple[int, int], tuple[float, int]]:
         """``(text number, item number)`` of each leak, with the best similarity and the window's first word."""
         words = split_words(texts)
         hashes = words.hashes()
-        own = shingles(hashes)
         # Word number at which the text of each word begins and ends.
         edges = np.searchsorted(words.texts, np.arange(len(texts) + 1))
-        last = edges[words.texts + 1] if len(hashes) else np.empty(0, np.int64)
-        largest = max(self.by_size, default=0)
-        # Candidates along one alignment of an item with a text are tried together.
-        tries: dict[tuple[int, int, int], list[int]] = {}
-        for at in range(0, len(own), SLICE):
-            part = own[at : at + SLICE + largest - 1]
-            sums = _running(part)
-            for size, (index, runs) in self.by_size.items():
-                if len(part) < size:
-                    continue
-                query, run = index.within(_prints(sums[: SLICE + size], size))
-                place = query + at
-                inside = place + size + SHINGLE_WORDS - 1 <= last[place]
-                place, (items, offsets) = place[inside], runs[run[inside]].T
-                for start, p, item in zip((place - offsets).tolist(), place.tolist(), items.tolist()):
-                    reach = tries.setdefault((start, int(words.texts[p]), item), [p, p, size])
-                    reach[0], reach[1] = min(reach[0], p), max(reach[1], p)
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for (_, text, item), (first, final, size) in tries.items():
-            low, high = int(edges[text]), int(edges[text + 1]) - SHINGLE_WORDS + 1
-            n = len(self.shingles[item])
-            begin = max(low, first - n + size)
-            score, at = best_window(own[begin : min(high, final + n)].tolist(), self.counts[item])
-            if score >= self.similarity and score > best.get((text, item), (0.0, 0))[0]:
-                best[text, item] = score, begin + at - low
+        for size, (quick, keys, owners) in self.tables.items():
+            own = shingles(hashes, size)
+            places = np.flatnonzero(quick[own >> np.uint64(64 - QUICK_BITS)])
+            first, last = (np.searchsorted(keys, own[places], side) for side in ("left", "right"))
+            inside = (first < last) & (places + size <= edges[words.texts[places] + 1])
+            tries: dict[tuple[int, int], list[list[int]]] = {}
+            for place, a, b in zip(places[inside].tolist(), first[inside].tolist(), last[inside].tolist()):
+                for item in owners[a:b].tolist():
+                    ranges = tries.setdefault((int(words.texts[place]), item), [])
+                    # Places whose windows overlap are tried together.
+                    if ranges and place < ranges[-1][1] + len(self.items[item].shingles):
+                        ranges[-1][1] = place
+                    else:
+                        ranges.append([place, place])
+            for (text, number), ranges in tries.items():
+                item, low, high = self.items[number], int(edges[text]), int(edges[text + 1]) - size + 1
+                for first_place, last_place in ranges:
+                    begin = max(low, first_place - len(item.shingles) + 1)
+                    near = own[begin : min(high, last_place + len(item.shingles))]
+                    if not item.may_match(near):
+                        continue
+                    score, at = best_window(near.tolist(), item.counts)
+                    if score >= self.similarity and score > best.get((text, number), (0.0, 0))[0]:
+                        best[text, number] = score, begin + at - low
         return best
 
 
@@ -183,14 +154,14 @@ def best_window(own: list[int], item: Counter) -> tuple[float, int]:
     return best
 
 
-def benchmark_blocks(benchmark: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> Iterator[BenchmarkIndex]:
+def benchmark_blocks(benchmark: DataFrame, text: str = "text", similarity: float = SIMILARITY, least_words: int = 1) -> Iterator[BenchmarkIndex]:
     """The distinct item texts, known by their hash, in blocks of about ``BLOCK_CHARS`` characters; the driver holds one at a time."""
     items = benchmark.where(F.col(text).isNotNull()).select(F.col(text).alias("text")).distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1
     for b in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).select(F.xxhash64("text"), "text").collect()
-        yield BenchmarkIndex([(key, item) for key, item in rows], similarity)
+        yield BenchmarkIndex([(key, item) for key, item in rows], similarity, least_words)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -205,8 +176,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
                 ids, texts, out = batch.column(0).to_pylist(), batch.column(1).to_pylist(), []
                 for a, b in passes(texts):
                     for (t, item), (score, first) in sorted(shared.value.search(texts[a:b]).items()):
-                        n_words = len(shared.value.shingles[item]) + SHINGLE_WORDS - 1
-                        out.append((ids[a + t], shared.value.ids[item], score, first, n_words))
+                        own = shared.value.items[item]
+                        out.append((ids[a + t], own.key, score, first, own.n_words))
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
                 names = ["doc_id", "item_key", "similarity", "first_word", "n_words"]
                 yield pa.record_batch([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], names)
@@ -217,9 +188,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     return found.join(ids, "item_key").select("doc_id", "item_id", "similarity", "first_word", "n_words")
 
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    for index in benchmark_blocks(benchmark, similarity=similarity):
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, least_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item of at least ``least_words`` words."""
+    for index in benchmark_blocks(benchmark, similarity=similarity, least_words=least_words):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def clean(texts: list[str | None], shared=shared) -> list[bool]:

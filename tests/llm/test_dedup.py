@@ -113,17 +113,35 @@ def test_leaks_equal_brute_force_near_the_threshold(spark):
     index = D.BenchmarkIndex(items)
     found = index.search(docs)
     want = {(d, i) for d, text in enumerate(docs) for i, (_, item) in enumerate(items) if _best(text, item) >= D.SIMILARITY}
-    assert want <= set(found) and all(_best(docs[d], items[i][1]) >= D.SIMILARITY - 0.05 for d, i in found)
+    assert want == set(found) and all(abs(_best(docs[d], items[i][1]) - score) < 1e-9 for (d, i), (score, _) in found.items())
     assert len(want) > 60
 
 
+def test_items_with_repeated_phrases_are_found_in_any_order():
+    rng = random.Random(21)
+    questions = [f"what is the capital of the country called {name}" for name in prose(rng, 8)]
+    items = [(0, " ".join(questions)), (1, " ".join(["the same five words again"] * 9)), (2, " ".join(prose(rng, 40) * 2))]
+    docs = []
+    for _, item in items:
+        words = item.split()
+        for part in (5, 8, 20):
+            pieces = [words[i : i + part] for i in range(0, len(words), part)]
+            for _ in range(12):
+                rng.shuffle(pieces)
+                docs.append(" ".join([*prose(rng, 25), *(w for p in pieces for w in p), *prose(rng, 25)]))
+        docs += [" ".join(words[: int(len(words) * share)]) for share in (0.75, 0.83, 0.9)]
+    found = D.BenchmarkIndex(items).search(docs)
+    want = {(d, i) for d, text in enumerate(docs) for i, item in items if _best(text, item) >= D.SIMILARITY}
+    assert want == set(found) and len(want) > 30 and {i for _, i in want} == {0, 1, 2}
+
+
 def test_leaking_documents_go_and_odd_ones_stay(spark):
     rng = random.Random(2)
     item = " ".join(prose(rng, 30))
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (4, "")], "item_id long, text string")
     rows = [(1, f"before {item} after {item}"), (2, None), (3, ""), (4, "too short"), (None, item), (6, " ".join(prose(rng, 100_000)) + " " + item)]
     docs = spark.createDataFrame([(*r, r[0]) for r in rows], DOCS + ", item_id long")
-    assert sorted((r["doc_id"] or 0, r["item_id"]) for r in D.find_leaks(docs, benchmark).collect()) == [(0, 1), (1, 1), (6, 1)]
+    assert sorted((r["doc_id"] or 0, r["item_id"]) for r in D.find_leaks(docs, benchmark).collect()) == [(0, 1), (1, 1), (4, 3), (6, 1)]
     assert {r["doc_id"] for r in D.drop_leaking(docs, benchmark).collect()} == {2, 3, 4}
     assert D.find_leaks(docs, benchmark.limit(0)).count() == 0 and D.drop_leaking(docs.limit(0), benchmark).count() == 0
 
@@ -132,7 +150,7 @@ def test_copies_of_an_item_are_read_once_and_all_reported(spark):
     rng = random.Random(15)
     item, other = (" ".join(prose(rng, 30)) for _ in range(2))
     benchmark = spark.createDataFrame([(i, item) for i in range(20)] + [(50, other)], "item_id long, text string")
-    assert sum(len(index.shingles) for index in D.benchmark_blocks(benchmark)) == 2
+    assert sum(len(index.items) for index in D.benchmark_blocks(benchmark)) == 2
     docs = spark.createDataFrame([(1, f"see {item}"), (2, other)], DOCS)
     found = sorted((r["doc_id"], r["item_id"]) for r in D.find_leaks(docs, benchmark).collect())
     assert found == [(1, i) for i in range(20)] + [(2, 50)]
