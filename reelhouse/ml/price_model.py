@@ -21,6 +21,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.ml.neighbours import nearest_rows
 from reelhouse.operators.listings import (
     CATEGORY, DEFAULT_AS_OF_YEAR, FLAG_COLUMNS, GRADE_FEATURES, KEY, LABEL, SCALED_FEATURES,
     distinct_listings, feature_table, incomplete_reason, is_complete,
@@ -173,6 +174,23 @@ def price_unpriced(listings: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) ->
     return scored.unionByName(unpriced.where("reason IS NOT NULL").select(KEY, F.lit(None).cast("double").alias("predicted_price"), "reason"))
 
 
+def comparable_houses(listings: DataFrame, n: int, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
+    """``id, rank, comparable_id, distance, comparable_price``: for each listing without a readable price, but with all
+    features and a neighbourhood where houses were sold, the ``n`` sold ones with the nearest model vectors."""
+    prepared = prepared_listings(listings, as_of_year)
+    sold = prepared.where("complete")
+    inputs = [CATEGORY, *SCALED_FEATURES, *GRADE_FEATURES, *FLAG_COLUMNS]
+    unsold = prepared.where(F.col(LABEL).isNull() & ~reduce(or_, (F.col(c).isNull() for c in inputs)))
+    unsold = unsold.join(sold.select(CATEGORY).distinct(), CATEGORY, "left_semi")
+    if sold.isEmpty():
+        return sold.select(KEY, F.lit(0).alias("rank"), F.col(KEY).alias("comparable_id"), F.lit(0.0).alias("distance"), F.col(LABEL).alias("comparable_price"))
+    model = fit_features(sold)
+    vectors = lambda rows: model.transform(rows).select(F.col(KEY).alias("id"), vector_to_array(FEATURES_VECTOR).alias("vector"))
+    near = nearest_rows(vectors(unsold), vectors(sold), n).withColumnRenamed("near_id", "comparable_id")
+    prices = sold.select(F.col(KEY).alias("comparable_id"), F.col(LABEL).alias("comparable_price"))
+    return near.join(prices, "comparable_id").select("id", "rank", "comparable_id", "distance", "comparable_price")
+
+
 def set_aside_counts(listings: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """How many listings the model sets aside, per ``split`` and ``reason``."""
     rows = model_rows(prepared_listings(listings, as_of_year))

@@ -10,23 +10,24 @@ incomplete and ignored, so a crash mid-save never becomes the served model.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.ml.regression import FMRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.events import to_datetime
-from reelhouse.operators.recommend import broadcast_if_small, top_personal
+from reelhouse.ml.inner_search import top_unseen
 from reelhouse.session import checkpoint_root
+from reelhouse.sources.tables import path_exists, subfolders
 
 # Implicit-feedback ALS settings of the recommender.
 ALS_PARAMS = dict(rank=10, maxIter=10, regParam=0.1, alpha=1.0, nonnegative=False, implicitPrefs=True, seed=42)
 # Factorization machine settings for rating prediction.
-FM_PARAMS = dict(factorSize=8, seed=42)
+FM_PARAMS = dict(rank=8, maxIter=10, regParam=0.1, seed=42)
+FM_PRIOR = 5
 # Hash buckets used to number ids without a single-partition window.
 ID_BUCKETS = 256
 
@@ -79,27 +80,39 @@ def als_scores(model: ALSModel, matrix: DataFrame, users: DataFrame, movies: Dat
 
 
 def fm_scores(matrix: DataFrame) -> DataFrame:
-    """``user_id, movie_id, rating, prediction``: a factorization machine over one-hot ids."""
+    """``user_id, movie_id, rating, prediction``: a factorization machine over viewer and movie identities."""
     return fit_fm(matrix)(matrix.where(F.col("rating").isNotNull())).select("user_id", "movie_id", "rating", "prediction")
 
 
 def fit_fm(matrix: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Fit a factorization machine on the rated pairs of ``matrix``.
 
+    Every viewer and every movie is a feature of its own, so the machine's sum has four terms: the mean rating, a
+    weight of the viewer, one of the movie, and the inner product of their factors. The weights are mean
+    residuals, drawn towards zero by ``FM_PRIOR`` ratings; the factors are fitted to what remains by alternating
+    least squares. Weights and factors are tables, fitted and joined in blocks, so nothing on the driver grows
+    with the number of viewers.
+
     The result adds ``prediction`` to a table of pairs and leaves out pairs whose viewer or movie
-    has no rating to learn from. The one-hot width comes from the dense id tables (a max, not a
-    collected label list).
+    has no rating to learn from.
     """
-    rated = matrix.where(F.col("rating").isNotNull())
-    users = dense_ids(rated, "user_id", "user_idx")
-    movies = dense_ids(rated, "movie_id", "movie_idx")
-    data = indexed_matrix(rated, users, movies)
-    enc = OneHotEncoder(inputCols=["user_idx", "movie_idx"], outputCols=["_u", "_m"], dropLast=False)
-    feats = VectorAssembler(inputCols=["_u", "_m"], outputCol="features")
-    model = Pipeline(stages=[enc, feats, FMRegressor(featuresCol="features", labelCol="rating", **FM_PARAMS)]).fit(data)
+    checkpoint_root(matrix.sparkSession)
+    rated = matrix.where(F.col("rating").isNotNull()).select("user_id", "movie_id", F.col("rating").cast("double").alias("rating")).checkpoint()
+    mean = rated.agg(F.avg("rating")).first()[0] or 0.0
+    weight = lambda residual: F.sum(residual) / (F.count("*") + FM_PRIOR)
+    movie_weights = rated.groupBy("movie_id").agg(weight(F.col("rating") - mean).alias("movie_weight"))
+    movies = dense_ids(rated, "movie_id", "movie_idx").join(movie_weights, "movie_id").checkpoint()
+    with_movies = rated.join(movies, "movie_id")
+    viewer_weights = with_movies.groupBy("user_id").agg(weight(F.col("rating") - mean - F.col("movie_weight")).alias("user_weight"))
+    users = dense_ids(rated, "user_id", "user_idx").join(viewer_weights, "user_id").checkpoint()
+    known = F.lit(mean) + F.col("user_weight") + F.col("movie_weight")
+    rest = with_movies.join(users, "user_id").select("user_idx", "movie_idx", (F.col("rating") - known).cast("float").alias("rest"))
+    if rest.isEmpty():
+        return lambda pairs: pairs.withColumn("prediction", F.lit(None).cast("double")).limit(0)
+    model = ALS(userCol="user_idx", itemCol="movie_idx", ratingCol="rest", **FM_PARAMS).fit(rest)
 
     def predict(pairs: DataFrame) -> DataFrame:
-        scored = model.transform(indexed_matrix(pairs, users, movies))
+        scored = model.transform(indexed_matrix(pairs, users, movies)).withColumn("prediction", F.col("prediction").cast("double") + known)
         return scored.select(*pairs.columns, "prediction")
 
     return predict
@@ -115,21 +128,6 @@ def version_folder(start, as_of, state: str = "") -> str:
     return f"{version_name(as_of)}_from_{version_name(start)}{state}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def manifest_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/{version}/manifest"
 
@@ -157,7 +155,7 @@ def _written(spark: SparkSession, path: str) -> int:
 
 def newest_version(spark: SparkSession, root: str) -> str | None:
     """The folder under ``root`` with a manifest and the greatest date; of several, the one written last."""
-    done = [v for v in _list_dirs(spark, root) if _exists(spark, manifest_path(root, v))]
+    done = [v for v in subfolders(spark, root) if path_exists(spark, manifest_path(root, v))]
     return max(done, key=lambda v: (v[:10], _written(spark, manifest_path(root, v)))) if done else None
 
 
@@ -178,7 +176,7 @@ def retrain(spark: SparkSession, matrix: DataFrame, root: str, start, as_of, sta
     breaks off never mixes with a complete model; so does another ``state`` of a history that grows.
     """
     version, folder = version_name(as_of), version_folder(start, as_of, state)
-    if _exists(spark, manifest_path(root, folder)):
+    if path_exists(spark, manifest_path(root, folder)):
         return read_manifest(spark, root, folder)
     checkpoint_root(spark)
     matrix = matrix.checkpoint()
@@ -195,42 +193,39 @@ def retrain(spark: SparkSession, matrix: DataFrame, root: str, start, as_of, sta
     return read_manifest(spark, root, folder)
 
 
-def model_candidates(
-    model: ALSModel, users: DataFrame, movies: DataFrame, seen_per_user: DataFrame, n: int
-) -> DataFrame:
-    """``user_id, movie_id, score``: enough of each known viewer's best movies to pick ``n`` unseen.
-
-    A viewer who has seen ``k`` movies needs the model's top ``n + k``. Viewers are grouped
-    by ``k`` rounded up to a power of two, 16 at least, and each group asks ``recommendForUserSubset``
-    for ``n + 2^b`` items, so no viewer's need is capped and no group asks for far more
-    than it needs. The number of groups is below log2 of the catalogue size.
-    """
-    u = users.join(seen_per_user, "user_id", "left").fillna(0, ["_k"])
-    u = u.withColumn("_b", F.ceil(F.log2(F.greatest("_k", F.lit(16)))).cast("int"))
-    n_items = model.itemFactors.count()
-    buckets = [r["_b"] for r in u.select("_b").distinct().collect()]
-    parts = []
-    for b in sorted(buckets):
-        k = min(n + (1 << b), n_items)
-        subset = u.where(F.col("_b") == b).select(F.col("user_idx"))
-        recs = model.recommendForUserSubset(subset, k)
-        parts.append(recs.select("user_idx", F.explode("recommendations").alias("r")))
-    if not parts:
-        return users.select("user_id").limit(0).withColumn("movie_id", F.lit(None).cast("bigint")).withColumn(
-            "score", F.lit(None).cast("double")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.select("user_idx", F.col("r.movie_idx").alias("movie_idx"), F.col("r.rating").cast("double").alias("score"))
-    return out.join(users, "user_idx").join(broadcast_if_small(movies, n_items), "movie_idx").select(
-        "user_id", "movie_id", "score"
-    )
+def movie_factors(model: ALSModel, movies: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``movie_id, features`` of the model's movies that the catalogue still has."""
+    known = movies.join(catalogue, "movie_id", "left_semi").withColumnRenamed("movie_idx", "id")
+    return model.itemFactors.join(known, "id").select("movie_id", "features")
 
 
 def best_unseen(model: ALSModel, users: DataFrame, movies: DataFrame, seen: DataFrame, n: int, catalogue: DataFrame) -> DataFrame:
     """``user_id, movie_id, score, rank``: the model's ``n`` best movies for each viewer of ``users``, unseen and in the catalogue."""
-    per_user = seen.join(movies, "movie_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
-    # Movies that left the catalogue can't be recommended, so the model is asked for as many more.
-    gone = movies.join(catalogue, "movie_id", "left_anti").count()
-    return top_personal(model_candidates(model, users, movies, per_user, n + gone), seen, n, catalogue=catalogue)
+    own = seen.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
+    viewers = model.userFactors.join(users.withColumnRenamed("user_idx", "id"), "id").join(own, "user_id", "left")
+    return top_unseen(viewers, movie_factors(model, movies, catalogue), n)
+
+
+def new_viewer_factors(pairs: DataFrame, factors: DataFrame) -> DataFrame:
+    """``user_id, features`` for viewers that the model was not trained on, from what they watched.
+
+    ``pairs`` has ``user_id, movie_id, strength``, ``factors`` the ``movie_id, features`` of all movies of the model,
+    which stay as they are. A viewer's factors minimise the loss of the training itself: every movie counts as
+    unwanted with weight 1, a watched one as wanted with 1 + alpha * strength, and the factors' length costs
+    ``regParam`` for each watched movie.
+    """
+    rank, alpha, cost = ALS_PARAMS["rank"], ALS_PARAMS["alpha"], ALS_PARAMS["regParam"]
+    products = [F.sum(F.col("features")[i].cast("double") * F.col("features")[j]) for i in range(rank) for j in range(rank)]
+    every = np.array([x or 0.0 for x in factors.agg(*products).first()]).reshape(rank, rank)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for own in batch.column(1).to_pylist():
+                movies, extra = np.array([w["features"] for w in own], float), alpha * np.array([w["strength"] for w in own], float)
+                left = every + (movies * extra[:, None]).T @ movies + cost * len(own) * np.eye(rank)
+                found.append(np.linalg.solve(left, movies.T @ (1 + extra)))
+            yield pa.record_batch([batch.column(0), pa.array([f.tolist() for f in found], pa.list_(pa.float64()))], ["user_id", "features"])
+
+    watched = pairs.join(factors, "movie_id").groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("movie_id", "strength", "features"))).alias("watched"))
+    return watched.mapInArrow(solve, "user_id long, features array<double>")

@@ -144,3 +144,9 @@ def unreadable_listings(listings: DataFrame, columns=INT_COLUMNS) -> DataFrame:
     ])
     bad = listings.select(KEY, F.explode(F.filter(cells, lambda x: x.isNotNull())).alias("cell"))
     return bad.select(KEY, "cell.column_name", "cell.raw_value").distinct()
+
+
+def price_index(listings: DataFrame) -> DataFrame:
+    """``neighborhood, yr_sold, mo_sold, n_sales, median_price`` over the distinct listings with a readable price, year and month."""
+    sales = distinct_listings(listings).select("neighborhood", *(lenient_int(c).alias(c) for c in ("yr_sold", "mo_sold", "sale_price"))).dropna(subset=["yr_sold", "mo_sold", "sale_price"])
+    return sales.groupBy("neighborhood", "yr_sold", "mo_sold").agg(F.count("*").alias("n_sales"), F.median("sale_price").alias("median_price"))

@@ -52,22 +52,6 @@ def shared_list(*parts: tuple[DataFrame, str, str | None], catalogue: DataFrame
     return lst.select(pos.cast("bigint").alias("pos"), "movie_id", "score", "source")
 
 
-def top_personal(scores: DataFrame, seen: DataFrame, n: int, catalogue: DataFrame | None = None) -> DataFrame:
-    """``user_id, movie_id, score, rank``: each viewer's best ``n`` unseen scored movies.
-
-    Ties go to the smaller movie_id. ``scores`` holds only a bounded number of candidate
-    movies per viewer, so the per-viewer window is small.
-    """
-    s = scores.join(seen.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    if catalogue is not None:
-        # Spark broadcasts the catalogue's ids when their measured size is below its limit.
-        s = s.join(catalogue.select("movie_id").distinct(), "movie_id", "left_semi")
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
-    return s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(
-        "user_id", "movie_id", "score", F.col("rank").cast("int").alias("rank")
-    )
-
-
 def fill_top_n(
     viewers: DataFrame,
     seen: DataFrame,

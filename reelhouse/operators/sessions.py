@@ -29,7 +29,7 @@ def _micros_between(start, end):
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def _slot(ts: str, slot_seconds: int):
+def time_slot(ts: str, slot_seconds: int):
     """Number of the ``slot_seconds`` slot holding ``ts``; rises with ``ts``."""
     since_epoch = _micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
     return F.floor(since_epoch / F.lit(slot_seconds * 1_000_000))
@@ -41,7 +41,7 @@ def session_starts(
 ) -> DataFrame:
     """Every event with non-null ``user`` plus ``session_start``, the first time of its session."""
     gap = gap_seconds * 1_000_000
-    e = events.where(F.col(user).isNotNull()).withColumn("_slot", _slot(ts, slot_seconds))
+    e = events.where(F.col(user).isNotNull()).withColumn("_slot", time_slot(ts, slot_seconds))
     in_slot = Window.partitionBy(user, "_slot").orderBy(ts)
     e = e.withColumn("_prev", F.lag(ts).over(in_slot))
     local_start = F.col("_prev").isNotNull() & (_micros_between(F.col("_prev"), F.col(ts)) > gap)

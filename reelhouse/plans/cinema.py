@@ -9,22 +9,27 @@ location on a cluster, and return the table read back from storage.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.events import to_datetime
 from reelhouse.ml import recommender as R
+from reelhouse.ml.inner_search import top_unseen
 from reelhouse.ml import reranker as RR
+from reelhouse.ml import return_forecast as RF
+from reelhouse.operators import attribution as A
+from reelhouse.operators import delivery as D
 from reelhouse.operators import engagement as E
 from reelhouse.operators import experiment as X
 from reelhouse.operators import ranking as K
 from reelhouse.operators import recommend as C
 from reelhouse.operators.sessions import DEFAULT_GAP_SECONDS, sessionize as _sessionize, time_on_site as _tos
-from reelhouse.session import checkpoint_root, scratch_path
+from reelhouse.session import checkpoint_root
+from reelhouse.session import store_path as _store
 from reelhouse.sources import bus as B
 from reelhouse.sources import interactions as I
+from reelhouse.sources.history_store import HistoryStore, date_marks
 from reelhouse.sources.tables import read_table, table_path
 from reelhouse.streaming import loader as S
 
@@ -43,12 +48,6 @@ def all_events(spark: SparkSession, root: str) -> DataFrame:
     return I.unique_events(read_table(spark, root, "watch_events")).select(*I.EVENT_COLUMNS)
 
 
-def _store(spark: SparkSession, root: str, name: str) -> str:
-    """A stable folder for one data root's published tables under the checkpoint folder."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
-    return f"{checkpoint_root(spark)}/reelhouse-{name}-{tag}"
-
-
 # Engagement metrics.
 
 def sessionize(spark, root, start=START, as_of=AS_OF, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -280,8 +279,57 @@ def personal_recommendations(spark, root, as_of=AS_OF, n: int = K.DEFAULT_N, mod
     return _publish(table, _store(spark, root, "personal-recs"), as_of)
 
 
+def new_viewer_recommendations(spark, root, as_of=AS_OF, days: int = 2, n: int = K.DEFAULT_N) -> DataFrame:
+    """``user_id, rank, movie_id, score`` for viewers who came after the training of ``days`` ago, written for ``as_of``.
+
+    Their factors are solved from what they have watched since; the stored model is not trained again.
+    """
+    trained = to_datetime(as_of) - dt.timedelta(days=days)
+    model_retrain(spark, root, START, trained)  # does nothing if the version is stored
+    model, users, known = R.load_version(spark, model_root(spark, root), R.version_folder(START, trained))
+    matrix = K.user_movie_matrix(events(spark, root, START, as_of))
+    new = read_table(spark, root, "viewers").select("user_id").distinct().join(users, "user_id", "left_anti")
+    pairs = matrix.join(new, "user_id", "left_semi").select("user_id", "movie_id", "strength").checkpoint()
+    factors = model.itemFactors.join(known.withColumnRenamed("movie_idx", "id"), "id").select("movie_id", "features").checkpoint()
+    seen = pairs.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
+    offered = factors.join(read_table(spark, root, "movies"), "movie_id", "left_semi")
+    best = top_unseen(R.new_viewer_factors(pairs, factors).join(seen, "user_id"), offered, n)
+    return _publish(best.select("user_id", "rank", "movie_id", "score"), _store(spark, root, "new-viewer-recs"), as_of)
+
+
+def viewer_return_forecast(spark, root, as_of=AS_OF, days: int = 14) -> DataFrame:
+    """``user_id, last_ts, return_probability``: how likely each viewer is to have an event within ``days`` after ``as_of``."""
+    before = to_datetime(as_of) - dt.timedelta(days=days)
+    known = events(spark, root, START, as_of).select("event_id", "ts", "user_id", "movie_id", "rating", "watch_ratio").checkpoint()
+    past = RF.viewer_habits(I.in_range(known, START, before), before)
+    return RF.forecast(past, I.in_range(known, before, as_of).where("user_id IS NOT NULL"), RF.viewer_habits(known, as_of))
+
+
+def pick_attribution(spark, root, start=START, as_of=AS_OF) -> DataFrame:
+    """For every view the recommendation list that its viewer saw last, and the view's movie in it."""
+    return A.attribute_views(events(spark, root, start, as_of), read_table(spark, root, "impressions"))
+
+
+def recommendation_report(spark, root, start=START, as_of=AS_OF) -> DataFrame:
+    """Per source and place: how many recommendations were shown, watched, and how far."""
+    seen = events(spark, root, start, as_of).select("event_id", "ts", "user_id", "movie_id", "event_type", "watch_ratio").checkpoint()
+    return A.recommendation_report(seen, read_table(spark, root, "impressions"), start, as_of)
+
+
 # History and the bus.
 
+def delivery_check(spark, root) -> DataFrame:
+    """Per date: what the bus carried, what the history holds, and what it lacks or holds with other values.
+
+    The events at fault are written as a table, so they can be loaded again.
+    """
+    history, bus = read_table(spark, root, "watch_events"), B.valid_events(decode_events(spark, root)).checkpoint()
+    path = _store(spark, root, "undelivered")
+    D.undelivered(history, bus).write.mode("overwrite").parquet(path)
+    return D.delivery_check(history, bus, spark.read.parquet(path))
+
+
+
 def history_dedup(spark, root) -> DataFrame:
     return I.history_dedup(read_table(spark, root, "watch_events"))
 
@@ -299,8 +347,8 @@ def quarantine_table(spark, root) -> DataFrame:
 
 
 def quarantine_bad_messages(spark, root) -> DataFrame:
-    """Invalid bus records, written as their own table and read back."""
-    path = scratch_path(spark, "quarantine")
+    """Invalid bus records, written as their own table, one for each data root, and read back."""
+    path = _store(spark, root, "quarantine")
     quarantine_table(spark, root).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -310,12 +358,27 @@ def history_merge_table(spark, root) -> DataFrame:
     return I.history_merge(history_dedup(spark, root), valid)
 
 
+def history_store(spark, root) -> HistoryStore:
+    return HistoryStore(spark, _store(spark, root, "history"))
+
+
+def update_history(spark, root) -> HistoryStore:
+    """Bring the stored merged history up to date with ``watch_events`` and the bus.
+
+    Of ``watch_events`` only the dates that changed since the last run are read in full.
+    """
+    store, raw = history_store(spark, root), read_table(spark, root, "watch_events")
+    marks, stored = date_marks(raw), store.days()
+    changed = [day for day, mark in marks.items() if day not in stored or stored[day].mark != mark]
+    fresh = raw if len(changed) == len(marks) else raw.where(F.col("event_date").isin(changed))
+    valid = B.valid_events(B.decode_events(read_table(spark, root, "bus_messages")))
+    store.merge(I.history_merge(I.history_dedup(fresh), valid), marks)
+    return store
+
+
 def history_merge(spark, root) -> DataFrame:
     """The merged history: a stored table by ``event_date`` that each run brings up to date."""
-    path, schema = _store(spark, root, "history"), f"{S.EVENTS_SCHEMA}, source string"
-    stored = S.stored_table(spark, path, schema)
-    I.merge_into_history(history_merge_table(spark, root), path, stored)
-    return I.stored_history(spark.read.schema(schema).parquet(path))
+    return update_history(spark, root).read()
 
 
 def interaction_stream_load(spark, root, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -511,3 +574,34 @@ picks AS (
   FROM v CROSS JOIN shared s
   WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.user_id = v.user_id AND seen.movie_id = s.movie_id))
 SELECT user_id, r::INTEGER AS rank, movie_id, score, source FROM picks WHERE r <= 10"""
+
+PICK_ATTRIBUTION_SQL = _RANGE_EVENTS + """, i AS (SELECT DISTINCT * FROM impressions WHERE user_id IS NOT NULL),
+v AS (SELECT event_id, user_id, movie_id, ts FROM e
+  WHERE lower(trim(event_type)) = 'view' AND user_id IS NOT NULL AND movie_id IS NOT NULL),
+n AS (SELECT v.event_id, max({'at': i.shown_at, 'id': i.list_id}) AS l
+  FROM v JOIN i ON i.user_id = v.user_id AND i.shown_at <= v.ts GROUP BY v.event_id),
+p AS (SELECT list_id, user_id, shown_at, movie_id, min({'p': position, 'i': impression_id, 's': source}) AS pick FROM i GROUP BY ALL)
+SELECT v.event_id, v.user_id, v.movie_id, v.ts, n.l.id AS list_id, n.l.at AS shown_at, pick.i AS impression_id, pick.p AS position, pick.s AS source
+FROM v LEFT JOIN n USING (event_id)
+LEFT JOIN p ON p.user_id = v.user_id AND p.movie_id = v.movie_id AND p.list_id = n.l.id AND p.shown_at = n.l.at"""
+
+RECOMMENDATION_REPORT_SQL = "WITH a AS (" + PICK_ATTRIBUTION_SQL + """), w AS (
+  SELECT impression_id, sum(watch_ratio) FILTER (watch_ratio BETWEEN 0 AND 1) AS total, count(*) FILTER (watch_ratio BETWEEN 0 AND 1) AS n
+  FROM a JOIN (SELECT DISTINCT ON (event_id) event_id, watch_ratio FROM watch_events ORDER BY event_id, loaded_at) USING (event_id)
+  WHERE impression_id IS NOT NULL GROUP BY impression_id)
+SELECT source, position, count(*) AS n_shown, count(w.impression_id) AS n_watched,
+  count(w.impression_id) / count(*) AS share_watched, sum(total) / nullif(sum(n), 0) AS avg_watch_ratio
+FROM (SELECT DISTINCT * FROM impressions WHERE user_id IS NOT NULL AND shown_at >= TIMESTAMP '2025-09-01' AND shown_at < TIMESTAMP '2025-12-01') s
+LEFT JOIN w USING (impression_id) GROUP BY source, position"""
+
+DELIVERY_CHECK_SQL = "WITH d AS (" + B.DECODE_EVENTS_SQL + """),
+b AS (SELECT DISTINCT ON (event_id) * FROM d WHERE is_valid ORDER BY event_id, bus_partition, bus_offset),
+h AS (SELECT DISTINCT ON (event_id) * FROM watch_events ORDER BY event_id, loaded_at),
+c AS (SELECT event_id, count(*) - 1 AS copies FROM watch_events GROUP BY event_id),
+x AS (SELECT event_date, 1 AS stored, copies, 0 AS bus, 0 AS missing, 0 AS altered FROM h JOIN c USING (event_id)
+  UNION ALL SELECT b.event_date, 0, 0, 1, (h.event_id IS NULL)::INT, (h.event_id IS NOT NULL AND
+    (b.ts, b.user_id, b.movie_id, b.event_type, b.rating, b.watch_ratio, b.device) IS DISTINCT FROM
+    (h.ts, h.user_id, h.movie_id, h.event_type, h.rating, h.watch_ratio, h.device))::INT
+  FROM b LEFT JOIN h USING (event_id))
+SELECT event_date, sum(stored)::BIGINT AS n_stored, sum(copies)::BIGINT AS n_copies, sum(bus)::BIGINT AS n_on_bus,
+  sum(missing)::BIGINT AS n_missing, sum(altered)::BIGINT AS n_altered FROM x GROUP BY event_date"""

@@ -12,7 +12,7 @@ from reelhouse.ml.model_selection import select_price_model
 from reelhouse.operators import listings as L
 from reelhouse.operators.metrics import one_metric, regression_metrics
 from reelhouse.operators.split import keyed_split, random_split
-from reelhouse.session import scratch_path
+from reelhouse.session import checkpoint_root, store_path
 from reelhouse.sources.tables import read_table
 
 
@@ -66,7 +66,7 @@ def feature_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def input_validation(spark: SparkSession, root: str) -> DataFrame:
     """Missing and unreadable values per numeric column; the listings at fault are written as a table."""
-    unreadable_values(spark, root).write.parquet(scratch_path(spark, "unreadable-listings"))
+    unreadable_values(spark, root).write.mode("overwrite").parquet(store_path(spark, root, "unreadable-listings"))
     return L.input_validation(_listings(spark, root))
 
 
@@ -140,6 +140,17 @@ def price_model_selection(spark: SparkSession, root: str) -> DataFrame:
     return select_price_model(spark, _listings(spark, root))
 
 
+def comparable_houses(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """For every house without a usable price the ``n`` most similar sold ones."""
+    checkpoint_root(spark)
+    return pm.comparable_houses(_listings(spark, root), n)
+
+
+def daily_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Number of sales and median price per neighbourhood and month sold."""
+    return L.price_index(_listings(spark, root))
+
+
 def forest_fit(spark: SparkSession, root: str) -> DataFrame:
     return pm.forest_importances(spark, _listings(spark, root))
 
@@ -286,3 +297,7 @@ HOUSE_SET_ASIDE_SQL = _MODEL_ROWS_SQL + "SELECT split, reason, count(*) AS n_row
   UNION ALL SELECT split, 'unseen_neighborhood' FROM p
   WHERE complete AND split = 'test' AND neighborhood NOT IN (SELECT neighborhood FROM train))
 GROUP BY split, reason"""
+
+DAILY_PRICE_INDEX_SQL = f"""SELECT neighborhood, y AS yr_sold, m AS mo_sold, count(*) AS n_sales, median(p)::DOUBLE AS median_price
+FROM (SELECT DISTINCT id, neighborhood, {_int_sql('yr_sold')} AS y, {_int_sql('mo_sold')} AS m, {_int_sql('sale_price')} AS p FROM house_listings)
+WHERE y IS NOT NULL AND m IS NOT NULL AND p IS NOT NULL GROUP BY neighborhood, y, m"""

@@ -13,7 +13,6 @@ from reelhouse.ml import recommender as R
 from reelhouse.operators import ranking as K
 from reelhouse.operators import recommend as C
 from reelhouse.plans import cinema
-from reelhouse.sources.interactions import in_dates, in_range
 from reelhouse.sources.tables import read_table
 
 #: Days between two trainings of the recommender.
@@ -25,12 +24,12 @@ def recommender_refresh(spark: SparkSession, root: str, as_of=cinema.AS_OF, n: i
     """``user_id, rank, movie_id, score, source``: bring in the bus, train again and publish every viewer's list.
 
     Each step can be repeated: stored events are not added again, and a model is trained only if its
-    history has grown. The history only ever gains events, so their number names its state.
+    strengths have changed, whose hash names the model.
     """
-    history = in_range(in_dates(cinema.history_merge(spark, root), cinema.START, as_of), cinema.START, as_of)
+    history = cinema.update_history(spark, root).read(cinema.START, as_of)
     cinema._publish(cinema.quarantine_table(spark, root), cinema._store(spark, root, "refresh-quarantine"), as_of)
     matrix = K.user_movie_matrix(history).checkpoint()
-    state = f"_{matrix.agg(F.sum('strength')).first()[0]}_events"
+    state = f"_{matrix.agg(F.sum(F.pmod(F.xxhash64('user_id', 'movie_id', 'strength'), F.lit(2**31 - 1)))).first()[0] or 0:x}"
     models = cinema._store(spark, root, "refresh-models")
     R.retrain(spark, matrix, models, cinema.START, as_of, state)
     version = R.load_version(spark, models, R.version_folder(cinema.START, as_of, state))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -31,3 +32,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def store_path(spark: SparkSession, root: str, name: str) -> str:
+    """A stable folder under the checkpoint root for a published table of the data at ``root``."""
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
+    return f"{checkpoint_root(spark)}/reelhouse-{name}-{tag}"

@@ -112,28 +112,6 @@ def history_merge(history: DataFrame, bus_events: DataFrame) -> DataFrame:
     return picked.select("event_id", *[F.col(f"row.{c}").alias(c) for c in cols])
 
 
-def merge_into_history(merged: DataFrame, path: str, stored: DataFrame | None) -> None:
-    """Bring the table at ``path`` up to ``merged`` (:func:`history_merge`) by adding rows only.
-
-    ``stored`` is what the table holds now, or None if there is none. New events are added, and so is
-    the history's row of an event that the table has from the bus only; :func:`stored_history` then
-    prefers it. Nothing is deleted, so a crash loses nothing, and a repeated run adds no row. Large dates are
-    written by several tasks.
-    """
-    if stored is not None:
-        merged = merged.join(stored.select("event_id", "source"), ["event_id", "source"], "left_anti")
-        known = stored.where("source = 'history'").select("event_id")
-        merged = merged.join(known, "event_id", "left_anti")
-    merged.select(*EVENT_COLUMNS, "source").hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
-
-
-def stored_history(rows: DataFrame) -> DataFrame:
-    """One row per event of a table kept by :func:`merge_into_history`: the history's, else the bus's."""
-    fields = [c for c in (*EVENT_COLUMNS, "source") if c != "event_id"]
-    best = rows.groupBy("event_id").agg(F.max_by(F.struct(*fields), F.col("source") == "history").alias("row"))
-    return best.select("event_id", "row.*").select(*EVENT_COLUMNS, "source")
-
-
 def write_history(df: DataFrame, path: str) -> None:
     """Write a history table partitioned by ``event_date``, replacing what is at ``path``."""
     df.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)

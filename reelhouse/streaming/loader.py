@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.recommend import broadcast_if_small
 from reelhouse.sources import bus as B
-from reelhouse.sources.interactions import EVENT_COLUMNS
+from reelhouse.sources.interactions import EVENT_COLUMNS, in_dates, in_range
+from reelhouse.sources.tables import path_exists
 
 QUARANTINE_COLUMNS = ("bus_partition", "bus_offset", "bus_ts", "payload", "reason")
 
@@ -35,14 +36,9 @@ class LoadPaths:
     checkpoint: str
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The table at ``path``, or None if nothing has been written there yet."""
-    return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else None
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -121,12 +117,17 @@ def run_load(spark: SparkSession, bus_path: str, paths: LoadPaths, max_files_per
         raise q.exception()
 
 
-def read_loaded(spark: SparkSession, paths: LoadPaths) -> DataFrame:
-    """The stored interactions, one row per event: the copy at the smallest bus position."""
+def read_loaded(spark: SparkSession, paths: LoadPaths, start=None, as_of=None) -> DataFrame:
+    """The stored interactions, one row per event: the copy at the smallest bus position.
+
+    With both ``start`` and ``as_of`` only events with ``ts`` in ``[start, as_of)``, read from the folders of
+    their dates. Each column is picked by itself, so the scan skips the columns that a caller doesn't use.
+    """
     rows = _stored(spark, paths.interactions, STORED_SCHEMA)
-    fields = [c for c in EVENT_COLUMNS if c != "event_id"]
-    best = rows.groupBy("event_id").agg(F.min_by(F.struct(*fields), _position()).alias("row"))
-    return best.select("event_id", "row.*").select(*EVENT_COLUMNS)
+    ranged = start is not None and as_of is not None
+    rows = in_dates(rows, start, as_of) if ranged else rows
+    best = rows.groupBy("event_id").agg(*(F.min_by(c, _position()).alias(c) for c in EVENT_COLUMNS if c != "event_id")).select(*EVENT_COLUMNS)
+    return in_range(best, start, as_of) if ranged else best
 
 
 def read_quarantine(spark: SparkSession, paths: LoadPaths) -> DataFrame:

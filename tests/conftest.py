@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 ROOT = str(Path(__file__).resolve().parents[1])
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
-TABLES = ("watch_events", "movies", "viewers", "bus_messages", "house_listings")
+TABLES = ("watch_events", "movies", "viewers", "bus_messages", "house_listings", "impressions")
 
 
 @pytest.fixture(scope="session")

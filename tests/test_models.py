@@ -148,7 +148,7 @@ def test_retrain_is_idempotent_and_reload_scores_identically(spark, small):
     models = tempfile.mkdtemp(prefix="models-")
     m1 = cinema.model_retrain(spark, small, models=models).collect()
     m2 = cinema.model_retrain(spark, small, models=models).collect()
-    assert m1 == m2 and len(R._list_dirs(spark, models)) == 1
+    assert m1 == m2 and len(R.subfolders(spark, models)) == 1
     ev = cinema.events(spark, small).where("user_id IS NOT NULL AND movie_id IS NOT NULL")
     direct = ev.agg(
         F.count_distinct("event_id"), F.count_distinct("user_id"), F.count_distinct("movie_id"),

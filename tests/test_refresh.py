@@ -35,7 +35,7 @@ def test_refresh_learns_from_the_bus_and_can_be_repeated(spark, data_dir):
     assert watched not in {r["movie_id"] for r in mine}
     models = cinema._store(spark, copy, "refresh-models").removeprefix("file:")
     assert len(os.listdir(models)) == 1
-    history = spark.read.parquet(cinema._store(spark, copy, "history"))
+    history = cinema.history_store(spark, copy).read()
     assert history.count() == history.select("event_id").distinct().count() == cinema.history_merge_table(spark, copy).count()
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from reelhouse.operators.engagement import daily_engagement
 from reelhouse.operators.listings import MODEL_COLUMNS, select_columns
 from reelhouse.plans import cinema, house
+from reelhouse.session import store_path
 from reelhouse.sources import bus as B
-from reelhouse.sources import interactions as I
+from reelhouse.sources import history_store
+from reelhouse.sources.history_store import HistoryStore
 from reelhouse.sources.listings import read_listings_csv, with_library_names
 from reelhouse.sources.tables import read_table
 from reelhouse.streaming import loader as S
@@ -39,19 +41,41 @@ def test_counts_take_an_event_once_though_its_copies_name_two_movies(spark):
     assert [r["n_events"] for r in spark.read.parquet(f"{out}/counts").collect()] == [1]
 
 
-def test_second_merge_updates_the_same_table(spark):
-    at = dt.datetime(2025, 11, 29, 10)
+def _history_rows(spark, *rows):
+    """Made-up events: id, day of November, device and source."""
+    at = lambda day: dt.datetime(2025, 11, day, 10)
     fields = "event_id bigint, ts timestamp_ntz, user_id bigint, movie_id bigint, event_type string, rating int, watch_ratio double, device string, event_date date, source string"
-    row = lambda i, device, source: (i, at, 1, 5, "view", None, 0.5, device, at.date(), source)
-    path = f"{tempfile.mkdtemp(prefix='history-')}/table"
-    I.merge_into_history(spark.createDataFrame([row(1, "tv", "history"), row(2, "web", "bus")], fields), path, None)
-    # Event 2 reaches the history later and event 3 is new.
-    later = spark.createDataFrame([row(1, "tv", "history"), row(2, "ios", "history"), row(3, "tv", "bus")], fields)
-    for _ in range(2):
-        I.merge_into_history(later, path, spark.read.schema(fields).parquet(path))
-        assert spark.read.parquet(path).count() == 4
-    got = {r["event_id"]: (r["device"], r["source"]) for r in I.stored_history(spark.read.schema(fields).parquet(path)).collect()}
-    assert got == {1: ("tv", "history"), 2: ("ios", "history"), 3: ("tv", "bus")}
+    return spark.createDataFrame([(i, at(day), 1, 5, "view", None, 0.5, device, at(day).date(), source) for i, day, device, source in rows], fields)
+
+
+def test_second_merge_updates_the_same_table(spark):
+    store = HistoryStore(spark, f"{tempfile.mkdtemp(prefix='history-')}/table")
+    assert store.merge(_history_rows(spark, (1, 29, "tv", "history"), (2, 29, "web", "bus"))) == 2
+    # Event 2 reaches the history later, on another day, and event 3 is new.
+    later = _history_rows(spark, (1, 29, "tv", "history"), (2, 28, "ios", "history"), (3, 29, "tv", "bus"))
+    for changed, version in ((2, 2), (0, 2)):
+        assert store.merge(later) == changed and store.version() == version
+        assert store.read().count() == 3 == sum(d.n_events for d in store.days().values())
+    got = {r["event_id"]: (r["device"], r["source"], r["event_date"].day) for r in store.read().collect()}
+    assert got == {1: ("tv", "history", 29), 2: ("ios", "history", 28), 3: ("tv", "bus", 29)}
+
+
+def test_a_new_day_reads_and_writes_its_own_dates_only(spark, monkeypatch):
+    monkeypatch.setattr(history_store, "MAX_RUNS", 2)
+    store = HistoryStore(spark, f"{tempfile.mkdtemp(prefix='history-')}/table")
+    store.merge(_history_rows(spark, *((100 * day + i, day, "tv", "history") for day in range(1, 21) for i in range(50))))
+    new = _history_rows(spark, *((2100 + i, 21, "tv", "history") for i in range(50)), (1049, 10, "tv", "history"), (1050, 10, "tv", "history"))
+    assert {d.event_date.day for d in store._touched(store.days(), new)} <= {10, 20}
+    before = store.days()
+    assert store.merge(new) == 51
+    changed = {d.event_date.day for d in store.days().values() if before.get(d.event_date) != d}
+    assert changed == {10, 21}
+    files = store.read("2025-11-21", "2025-11-22").inputFiles()
+    assert files and all("event_date=2025-11-21" in f for f in files)
+    # Many small merges of one date end up in few folders.
+    for i in range(2):
+        store.merge(_history_rows(spark, (2200 + i, 21, "tv", "bus")))
+    assert len(store.days()[dt.date(2025, 11, 21)].runs) <= 2 and store.read("2025-11-21", "2025-11-22").count() == 52
 
 
 def test_a_large_date_is_written_by_several_tasks(spark):
@@ -64,10 +88,11 @@ def test_a_large_date_is_written_by_several_tasks(spark):
     size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
     try:
-        I.merge_into_history(rows, path, None)
+        HistoryStore(spark, path).merge(rows)
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
-    assert len([f for f in os.listdir(f"{path}/event_date={at}") if f.endswith(".parquet")]) > 1
+    (run,) = os.listdir(f"{path}/data")
+    assert len([f for f in os.listdir(f"{path}/data/{run}/event_date={at}") if f.endswith(".parquet")]) > 1
 
 
 def test_publishing_no_rows_replaces_the_dates_rows(spark):
@@ -128,7 +153,12 @@ def test_export_headers_are_matched_to_library_names(spark):
 
 def test_validation_writes_the_listings_at_fault(spark, data_dir):
     root = f"{data_dir}/odd"
-    store = spark.sparkContext.getCheckpointDir().removeprefix("file:").rsplit("/", 1)[0]
     house.input_validation(spark, root)
-    written = [f"{store}/{d}" for d in os.listdir(store) if d.startswith("unreadable-listings")]
-    assert spark.read.parquet(written[-1]).count() == house.unreadable_values(spark, root).count() > 0
+    written = store_path(spark, root, "unreadable-listings")
+    assert spark.read.parquet(written).count() == house.unreadable_values(spark, root).count() > 0
+
+
+def test_each_bus_record_is_parsed_once(spark, data_dir):
+    for job in (cinema.quarantine_table, cinema.decode_events):
+        plan = job(spark, f"{data_dir}/odd")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1, plan
