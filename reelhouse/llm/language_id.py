@@ -41,8 +41,8 @@ LISTED = 2000
 LINK = 32
 #: Up to so many languages a chain is passed link by link, which costs their cube; beyond, word by word.
 LINKED = 16
-#: Of a longer text the fit sees a part of this length, from a random place; prediction has no such limit.
-FIT_CHARS = 50_000
+#: Of a longer text the fit sees parts of this length in total, from as many places all over it; prediction has no such limit.
+FIT_CHARS, FIT_PLACES = 50_000, 10
 #: Words times languages of one step of the fit.
 STEP_CELLS = 1 << 22
 
@@ -269,10 +269,12 @@ def fit_language_model(
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     known = known.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"), draw.alias("draw"))
     bounds = known.groupBy("lang").agg(F.greatest(F.min("draw"), docs_per_language / F.count("*")).alias("bound"))
-    places = F.greatest(F.length("text") - FIT_CHARS + 1, F.lit(1))
-    start = F.pmod(F.xxhash64(F.lit("place"), "doc_id", "text"), places).cast("int") + 1
+    stretch, part = F.floor(F.length("text") / FIT_PLACES), FIT_CHARS // FIT_PLACES
+    start = lambda i: i * stretch + F.pmod(F.xxhash64(i, F.col("doc_id"), F.length("text")), F.greatest(stretch - part + 1, F.lit(1))) + 1
+    parts = F.transform(F.sequence(F.lit(0), F.lit(FIT_PLACES - 1)), lambda i: F.substring("text", start(i).cast("int"), F.lit(part)))
+    seen = F.when(F.length("text") <= FIT_CHARS, F.col("text")).otherwise(F.array_join(parts, "\n"))
     rows = known.join(F.broadcast(bounds), "lang").where("draw <= bound")
-    rows = rows.select("doc_id", F.substring("text", start, F.lit(FIT_CHARS)).alias("text"), "lang").distinct().collect()
+    rows = rows.select("doc_id", seen.alias("text"), "lang").distinct().collect()
     rows = sorted(rows, key=lambda r: (str(r[0]), r[1], r[2]))
     return fit([r[1] for r in rows], [r[2] for r in rows], pieces_per_text)
 

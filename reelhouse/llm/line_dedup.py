@@ -49,8 +49,9 @@ def shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, doc_id
     held = rows.mapInArrow(keys, "line_key binary, doc_id long").distinct().checkpoint()
     common = (
         held.groupBy("line_key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-        .where(F.col("n_docs") >= min_docs).select("line_key", "keeper")
+        .where(F.col("n_docs") >= min_docs).select("line_key", "keeper").checkpoint()
     )
+    # Both sides are read from storage, so Spark can split the tasks of a line that very many documents hold.
     lost = held.join(common, "line_key").where("doc_id <> keeper")
     return lost.groupBy("doc_id").agg(F.collect_list("line_key").alias("line_keys"))
 

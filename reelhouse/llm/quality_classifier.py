@@ -5,8 +5,10 @@ that score part the grades, so P(grade >= k) = sigmoid(score - threshold k). The
 expected grade and the probability of the top grade, by which documents are selected.
 
 A feature is whether a text holds a word, a word's trailing marks (as in ``so***``), a word in capitals,
-repeated lines or neighbouring words, and its length in powers of two; how often a word occurs does not count. The driver fits the weights on at most about ``max_rows`` rated
-documents, drawn by a hash of the id; every document is then graded over its whole text.
+repeated lines or neighbouring words, and its length in powers of two; how often a word occurs does not count. Rated
+documents of any length take part in the fit with their whole text. The driver gets their features, not their texts, of
+about ``max_rows`` documents drawn by a hash of the id; of fewer if they had more than ``max_features`` features
+in all. Every document is then graded over its whole text.
 
 Defined results: a null or wordless text has only the thresholds to go by and is not kept; ratings
 without a document or a grade are left out; without any rating every grade is 0 and nothing is kept;
@@ -25,12 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import with_row_key
+from reelhouse.session import checkpoint_root
 from reelhouse.sources.tables import read_table
 
 BITS = 17
-#: Rated documents that the fit uses, about; and the longest text among them.
-MAX_ROWS = 6000
-FIT_CHARS = 20_000
+#: Rated documents that the fit uses, about, and how many features they have at most in all, about.
+MAX_ROWS, MAX_FEATURES = 6000, 10_000_000
 #: A feature gets a weight if the texts that have it reach some grade more or less often than all texts do,
 #: by at least so many standard errors; so the many words that say nothing add no noise to long texts.
 MIN_ERRORS = 4.0
@@ -68,8 +70,8 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - self.weights[features(text)].sum(), -50, 50)))
 
 
-def fit(texts: list[str | None], grades: list[int], rounds: int = 150, rate: float = 0.1, shrink: float = 2e-3) -> GradeModel:
-    """Maximum likelihood with an L2 penalty, by Adam on the whole sample.
+def fit(own: list[np.ndarray], grades: list[int], rounds: int = 150, rate: float = 0.1, shrink: float = 2e-3) -> GradeModel:
+    """Maximum likelihood with an L2 penalty, by Adam on the whole sample; ``own`` holds each text's :func:`features`.
 
     The thresholds are the first one plus exponentials of free steps, so they stay in order.
     """
@@ -77,7 +79,6 @@ def fit(texts: list[str | None], grades: list[int], rounds: int = 150, rate: flo
     weights = np.zeros(1 << BITS)
     if top < 1:
         return GradeModel(weights, np.full(1, np.inf))
-    own = [features(t) for t in texts]
     feature, row = np.concatenate(own), np.repeat(np.arange(len(own)), [len(x) for x in own])
     grade = np.array(grades)
     seen = np.bincount(feature, minlength=1 << BITS)
@@ -119,14 +120,24 @@ def fit(texts: list[str | None], grades: list[int], rounds: int = 150, rate: flo
     return GradeModel((weights * scale).astype(np.float32), steps[0] + np.concatenate([[0.0], np.cumsum(np.exp(steps[1:]))]))
 
 
-def fit_grades(docs: DataFrame, ratings: DataFrame, max_rows: int = MAX_ROWS, doc_id: str = "doc_id", text: str = "text") -> GradeModel:
+def fit_grades(docs: DataFrame, ratings: DataFrame, max_rows: int = MAX_ROWS, max_features: int = MAX_FEATURES, doc_id: str = "doc_id", text: str = "text") -> GradeModel:
     """Fit on about ``max_rows`` of the documents that ``ratings`` (``doc_id``, ``grade`` from 0 up) rates."""
     rated = ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     share = min(1.0, max_rows / max(1, rated.count()))
-    drawn = rated.where(F.pmod(F.xxhash64(F.lit("grade sample"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = with_row_key(docs, doc_id, text).where(F.length("text") <= FIT_CHARS).join(drawn, "doc_id").collect()
-    rows = sorted(rows, key=lambda r: (r["doc_id"], r["text"]))
-    return fit([r["text"] for r in rows], [r["grade"] for r in rows])
+    draw = F.pmod(F.xxhash64(F.lit("grade sample"), "doc_id"), F.lit(1_000_000))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([np.sort(features(t)) for t in batch.column(1).to_pylist()], pa.list_(pa.int32()))
+            yield pa.record_batch([batch.column(0), found, batch.column(2)], ["doc_id", "features", "grade"])
+
+    checkpoint_root(docs.sparkSession)
+    rows = with_row_key(docs, doc_id, text).join(rated.where(draw < share * 1_000_000), "doc_id").select("doc_id", "text", "grade")
+    rows = rows.where("text IS NOT NULL").mapInArrow(run, "doc_id long, features array<int>, grade int").checkpoint()
+    total = rows.agg(F.sum(F.size("features"))).first()[0] or 0
+    rows = rows.where(draw < share * min(1.0, max_features / max(1, total)) * 1_000_000).collect()
+    rows = sorted(rows, key=lambda r: (r["doc_id"], r["features"]))
+    return fit([np.array(r["features"], np.int64) for r in rows], [r["grade"] for r in rows])
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, min_top: float = 0.5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -30,6 +30,7 @@ from reelhouse.sources.tables import read_table
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
+SENTENCE_ENDS = ".!?…。！？؟।"
 #: A word as ordinary prose has it: letters, maybe joined by ' or -, then at most one mark.
 PLAIN_WORD = re.compile(rb"[\"'(]?(?:[A-Za-z]|[\x80-\xff])+(?:['-](?:[A-Za-z]|[\x80-\xff])+)*[\"')]?[.,;:!?]?[\"')]?\Z")
 #: Per rule: its count as a share, then bounds. A share up to the first is good, from the second on bad.
@@ -74,7 +75,7 @@ def count_text(text: str | None) -> tuple[int, ...]:
     n_symbols, n_dup, n_repeat = sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words)
     kinds = dict.fromkeys(words, 0)
     plain = {w for w in kinds if PLAIN_WORD.match(w)}
-    ends = sum(map(raw.count, (b".", b"!", b"?")))
+    ends = sum(map(text.count, SENTENCE_ENDS))
     upper = len(re.findall(rb"[A-Z]", raw))
     letters = upper + len(re.findall(rb"[a-z]", raw))
     share = {
@@ -84,7 +85,7 @@ def count_text(text: str | None) -> tuple[int, ...]:
         "repeated_words": n_repeat / max(n, 1),
         "repeated_lines": n_dup / max(len(lines), 1),
         "few_sentences": 1 - min(1.0, 40 * ends / max(n, 1)),
-        "long_words": sum(len(w) > 30 for w in words) / max(n, 1),
+        "long_words": sum(len(w) > 30 and len(w.decode()) > 30 for w in words) / max(n, 1),
     }
     votes = 0
     for rule, (good, bad) in RULES.items():
@@ -120,7 +121,7 @@ def estimate(patterns: dict[int, int], rounds: int = 200) -> tuple[dict[int, flo
 
 
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, the five counts, ``base_failed``, ``p_good`` and ``kept``."""
+    """``doc_id``, the five counts, ``base_failed``, ``kept`` and ``p_good``."""
     names = ["doc_id", *COUNTS, "votes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +138,8 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     good, _ = estimate(patterns)
     table = docs.sparkSession.createDataFrame([*good.items()], "votes long, p_good double")
     return counted.join(F.broadcast(table), "votes", "left").select(
-        "doc_id", *COUNTS, "base_failed", F.coalesce("p_good", F.lit(0.0)).alias("p_good"),
-        (~F.col("base_failed") & (F.coalesce("p_good", F.lit(0.0)) >= 0.5)).alias("kept"),
+        "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & (F.coalesce("p_good", F.lit(0.0)) >= 0.5)).alias("kept"),
+        F.coalesce("p_good", F.lit(0.0)).alias("p_good"),
     )
 
 

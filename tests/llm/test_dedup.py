@@ -9,7 +9,7 @@ import numpy as np
 
 from reelhouse.llm import decontamination as D
 from reelhouse.llm.components import components
-from reelhouse.llm.line_dedup import dedup_lines, drop_shared_lines
+from reelhouse.llm.line_dedup import dedup_lines, drop_shared_lines, shared_lines
 from reelhouse.llm.simhash_dedup import drop_near_duplicates, near_duplicates, near_links, simhash
 from reelhouse.llm.words import split_words
 
@@ -32,6 +32,26 @@ def test_shared_lines_go_from_all_but_the_largest_id(spark):
     assert dedup_lines(four.limit(0)).count() == 0
 
 
+def test_a_line_in_every_document_is_spread_over_tasks(spark):
+    footer = "This footer line stands below every single document of the site"
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('own line ', id, ' ', repeat('x', 40), '\\n{footer}') AS text")
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        lost = shared_lines(docs)
+        assert lost.count() == 19_999
+        lost.collect()
+        assert "skew=true" in lost._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_line_columns_may_clash(spark):
     docs = spark.createDataFrame([(1, "a\nb", 7, 9)], DOCS + ", n_lines long, lost_keys long")
     row = dedup_lines(docs).first()

@@ -121,7 +121,7 @@ def test_grades_are_learned_in_order(spark):
 
     grades = [i % 3 for i in range(900)]
     texts = [text(g) for g in grades]
-    model = C.fit(texts[:600], grades[:600])
+    model = C.fit([C.features(t) for t in texts[:600]], grades[:600])
     expected = np.array([model.tails(t).sum() for t in texts[600:]])
     means = [expected[np.array(grades[600:]) == g].mean() for g in range(3)]
     assert means[0] < means[1] < means[2] and list(model.thresholds) == sorted(model.thresholds)
@@ -131,3 +131,18 @@ def test_grades_are_learned_in_order(spark):
     assert {r["doc_id"]: r["kept"] for r in C.grade_documents(docs, model).collect()} == {1: True, 2: False, 3: False, 4: False, None: True}
     ratings = spark.createDataFrame([], "doc_id long, grade int")
     assert not any(r["kept"] for r in C.grade_documents(docs, C.fit_grades(docs, ratings)).collect())
+
+
+def test_long_texts_alone_train_the_grades(spark):
+    rng = random.Random(10)
+    long = lambda word: " ".join([*prose(rng, "aa", 4000).split(), word])
+    docs = spark.createDataFrame([(i, long("awful") if i % 2 else long("fine"), None) for i in range(120)], DOCS)
+    ratings = spark.createDataFrame([(i, 1 - i % 2) for i in range(120)], "doc_id long, grade int")
+    assert docs.where("length(text) > 20000").count() == 120
+    for model in (C.fit_grades(docs, ratings), C.fit_grades(docs, ratings, max_features=100_000)):
+        assert model.tails("one awful word")[-1] < model.tails("one fine word")[-1] - 0.2
+
+
+def test_long_words_are_counted_in_letters():
+    english, russian = "the incomprehensibility of this", "эта непреодолимость и взаимозаменяемость"
+    assert C.features(russian).size and Q.count_text(english * 20)[5] % 10 == Q.count_text(russian * 20)[5] % 10 == 1
