@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.llm.batches import free_name, with_row_key
+from reelhouse.llm.batches import free_name, stored, with_row_key
 from reelhouse.session import checkpoint_root
 from reelhouse.sources.tables import read_table
 
@@ -47,11 +47,10 @@ def shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, doc_id
     checkpoint_root(docs.sparkSession)
     rows = with_row_key(docs, doc_id, text).where("doc_id IS NOT NULL AND text IS NOT NULL")
     held = rows.mapInArrow(keys, "line_key binary, doc_id long").distinct().checkpoint()
-    common = (
+    common = stored(
         held.groupBy("line_key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-        .where(F.col("n_docs") >= min_docs).select("line_key", "keeper").checkpoint()
+        .where(F.col("n_docs") >= min_docs).select("line_key", "keeper"), "common-lines"
     )
-    # Both sides are read from storage, so Spark can split the tasks of a line that very many documents hold.
     lost = held.join(common, "line_key").where("doc_id <> keeper")
     return lost.groupBy("doc_id").agg(F.collect_list("line_key").alias("line_keys"))
 

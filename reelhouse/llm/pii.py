@@ -29,7 +29,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import free_name
+from reelhouse.llm.batches import free_name, stored
 from reelhouse.session import checkpoint_root
 from reelhouse.sources.tables import read_table
 
@@ -175,9 +175,8 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
     whole = F.array(entry(F.col("found"), surrogate, False))
     name = F.array(entry(F.array_join(words, " "), F.array_join("new.surrogate", " "), True))
     each = F.zip_with(words, "new", lambda w, n: entry(w, n["surrogate"], True))
-    filled = filled.select("found", F.when(is_name, F.concat(whole, name, each)).otherwise(whole).alias("entries")).checkpoint()
+    filled = stored(filled.select("found", F.when(is_name, F.concat(whole, name, each)).otherwise(whole).alias("entries")), "surrogates")
 
-    # Both sides are read from storage, so Spark can split the tasks of an entity that very many documents hold.
     entries = pairs.join(filled, "found").select(row, F.inline("entries")).repartition(row)
     entries = entries.groupBy(row, "found").agg(F.min("surrogate").alias("surrogate"), F.max("again").alias("again"))
     # Longer names come first, so a full name is tried before its words.

@@ -34,9 +34,9 @@ def test_shared_lines_go_from_all_but_the_largest_id(spark):
 
 def test_a_line_in_every_document_is_spread_over_tasks(spark):
     footer = "This footer line stands below every single document of the site"
-    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('own line ', id, ' ', repeat('x', 40), '\\n{footer}') AS text")
+    docs = spark.range(0, 40_000, 1, 40).selectExpr("xxhash64(id) AS doc_id", f"concat('own line ', id, repeat(' x', 20 * int(id % 40 = 0)), '\\n{footer}') AS text")
     limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     }
     before = {k: spark.conf.get(k) for k in limits}
@@ -44,7 +44,7 @@ def test_a_line_in_every_document_is_spread_over_tasks(spark):
         for k, v in limits.items():
             spark.conf.set(k, v)
         lost = shared_lines(docs)
-        assert lost.count() == 19_999
+        assert lost.count() == 39_999
         lost.collect()
         assert "skew=true" in lost._jdf.queryExecution().executedPlan().toString()
     finally:
