@@ -20,6 +20,7 @@ from reelhouse.ml import reranker
 from reelhouse.operators import ranking as K
 from reelhouse.operators import recommend as C
 from reelhouse.plans import cinema
+from reelhouse.sources.interactions import in_range
 from reelhouse.sources.tables import read_table
 
 SOURCES = ("popular", "trending", "als")
@@ -38,7 +39,7 @@ def proposals(spark: SparkSession, root: str, at, n: int) -> DataFrame:
     matrix = K.user_movie_matrix(events).checkpoint()
     seen = matrix.select("user_id", "movie_id")
     popular = K.popular_movies(events, None).withColumn("score", F.col("n_users"))
-    trending = K.trending_movies(cinema.trending_window(spark, root, at), at, K.TRENDING_DAYS, None)
+    trending = K.trending_movies(in_range(cinema.trending_window(spark, root, at), cinema.START, at), at, K.TRENDING_DAYS, None)
     offered = []
     for source, ranked in (("popular", popular), ("trending", trending)):
         shared = C.shared_list((ranked, source, "score"), catalogue=movies).checkpoint()
