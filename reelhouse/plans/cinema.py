@@ -32,6 +32,7 @@ from reelhouse.sources import interactions as I
 from reelhouse.sources.history_store import HistoryStore, date_marks
 from reelhouse.sources.tables import read_table, table_path
 from reelhouse.streaming import loader as S
+from reelhouse.streaming.live_sessions import LiveSessions
 
 START = I.DEFAULT_START
 AS_OF = I.DEFAULT_AS_OF
@@ -389,6 +390,15 @@ def interaction_stream_load(spark, root, max_files_per_trigger: int | None = Non
     return S.read_loaded(spark, paths)
 
 
+def live_time_on_site(spark, root, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Time on site per day from the bus's stream; a repeated run reads only new files."""
+    live = LiveSessions(spark, _store(spark, root, "live-sessions"))
+    options = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": str(max_files_per_trigger)}
+    query = live.run(B.read_bus_stream(spark, table_path(root, "bus_messages"), **options))
+    query.awaitTermination()
+    return live.figures()
+
+
 def stream_movie_viewers(spark, root) -> DataFrame:
     """Counts per movie over the bus so far; a repeated run reads only new files."""
     base = _store(spark, root, "movie-viewers")
@@ -605,3 +615,14 @@ x AS (SELECT event_date, 1 AS stored, copies, 0 AS bus, 0 AS missing, 0 AS alter
   FROM b LEFT JOIN h USING (event_id))
 SELECT event_date, sum(stored)::BIGINT AS n_stored, sum(copies)::BIGINT AS n_copies, sum(bus)::BIGINT AS n_on_bus,
   sum(missing)::BIGINT AS n_missing, sum(altered)::BIGINT AS n_altered FROM x GROUP BY event_date"""
+
+LIVE_TIME_ON_SITE_SQL = "WITH d AS (" + B.DECODE_EVENTS_SQL + """),
+b AS (SELECT DISTINCT ON (event_id) event_id, user_id, ts, m.bus_ts FROM d JOIN bus_messages m USING (bus_partition, bus_offset)
+  WHERE is_valid ORDER BY event_id, bus_partition, bus_offset),
+e AS (SELECT * FROM b WHERE user_id IS NOT NULL AND bus_ts - ts <= INTERVAL 24 HOUR),
+s AS (SELECT user_id, ts, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
+  FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+n AS (SELECT user_id, ts, sum(brk) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM s),
+v AS (SELECT user_id, min(ts)::DATE AS day, (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS seconds FROM n GROUP BY user_id, sid)
+SELECT day, count(DISTINCT user_id) AS n_users, count(*) AS n_sessions, sum(seconds) / count(DISTINCT user_id) AS avg_seconds_per_user
+FROM v GROUP BY day"""

@@ -6,8 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows, duck, rows_of
+from reelhouse.plans import cinema
 from reelhouse.sources import bus as B
 from reelhouse.sources.interactions import EVENT_COLUMNS
+from reelhouse.sources.tables import read_table
 from reelhouse.streaming import loader as S
 
 
@@ -89,3 +92,17 @@ def test_loader_keeps_the_smallest_copy_across_batches(spark):
     got = {r["event_id"]: r["device"] for r in S.read_loaded(spark, paths).collect()}
     assert got == {100: "web", 101: "web", 200: "tv"}
     assert S.read_loaded(spark, paths).columns == list(EVENT_COLUMNS)
+
+
+def test_live_sessions_in_many_batches_keep_only_open_ones(spark, data_dir):
+    root, copy = f"{data_dir}/odd", tempfile.mkdtemp(prefix="tables-")
+    messages = read_table(spark, root, "bus_messages")
+    edges = [r[0] for r in messages.selectExpr("explode(percentile_approx(bus_ts, array(0.3, 0.6, 0.9)))").collect()]
+    number = sum((F.col("bus_ts") > F.lit(e)).cast("int") for e in edges)
+    for i in range(4):
+        messages.where(number == i).coalesce(1).write.mode("append").parquet(f"{copy}/bus_messages.parquet")
+        got = cinema.live_time_on_site(spark, copy)  # each run goes on where the last one stopped
+    assert_same_rows(rows_of(got), duck(root, cinema.LIVE_TIME_ON_SITE_SQL))
+    live = cinema._store(spark, copy, "live-sessions")
+    kept, closed = spark.read.parquet(f"{live}/open/4").count(), spark.read.parquet(f"{live}/closed").count()
+    assert closed > 0 and kept < messages.count() * 0.8
