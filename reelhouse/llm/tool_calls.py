@@ -37,7 +37,9 @@ REFERENCE = r'"\$result:([^"\\]+)"'
 def _messages(messages: DataFrame, role: str, *fields: str) -> DataFrame:
     """``conv_id, call_id`` and the first message of a role with that identifier."""
     body = messages.where(F.col("role") == role).select("conv_id", "turn", F.try_parse_json("text").alias("body"))
-    kept = [F.try_variant_get("body", f"$.{f}", "string").alias(f) for f in fields]
+    # Content keeps its JSON type, so the text "42" doesn't become a number.
+    value = lambda f: F.to_json(F.try_variant_get("body", "$.content", "variant")) if f == "content" else F.try_variant_get("body", f"$.{f}", "string")
+    kept = [value(f).alias(f) for f in fields]
     rows = body.select("conv_id", F.try_variant_get("body", "$.id", "string").alias("call_id"), "turn", *kept)
     first = F.min(F.struct(F.coalesce("turn", F.lit(2**31 - 1)).alias("turn"), *fields)).alias("first")
     return rows.where("call_id IS NOT NULL").groupBy(KEY).agg(first).select(*KEY, "first.*")
@@ -63,21 +65,35 @@ def _problems(schemas: Schemas) -> Column:
 def call_levels(needs: DataFrame) -> DataFrame:
     """``conv_id, call_id, level`` for the calls of ``needs`` (``conv_id, call_id, needed``); null level in a circle.
 
-    Each round places the calls that need no unplaced one, so there are as many rounds as levels.
+    A link says that a call comes ``steps`` after the one it needs, or at level ``steps`` if ``needed`` is null. Each round
+    replaces a link to a call with at most one open need by that call's own links. So a chain gets half as long
+    each round, whatever hangs on it; only calls with several open needs must wait for these. The number of links never
+    more than doubles. More steps than a conversation has links lead around a circle.
     """
     checkpoint_root(needs.sparkSession)
-    open_needs, placed, level = needs.distinct().checkpoint(), None, 0
-    while not open_needs.isEmpty():
-        level += 1
-        waiting = open_needs.select(*KEY).distinct()
-        blocked = open_needs.join(waiting.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left_semi")
-        ready = waiting.join(blocked, KEY, "left_anti").withColumn("level", F.lit(level)).checkpoint()
-        if ready.isEmpty():
-            ready, open_needs = waiting.withColumn("level", F.lit(None).cast("int")), open_needs.limit(0)
-        else:
-            open_needs = open_needs.join(ready, KEY, "left_anti").checkpoint()
-        placed = ready if placed is None else placed.unionByName(ready)
-    return needs.select(*KEY, F.lit(None).cast("int").alias("level")).limit(0) if placed is None else placed
+    links = needs.distinct().withColumn("steps", F.lit(1).cast("long")).checkpoint()
+    most = links.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    is_open = F.col("needed").isNotNull()
+    link = lambda needed, steps: F.struct(needed.alias("needed"), steps.alias("steps"))
+    while True:
+        calls = links.groupBy(KEY).agg(
+            F.count("needed").alias("n_open"), F.max("needed").alias("next"),
+            F.max(F.when(is_open, F.col("steps"))).alias("ahead"), F.max(F.when(~is_open, F.col("steps"))).alias("level"),
+        ).checkpoint()
+        moving = links.where(is_open).join(calls.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left")
+        steps, n_open, nothing = F.col("steps"), F.coalesce("n_open", F.lit(0)), F.lit(None).cast("string")
+        settled = F.when((n_open == 0) | F.col("level").isNotNull(), link(nothing, steps + F.coalesce("level", F.lit(0))))
+        further = F.when(n_open == 1, link(F.col("next"), steps + F.col("ahead")))
+        moved = F.when(n_open > 1, F.array(link(F.col("needed"), steps))).otherwise(F.array_compact(F.array(settled, further)))
+        moved = moving.select("conv_id", "call_id", (n_open < 2).alias("moved"), F.inline(moved))
+        moved = moved.unionByName(links.where(~is_open).select(*KEY, F.lit(False).alias("moved"), "needed", "steps"))
+        around = F.col("steps") > most
+        moved = moved.select(*KEY, "moved", F.when(~around, F.col("needed")).alias("needed"), F.least("steps", F.lit(most + 1)).alias("steps"))
+        rest = moved.groupBy(*KEY, "needed").agg(F.max("steps").alias("steps"), F.max("moved").alias("moved")).checkpoint()
+        links, state = rest.drop("moved"), rest.agg(F.count("needed").alias("n_open"), F.max("moved").alias("moved")).first()
+        if not state["n_open"] or not state["moved"]:
+            level = F.when((F.count("needed") == 0) & (F.max("steps") <= most), F.max("steps").cast("int"))
+            return links.groupBy(KEY).agg(level.alias("level"))
 
 
 def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
@@ -93,8 +109,7 @@ def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
     levels = call_levels(needs).withColumn("has_needs", F.lit(True))
     linked = calls.join(results.hint("shuffle_hash"), KEY, "left").join(levels, KEY, "left")
     linked = linked.withColumn("arguments_json", F.coalesce(F.try_parse_json("arguments"), F.parse_json(F.lit("{}"))))
-    content = F.coalesce(F.try_parse_json("content"), F.try_parse_json(F.to_json(F.struct("content"))))
-    exchange = F.to_json(F.struct(F.col("arguments_json").alias("arguments"), F.col("call_id").alias("id"), "name", content.alias("result")))
+    exchange = F.to_json(F.struct(F.col("arguments_json").alias("arguments"), F.col("call_id").alias("id"), "name", F.try_parse_json("content").alias("result")))
     return linked.select(
         *KEY, "turn", "name", F.when(F.col("has_needs"), F.col("level")).otherwise(0).alias("level"),
         _problems(schemas).alias("problems"), F.col("content").isNotNull().alias("answered"), exchange.alias("exchange"),

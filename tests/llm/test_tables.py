@@ -14,7 +14,7 @@ from reelhouse.llm import pii
 from reelhouse.llm.fixity import audit_replicas
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.pii import replace_personal_data, surrogates
-from reelhouse.llm.tool_calls import link_tool_calls
+from reelhouse.llm.tool_calls import call_levels, link_tool_calls
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -140,6 +140,43 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
     assert link_tool_calls(messages.limit(0), {}).count() == 0
 
 
+def plain_levels(needs: set[tuple[str, str]]) -> dict[str, int | None]:
+    """Levels by settling, again and again, every call whose needs are settled."""
+    callers = {c for c, _ in needs}
+    levels = {n: 0 for _, n in needs if n not in callers}
+    while ready := {c for c in callers - levels.keys() if all(n in levels for d, n in needs if d == c)}:
+        levels |= {c: 1 + max(levels[n] for d, n in needs if d == c) for c in ready}
+    return {c: levels.get(c) for c in callers}
+
+
+def test_levels_equal_plain_settling(spark):
+    rng = random.Random(3)
+    graphs = {
+        "chain": {(f"k{i}", f"k{i - 1}") for i in range(1, 70)},
+        "circle": {(f"k{i}", f"k{(i + 1) % 7}") for i in range(7)} | {("before", "k3"), ("k9", "leaf"), ("both", "before"), ("both", "k9"), ("self", "self")},
+        "two circles": {("a", "b"), ("a", "c"), ("b", "a"), ("b", "c"), ("c", "a"), ("c", "b"), ("d", "a"), ("d", "e"), ("f", "e")},
+        "ladder": {(f"k{i}", f"k{i - j}") for i in range(2, 9) for j in (1, 2)},
+    }
+    for n in range(12):
+        graphs[f"random {n}"] = {(f"k{a}", f"k{b}") for a, b in ((rng.randrange(20), rng.randrange(20)) for _ in range(rng.randrange(5, 25))) if a > b or n % 3 == 0}
+    rows = [(g, *need) for g, needs in graphs.items() for need in needs]
+    needs = spark.createDataFrame([*rows, *rows[:9]], "conv_id string, call_id string, needed string")
+    got = defaultdict(dict)
+    for r in call_levels(needs).collect():
+        got[r["conv_id"]][r["call_id"]] = r["level"]
+    assert got == {g: plain_levels(needs) for g, needs in graphs.items() if needs}
+    assert call_levels(needs.limit(0)).count() == 0
+
+
+def test_results_keep_their_json_type(spark):
+    # Results made up for the test.
+    contents = ["42", 42, "007", 1.5, True, "true", None, [1, "1"], {"b": "2", "a": None}, "", 'say "hi"\n', "{}", "long " * 50_000]
+    rows = [("c", i, role, json.dumps({"id": f"k{i}", **body})) for i, x in enumerate(contents) for role, body in (("tool_call", {"name": "t", "arguments": {}}), ("tool_result", {"content": x}))]
+    linked = link_tool_calls(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string"), {"t": {}}).collect()
+    got = {r["turn"]: json.loads(r["exchange"])["result"] for r in linked if r["answered"]}
+    assert {i: (type(x), x) for i, x in got.items()} == {i: (type(x), x) for i, x in enumerate(contents)}
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     rng = random.Random(7)
     good = [(f"f{i % 3}", i * 300_007, rng.randbytes(50)) for i in range(400)] + [("f0", 5, None), (None, 1, b"x")]
