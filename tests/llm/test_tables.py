@@ -90,7 +90,7 @@ def test_names_are_replaced_wherever_the_text_repeats_them(spark):
     # People made up for the test.
     rows = [
         (1, "Mrs Ann Lee wrote. Ann Lee signed (Lee's hand), Leeds and Annex stay. Lee.x@site.org"),
-        (2, "Ann Lee has no form of address here."),
+        (2, "Here Ann Lee has no form of address."),
         (3, "Mr Bob Lee met Mrs Ann Lee. Then Ann Lee left Bob Lee."),
         (4, "Mrs Lee's house. Lee, d'Ann"),
     ]
@@ -99,12 +99,37 @@ def test_names_are_replaced_wherever_the_text_repeats_them(spark):
     mail = out[1]["text"].split()[-1]
     assert out[1]["text"] == f"Mrs {ann} {lee} wrote. {ann} {lee} signed ({lee}'s hand), Leeds and Annex stay. {mail}"
     assert mail.endswith("@example.org") and out[1]["n_replaced"] == 4 and "Lee" not in (ann, lee)
-    assert out[2]["text"] == rows[1][1] and out[2]["n_replaced"] == 0
+    assert out[2]["text"] == f"Here {ann} {lee} has no form of address." and out[2]["n_replaced"] == 1
     bob, his = out[3]["text"].split()[1:3]
     assert out[3]["text"] == f"Mr {bob} {his} met Mrs {ann} {lee}. Then {ann} {lee} left {bob} {his}." and his != lee
     assert out[4]["text"] == f"Mrs {lee}'s house. {lee}, d'Ann"
 
 
+def test_introduced_names_are_found_in_all_texts(spark):
+    # People made up for the test.
+    rows = [
+        (1, "Hello, my name is Eva Maria Stone. Stone lives in New York."), (2, "Yesterday Maria Stone called."), (3, "Mrs Eva Hill"), (4, "Miss New York smiled."),
+        (5, "Меня зовут Иван Петров"), (6, "με λένε Νίκος Παππάς"), (7, "κυρία Παππάς"), (8, "my name is irrelevant"), *((i, f"New York has {i} parks.") for i in range(20, 40)),
+    ]
+    out = {r["doc_id"]: r["text"] for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    eva, maria, stone = out[1].removesuffix(". ").split()[4:7]
+    assert out[1] == f"Hello, my name is {eva} {maria} {stone} {stone[:-1]} lives in New York."
+    assert out[2] == f"Yesterday {maria} {stone[:-1]} called." and out[3].split()[1] == eva
+    assert {eva, maria, stone[:-1]}.isdisjoint({"Eva", "Maria", "Stone"}) and eva[-1] == maria[-1] == stone[-2] == "a"
+    ivan, petrov = out[5].removeprefix("Меня зовут ").split()
+    assert ivan.endswith("ри") and petrov.endswith("ри") and ivan != petrov
+    nikos, pappas = out[6].removeprefix("με λένε ").split()
+    assert nikos.endswith("ρα") and out[7] == f"κυρία {pappas}"
+    assert all(out[i] == text for i, text in rows if i == 8 or i >= 20)
+
+
+def test_texts_with_many_addresses_are_replaced_in_full(spark):
+    # Addresses made up for the test.
+    text = " ".join(f"user{i}@mail.example.org" for i in range(30_000))
+    row = replace_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first()
+    assert row["n_replaced"] == 30_000 == len(set(row["text"].split())) and "user" not in row["text"]
+
+
 def test_surrogates_stay_distinct_where_room_is_short(spark):
     forms = [("number", f"{i:03d}") for i in range(0, 1000, 3)]
     found = surrogates(spark.createDataFrame(forms, "kind string, form string"), "key").collect()
