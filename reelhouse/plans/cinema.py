@@ -30,7 +30,7 @@ from reelhouse.session import store_path as _store
 from reelhouse.sources import bus as B
 from reelhouse.sources import interactions as I
 from reelhouse.sources.history_store import HistoryStore, date_marks
-from reelhouse.sources.tables import read_table, table_path
+from reelhouse.sources.tables import read_table, replace_table, table_path
 from reelhouse.streaming import loader as S
 from reelhouse.streaming.live_sessions import LiveSessions
 
@@ -145,12 +145,10 @@ def fallback_lists_table(spark, root, as_of=AS_OF, n: int = K.DEFAULT_N) -> Data
 def _publish(df: DataFrame, path: str, as_of) -> DataFrame:
     """Write ``df`` as the ``as_of`` slice of a serving table and read it back.
 
-    The date's folder is written as a whole, so a rerun for the same date replaces its rows, also by
-    none at all, and other dates stay.
+    The date's folder is replaced as a whole once the new one is complete. So a rerun for the same date replaces
+    its rows, also by none at all, other dates stay, and after a crash the old lists are still served.
     """
-    day = f"{path}/as_of={to_datetime(as_of).date()}"
-    df.write.mode("overwrite").parquet(day)
-    return df.sparkSession.read.schema(df.schema).parquet(day)
+    return replace_table(df, f"{path}/as_of={to_datetime(as_of).date()}")
 
 
 def fallback_lists(spark, root, as_of=AS_OF, n: int = K.DEFAULT_N) -> DataFrame:
@@ -325,10 +323,7 @@ def delivery_check(spark, root) -> DataFrame:
     The events at fault are written as a table, so they can be loaded again.
     """
     history, bus = read_table(spark, root, "watch_events"), B.valid_events(decode_events(spark, root)).checkpoint()
-    path = _store(spark, root, "undelivered")
-    D.undelivered(history, bus).write.mode("overwrite").parquet(path)
-    return D.delivery_check(history, bus, spark.read.parquet(path))
-
+    return D.delivery_check(history, bus, replace_table(D.undelivered(history, bus), _store(spark, root, "undelivered")))
 
 
 def history_dedup(spark, root) -> DataFrame:
@@ -349,9 +344,7 @@ def quarantine_table(spark, root) -> DataFrame:
 
 def quarantine_bad_messages(spark, root) -> DataFrame:
     """Invalid bus records, written as their own table, one for each data root, and read back."""
-    path = _store(spark, root, "quarantine")
-    quarantine_table(spark, root).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(quarantine_table(spark, root), _store(spark, root, "quarantine"))
 
 
 def history_merge_table(spark, root) -> DataFrame:

@@ -13,7 +13,7 @@ from reelhouse.operators import listings as L
 from reelhouse.operators.metrics import one_metric, regression_metrics
 from reelhouse.operators.split import keyed_split, random_split
 from reelhouse.session import checkpoint_root, store_path
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_table, replace_table
 
 
 def _listings(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +66,7 @@ def feature_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def input_validation(spark: SparkSession, root: str) -> DataFrame:
     """Missing and unreadable values per numeric column; the listings at fault are written as a table."""
-    unreadable_values(spark, root).write.mode("overwrite").parquet(store_path(spark, root, "unreadable-listings"))
+    replace_table(unreadable_values(spark, root), store_path(spark, root, "unreadable-listings"))
     return L.input_validation(_listings(spark, root))
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators.engagement import daily_engagement
@@ -104,6 +105,17 @@ def test_publishing_no_rows_replaces_the_dates_rows(spark):
     assert spark.read.parquet(path).count() == 2
 
 
+def test_a_failed_publication_leaves_the_old_rows(spark):
+    path = f"{tempfile.mkdtemp(prefix='lists-')}/lists"
+    cinema._publish(spark.range(2), path, "2025-12-01")
+    with pytest.raises(Exception, match="out of order"):
+        cinema._publish(spark.range(9).selectExpr("if(id < 5, id, raise_error('out of order')) AS id"), path, "2025-12-01")
+    assert spark.read.parquet(path).count() == 2
+    # A new list may be made from the one that it replaces.
+    again = spark.read.parquet(f"{path}/as_of=2025-12-01").selectExpr("id + 10 AS id")
+    assert {r["id"] for r in cinema._publish(again, path, "2025-12-01").collect()} == {10, 11}
+
+
 def test_a_day_without_views_has_no_completed_share(spark):
     at = dt.datetime(2025, 11, 29, 10)
     fields = "event_id bigint, ts timestamp_ntz, user_id bigint, movie_id bigint, event_type string, rating int, watch_ratio double, device string, event_date date"
