@@ -9,8 +9,9 @@ document's language is the one with the highest mean probability over its words.
 The model learns from documents with a known language, and it learns every language that occurs among
 them. The driver fits it on a sample of about ``docs_per_language`` documents for each language, drawn by
 a hash of id and text. Of each text it takes at most ``pieces_per_text`` pieces of 4 to 29 words, from
-random places of the whole text, and joins them at random, so that the transitions see texts that switch. Prediction reads only the text. With more than 64 languages the hashed tables get shorter, so the
-model stays within the same memory.
+random places of the whole text, and joins them at random, so that the transitions see texts that switch.
+Prediction reads only the text. The tables are equally long for any number of languages, so the fit takes about 4 MB of the
+driver's memory for each language, and the model 1.3 MB in each Python worker.
 
 Defined results: a null text or one without a letter is ``und`` with score 0; with no labelled
 document at all every text is ``und``; repeated rows get equal results; an empty table gives an
@@ -33,7 +34,7 @@ from reelhouse.llm.words import Words, mixed, split_words
 from reelhouse.sources.tables import read_table
 
 UNKNOWN = "und"
-#: Hashed weights for letter groups and affixes, and cells of the word lists, for up to 64 languages.
+#: Hashed weights for letter groups and affixes, and cells of the word lists, for each language.
 FEATURES, CELLS = 1 << 16, 1 << 18
 #: Words in each learned word list.
 LISTED = 2000
@@ -47,13 +48,7 @@ FIT_CHARS, FIT_PLACES = 50_000, 10
 STEP_CELLS = 1 << 22
 
 
-def table_sizes(languages: int) -> tuple[int, int]:
-    """Rows of the tables of letter weights and of word lists, halved for each doubling beyond 64 languages."""
-    halvings = (max(0, languages - 1) // 64).bit_length()
-    return max(1, FEATURES >> halvings), max(1, CELLS >> halvings)
-
-
-def letter_features(words: Words, features: int = FEATURES) -> tuple[np.ndarray, np.ndarray]:
+def letter_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """``(feature, word)`` numbers of all letter groups and affixes."""
     codes, starts, lengths = words.codes, words.starts, words.lengths
     if not len(starts):
@@ -73,7 +68,7 @@ def letter_features(words: Words, features: int = FEATURES) -> tuple[np.ndarray,
 
     every = np.concatenate([pairs, triples, affix(starts, 1, 1), affix(end, -1, 2)])
     own = np.arange(len(starts))
-    return (mixed(every) % np.uint64(features)).astype(np.int64), np.concatenate([word, word, own, own])
+    return (mixed(every) % np.uint64(FEATURES)).astype(np.int64), np.concatenate([word, word, own, own])
 
 
 def posteriors(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +154,7 @@ class LanguageModel:
     moves: np.ndarray
 
     def word_scores(self, words: Words) -> np.ndarray:
-        feature, word = letter_features(words, len(self.letters))
+        feature, word = letter_features(words)
         scores = self.lists[(words.hashes() % np.uint64(len(self.lists))).astype(np.int64)].astype(float)
         for k in range(len(self.languages)):
             scores[:, k] += np.bincount(word, self.letters[feature, k], len(scores))
@@ -202,12 +197,11 @@ def fit(texts: list[str], labels: list[str], pieces_per_text: int = 24, rounds:
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros((CELLS, 0)), np.zeros((0, 0)))
     k, random = len(languages), np.random.default_rng(seed)
-    n_features, n_cells = table_sizes(k)
     code = np.searchsorted(languages, labels)
-    listed = np.zeros((n_cells, k), np.float32)
+    listed = np.zeros((CELLS, k), np.float32)
     for i in range(k):
         own_words = split_words([texts[t] for t in np.flatnonzero(code == i)], digits=False)
-        seen = np.bincount((own_words.hashes() % np.uint64(n_cells)).astype(np.int64), minlength=n_cells)
+        seen = np.bincount((own_words.hashes() % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         top = np.argsort(-seen, kind="stable")[:LISTED]
         listed[top[seen[top] > 1], i] = 1
     pieces = []
@@ -234,9 +228,9 @@ def fit(texts: list[str], labels: list[str], pieces_per_text: int = 24, rounds:
         now = np.flatnonzero(inner)
         seen_moves = np.zeros((k, k))
         np.add.at(seen_moves, (truth[now - 1], truth[now]), 1)
-        return *letter_features(words, n_features), (words.hashes() % np.uint64(n_cells)).astype(np.int64), truth, lengths, seen_moves
+        return *letter_features(words), (words.hashes() % np.uint64(CELLS)).astype(np.int64), truth, lengths, seen_moves
 
-    values = [np.zeros((n_features, k)), np.zeros((k, k)), np.zeros((k, k))]
+    values = [np.zeros((FEATURES, k)), np.zeros((k, k)), np.zeros((k, k))]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for step in range(1, -(-rounds // parts) * parts + 1):
         feature, word, cell, truth, lengths, seen_moves = part(step % parts)
@@ -248,7 +242,7 @@ def fit(texts: list[str], labels: list[str], pieces_per_text: int = 24, rounds:
         wrong[np.arange(len(truth)), truth] -= 1
         wrong /= len(truth)
         slopes = [
-            np.stack([np.bincount(feature, wrong[word, i], n_features) for i in range(k)], 1),
+            np.stack([np.bincount(feature, wrong[word, i], FEATURES) for i in range(k)], 1),
             listed[cell].T @ wrong,
             (expected - seen_moves) / len(truth),
         ]
