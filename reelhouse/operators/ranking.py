@@ -139,7 +139,9 @@ def similar_movies(matrix: DataFrame, catalogue: DataFrame, n: int = DEFAULT_N,
     """
     watched = matrix.select("user_id", "movie_id").join(catalogue.select("movie_id").distinct(), "movie_id", "left_semi")
     sizes = watched.groupBy("movie_id").agg(F.count(F.lit(1)).alias("size"))
-    a, b = (watched.select("user_id", F.col("movie_id").alias(side)) for side in "ab")
+    # A movie with fewer viewers can't share so many with another one.
+    able = watched.join(sizes.where(F.col("size") >= min_common), "movie_id", "left_semi")
+    a, b = (able.select("user_id", F.col("movie_id").alias(side)) for side in "ab")
     common = a.join(b, "user_id").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
     common = common.where(F.col("n_common") >= min_common)
     common = common.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
