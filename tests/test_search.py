@@ -94,3 +94,22 @@ def test_viewers_who_come_back_are_forecast_to(spark, data_dir):
     mean = lambda values: sum(values) / len(values)
     assert chance.keys() == known and all(0 <= p <= 1 for p in chance.values())
     assert mean([p for u, p in chance.items() if u in back]) > mean([p for u, p in chance.items() if u not in back])
+
+
+def test_the_driver_never_collects_the_searched_table(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    rows = [(str(i), v.tolist()) for i, v in enumerate(rng.normal(size=(900, 3)).round(1) * [1, 5, 1])]
+    rows += [(f"copy {i}", rows[0][1]) for i in range(300)]  # more copies than a share has rows
+    table = spark.createDataFrame(rows, "id string, vector array<double>")
+    queries = spark.createDataFrame([(i, v) for i, v in rows[::30]], "id string, vector array<double>")
+    collected, collect = [], type(table).collect
+    monkeypatch.setattr(type(table), "collect", lambda df: collected.append(collect(df)) or collected[-1])
+    found = nearest_rows(queries, table, 5, share=100)
+    monkeypatch.undo()
+    assert max(map(len, collected), default=0) <= len(rows) // 100 + 1
+    near: dict[str, list] = {}
+    for r in sorted(found.collect(), key=lambda r: r["rank"]):
+        near.setdefault(r["id"], []).append(r["near_id"])
+    for i, v in rows[::30]:
+        away = sorted((float(np.sqrt(((np.array(w) - v) ** 2).sum())), k) for k, w in rows)[:5]
+        assert near[i] == [k for _, k in away]
