@@ -22,6 +22,8 @@ DEFAULT_N = 10
 TRENDING_DAYS = 7
 # Size of the sketch behind approximate counts: 2**14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
+# Pairs of movies that one task counts.
+TASK_PAIRS = 3_000_000
 
 
 def movie_stats(events: DataFrame) -> DataFrame:
@@ -130,19 +132,34 @@ def fallback_lists(popular: DataFrame, trending: DataFrame, new: DataFrame) -> D
     return tag(popular, "popular").unionByName(tag(trending, "trending")).unionByName(tag(new, "new"))
 
 
+def movie_pairs(watched: DataFrame, total: int, per_task: int = TASK_PAIRS) -> DataFrame:
+    """``a, b``: the pairs of movies of each viewer in ``watched``, with ``a < b``, dealt over tasks of about ``per_task`` pairs.
+
+    ``total`` is their number. The movies of a viewer who has watched very many are dealt into slices, each paired with
+    all movies of the viewer by a task of its own.
+    """
+    n = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    sliced = watched.select("user_id", "movie_id", (F.floor(n * n / per_task) + 1).alias("slices"))
+    a = sliced.select("user_id", F.pmod(F.xxhash64("movie_id"), "slices").alias("slice"), F.col("movie_id").alias("a"))
+    b = sliced.select("user_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"), F.col("movie_id").alias("b"))
+    tasks = total // per_task + 1
+    a, b = (side.repartition(tasks, "user_id", "slice") for side in (a, b))
+    return a.join(b, ["user_id", "slice"]).where("a < b").select("a", "b")
+
+
 def similar_movies(matrix: DataFrame, catalogue: DataFrame, n: int = DEFAULT_N, min_common: int = 3) -> DataFrame:
     """``movie_id, rank, similar_movie_id, n_common, similarity``: movies watched by the same viewers.
 
     ``similarity`` is the number of shared viewers over the number of viewers of either. Each viewer
     adds the pairs of their own movies, counted before the shuffle; the result has at most ``n`` rows
-    per movie.
+    per movie. The number of tasks grows with that of the pairs, so a task's memory does not.
     """
-    watched = matrix.select("user_id", "movie_id").join(catalogue.select("movie_id").distinct(), "movie_id", "left_semi")
+    watched = matrix.select("user_id", "movie_id").join(catalogue.select("movie_id").distinct(), "movie_id", "left_semi").checkpoint()
     sizes = watched.groupBy("movie_id").agg(F.count(F.lit(1)).alias("size"))
     # A movie with fewer viewers can't share so many with another one.
     able = watched.join(sizes.where(F.col("size") >= min_common), "movie_id", "left_semi")
-    a, b = (able.select("user_id", F.col("movie_id").alias(side)) for side in "ab")
-    common = a.join(b, "user_id").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
+    total = able.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+    common = movie_pairs(able, total).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
     common = common.where(F.col("n_common") >= min_common)
     common = common.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
     similarity = F.col("n_common") / (F.col("size_a") + F.col("size_b") - F.col("n_common"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from reelhouse.ml import recommender as R
 from reelhouse.ml.inner_search import MovieIndex, top_unseen
 from reelhouse.ml.neighbours import BallIndex, nearest_rows
+from reelhouse.operators import ranking
 from reelhouse.plans import cinema, house
 
 
@@ -113,3 +117,13 @@ def test_the_driver_never_collects_the_searched_table(spark, monkeypatch):
     for i, v in rows[::30]:
         away = sorted((float(np.sqrt(((np.array(w) - v) ** 2).sum())), k) for k, w in rows)[:5]
         assert near[i] == [k for _, k in away]
+
+
+def test_pairs_of_a_viewer_of_many_movies_are_dealt_over_tasks(spark):
+    watched = spark.createDataFrame([(1, m) for m in range(60)] + [(u, m) for u in range(2, 30) for m in (u, u + 1, u + 2)], "user_id long, movie_id long")
+    total = 60 * 59 // 2 + 28 * 3
+    pairs = ranking.movie_pairs(watched, total, per_task=100).select("a", "b", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r["a"], r["b"]) for r in pairs) == sorted(
+        [(a, b) for b in range(60) for a in range(b)] + [p for u in range(2, 30) for p in ((u, u + 1), (u, u + 2), (u + 1, u + 2))]
+    )
+    assert max(Counter(r["task"] for r in pairs).values()) < total / 3
