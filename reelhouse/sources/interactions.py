@@ -29,10 +29,11 @@ def history_dedup(history: DataFrame) -> DataFrame:
     copies, so the columns all come from one earliest row (nulls included). Keeping the
     columns apart lets Spark drop the ones a caller never uses, down to the Parquet scan,
     and a table of fixed-width columns aggregates in a hash table. A single shuffle on
-    ``event_id``, after a partial aggregation per map task.
+    ``event_id`` comes first: few events have copies, so combining them before it would save
+    nothing, and hold or spill every row of a map task.
     """
     others = [c for c in history.columns if c not in ("event_id", "loaded_at")]
-    picked = history.groupBy("event_id").agg(
+    picked = history.repartition("event_id").groupBy("event_id").agg(
         *[F.min_by(c, "loaded_at").alias(c) for c in others], F.min("loaded_at").alias("loaded_at")
     )
     return picked.select(*history.columns)

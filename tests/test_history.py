@@ -96,3 +96,11 @@ def test_hot_event_and_hot_movie_give_exact_counts(spark):
         else:
             assert s["avg_rating"] is None
     assert stats[7]["n_events"] >= 1000
+
+
+def test_map_tasks_do_not_hold_their_events_to_find_copies(spark):
+    events = spark.createDataFrame([(1, 5, 2), (1, 4, 1), (2, 6, 1)], "event_id long, movie_id long, loaded_at long")
+    unique = I.history_dedup(events)
+    plan = unique._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning(event_id"):]
+    assert sorted(map(tuple, unique.collect())) == [(1, 4, 1), (2, 6, 1)]
