@@ -23,6 +23,8 @@ FEATURES = (
 )
 # Gradient-boosted trees settings of the reranker.
 GBT_PARAMS = dict(maxIter=20, maxDepth=4, stepSize=0.1, seed=42)
+# Training rows that one task reads, again for every level of every tree.
+TASK_ROWS = 250_000
 
 
 def feature_columns(candidates: DataFrame) -> DataFrame:
@@ -62,9 +64,15 @@ def pipeline(features: tuple[str, ...] = FEATURES) -> Pipeline:
     ])
 
 
-def fit(training: DataFrame) -> PipelineModel:
-    """Fit on labelled candidates; a training set with a single label value cannot be fitted."""
-    return pipeline().fit(training)
+def spread(training: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``training`` in parts of about ``task_rows`` rows if it is large; candidates are many more bytes than the tables they are joined from."""
+    parts = training.count() // task_rows + 1
+    return training.repartition(parts, "user_id", "movie_id") if parts > training.sparkSession.sparkContext.defaultParallelism else training
+
+
+def fit(training: DataFrame, features: tuple[str, ...] = FEATURES) -> PipelineModel:
+    """Fit on labelled candidates, which are read several times; a training set with a single label value cannot be fitted."""
+    return pipeline(features).fit(spread(training))
 
 
 def score(model: PipelineModel, candidates: DataFrame) -> DataFrame:

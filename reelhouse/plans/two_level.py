@@ -75,7 +75,7 @@ def two_level_recommendations(spark: SparkSession, root: str, as_of=cinema.AS_OF
     later = later.select("user_id", "movie_id").distinct().withColumn("label", F.lit(1.0))
     past, names = level_two_inputs(proposals(spark, root, before, n))
     training = past.join(later, ["user_id", "movie_id"], "left").fillna(0.0, ["label"]).checkpoint()
-    model = reranker.pipeline(names).fit(training)
+    model = reranker.fit(training, names)
     now, _ = level_two_inputs(proposals(spark, root, as_of, n))
     scored = model.transform(now).withColumn("score", vector_to_array("probability")[1])
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")

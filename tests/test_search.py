@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reelhouse.ml import recommender as R
+from reelhouse.ml import reranker
 from reelhouse.ml.inner_search import MovieIndex, top_unseen
 from reelhouse.ml.neighbours import BallIndex, nearest_rows
 from reelhouse.operators import ranking
@@ -127,3 +128,10 @@ def test_pairs_of_a_viewer_of_many_movies_are_dealt_over_tasks(spark):
         [(a, b) for b in range(60) for a in range(b)] + [p for u in range(2, 30) for p in ((u, u + 1), (u, u + 2), (u + 1, u + 2))]
     )
     assert max(Counter(r["task"] for r in pairs).values()) < total / 3
+
+
+def test_large_training_tables_are_read_in_small_parts(spark):
+    training = spark.range(4000).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("movie_id")).coalesce(2)
+    parts = reranker.spread(training, task_rows=50).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 4000 and max(r["count"] for r in parts) < 150
+    assert reranker.spread(training, task_rows=4001) is training
