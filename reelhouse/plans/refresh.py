@@ -13,6 +13,7 @@ from reelhouse.ml import recommender as R
 from reelhouse.operators import ranking as K
 from reelhouse.operators import recommend as C
 from reelhouse.plans import cinema
+from reelhouse.sources.interactions import in_range
 from reelhouse.sources.tables import read_table
 
 #: Days between two trainings of the recommender.
@@ -57,12 +58,18 @@ def list_quality(targets: DataFrame, offers: dict[str, DataFrame], n: int) -> Da
     return viewers.agg(F.count(F.lit(1)).alias("n_viewers"), F.coalesce(F.sum("n_targets"), F.lit(0)).cast("bigint").alias("n_targets"), *means)
 
 
-def foresight(spark: SparkSession, root: str, cutoff, n: int = K.DEFAULT_N, days: int = INTERVAL_DAYS) -> DataFrame:
-    """:func:`list_quality` of the popular list and of the model, both from events before ``cutoff``, on the ``days`` after it."""
+def foresight(
+    spark: SparkSession, root: str, cutoff, n: int = K.DEFAULT_N, days: int = INTERVAL_DAYS, history: DataFrame | None = None
+) -> DataFrame:
+    """:func:`list_quality` of the popular list and of the model, both from events before ``cutoff``, on the ``days`` after it.
+
+    ``history`` may hold the unique events of the whole time, so that several cutoffs read them once.
+    """
     end, movies = to_datetime(cutoff) + dt.timedelta(days=days), read_table(spark, root, "movies")
-    matrix = K.user_movie_matrix(cinema.events(spark, root, cinema.START, cutoff)).checkpoint()
+    history = cinema.events(spark, root, cinema.START, end) if history is None else history
+    matrix = K.user_movie_matrix(in_range(history, cinema.START, cutoff)).checkpoint()
     past = matrix.select("user_id", "movie_id")
-    later = K.user_movie_matrix(cinema.events(spark, root, cutoff, end)).select("user_id", "movie_id")
+    later = K.user_movie_matrix(in_range(history, cutoff, end)).select("user_id", "movie_id")
     new = later.join(movies, "movie_id", "left_semi").join(past, ["user_id", "movie_id"], "left_anti")
     targets = new.join(past, "user_id", "left_semi").select("user_id", "movie_id").checkpoint()
     if targets.isEmpty():
@@ -77,5 +84,7 @@ def foresight(spark: SparkSession, root: str, cutoff, n: int = K.DEFAULT_N, days
 
 def recommender_backtest(spark: SparkSession, root: str, cutoffs: tuple[str, ...] = CUTOFFS, n: int = K.DEFAULT_N) -> DataFrame:
     """One row per cutoff: how well the model and the popular list foresaw what viewers watched until the next training."""
-    rows = [foresight(spark, root, c, n).select(F.lit(to_datetime(c).date()).alias("cutoff"), "*") for c in cutoffs]
+    end = max(map(to_datetime, cutoffs)) + dt.timedelta(days=INTERVAL_DAYS)
+    history = cinema.events(spark, root, cinema.START, end).select("ts", "user_id", "movie_id", "rating").checkpoint()
+    rows = [foresight(spark, root, c, n, history=history).select(F.lit(to_datetime(c).date()).alias("cutoff"), "*") for c in cutoffs]
     return reduce(DataFrame.unionByName, rows)

@@ -70,3 +70,10 @@ def test_replay_equals_brute_force_for_the_popular_list(spark, data_dir):
     assert math.isclose(got["popular_precision"], sum(hits.values()) / n / len(targets))
     assert math.isclose(got["popular_recall"], sum(hits[u] / len(t) for u, t in targets.items()) / len(targets))
     assert 0 <= got["als_precision"] <= got["als_recall"] * max(map(len, targets.values())) / n + 1e-9 and 0 <= got["als_ndcg"] <= 1
+
+
+def test_backtest_reads_the_history_once_for_all_cutoffs(spark, data_dir, monkeypatch):
+    read, events = [], cinema.events
+    monkeypatch.setattr(cinema, "events", lambda *args: read.append(args[2:]) or events(*args))
+    rows = refresh.recommender_backtest(spark, f"{data_dir}/sf0.001", cutoffs=("2025-11-20", "2025-11-27")).collect()
+    assert len(rows) == 2 and len(read) == 1
