@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.session import scratch_path
 
 #: Characters of text that one numpy pass works on; a longer text gets a pass of its own.
 PASS_CHARS = 1 << 20
@@ -52,14 +51,3 @@ def keep_rows(df: DataFrame, text: str, verdict: Callable[[list[str | None]], li
 def with_row_key(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Only the id (as long) and the text (as string), under the names ``doc_id`` and ``text``."""
     return docs.select(F.col(doc_id).cast(T.LongType()).alias("doc_id"), F.col(text).cast("string").alias("text"))
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared folder and read again.
-
-    Unlike a checkpoint, the table no longer tells how it was partitioned. A join then exchanges both sides anew,
-    and only such joins can adaptive execution split where one key has very many rows.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

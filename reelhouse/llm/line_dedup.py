@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.llm.batches import free_name, stored, with_row_key
-from reelhouse.session import checkpoint_root
+from reelhouse.llm.batches import free_name, with_row_key
+from reelhouse.session import checkpoint_root, stored
 from reelhouse.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\x0c\r"

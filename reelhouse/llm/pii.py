@@ -34,8 +34,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import free_name, stored
-from reelhouse.session import checkpoint_root
+from reelhouse.llm.batches import free_name
+from reelhouse.session import checkpoint_root, stored
 from reelhouse.sources.tables import read_table
 
 #: Forms of address by the gender they tell.

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +67,8 @@ class MovieIndex:
             a, b = np.searchsorted(place, [first, last])
             hidden = row[who[a:b]] >= 0
             new[row[who[a:b]][hidden], place[a:b][hidden] - first] = -np.inf
+            better = (new >= scores[open_, -1:]).any(1)  # the others keep their movies
+            open_, new = open_[better], new[better]
             all_scores = np.concatenate([scores[open_], new], 1)
             all_ids = np.concatenate([ids[open_], np.broadcast_to(self.ids[first:last], new.shape)], 1)
             top = np.lexsort((all_ids, -all_scores), axis=1)[:, :n]
@@ -94,8 +97,9 @@ def top_unseen(viewers: DataFrame, factors: DataFrame, n: int, share: int = SHAR
             for batch in batches:
                 for at in range(0, batch.num_rows if len(shared.value.ids) else 0, VIEWERS):
                     own = batch.slice(at, VIEWERS)
-                    features = np.array(own.column(1).to_pylist(), float)
-                    seen = [np.array(s or [], np.int64) for s in own.column(2).to_pylist()]
+                    features = own.column(1).flatten().to_numpy().astype(float).reshape(own.num_rows, -1)
+                    ends = np.cumsum(pc.fill_null(pc.list_value_length(own.column(2)), 0).to_numpy())
+                    seen = np.split(own.column(2).flatten().to_numpy(), ends[:-1])
                     ids, scores, _ = shared.value.best(features, seen, n)
                     row, place = np.nonzero(np.isfinite(scores))
                     columns = [own.column(0).take(pa.array(row)), pa.array(ids[row, place]), pa.array(scores[row, place])]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.events import to_datetime
 from reelhouse.ml.inner_search import top_unseen
+from reelhouse.operators.recommend import broadcast_if_small
 from reelhouse.session import checkpoint_root
 from reelhouse.sources.tables import path_exists, subfolders
 
@@ -94,7 +95,7 @@ def fit_fm(matrix: DataFrame) -> Callable[[DataFrame], DataFrame]:
     with the number of viewers.
 
     The result adds ``prediction`` to a table of pairs and leaves out pairs whose viewer or movie
-    has no rating to learn from.
+    has no rating to learn from, or keeps them without a prediction if its ``how`` is ``left``.
     """
     checkpoint_root(matrix.sparkSession)
     rated = matrix.where(F.col("rating").isNotNull()).select("user_id", "movie_id", F.col("rating").cast("double").alias("rating")).checkpoint()
@@ -108,12 +109,16 @@ def fit_fm(matrix: DataFrame) -> Callable[[DataFrame], DataFrame]:
     known = F.lit(mean) + F.col("user_weight") + F.col("movie_weight")
     rest = with_movies.join(users, "user_id").select("user_idx", "movie_idx", (F.col("rating") - known).cast("float").alias("rest"))
     if rest.isEmpty():
-        return lambda pairs: pairs.withColumn("prediction", F.lit(None).cast("double")).limit(0)
+        return lambda pairs, how="inner": pairs.withColumn("prediction", F.lit(None).cast("double")).where(F.lit(how == "left"))
     model = ALS(userCol="user_idx", itemCol="movie_idx", ratingCol="rest", **FM_PARAMS).fit(rest)
 
-    def predict(pairs: DataFrame) -> DataFrame:
-        scored = model.transform(indexed_matrix(pairs, users, movies)).withColumn("prediction", F.col("prediction").cast("double") + known)
-        return scored.select(*pairs.columns, "prediction")
+    of_movies = movies.join(model.itemFactors.toDF("movie_idx", "movie_factors"), "movie_idx").drop("movie_idx").checkpoint()
+    of_users = users.join(model.userFactors.toDF("user_idx", "user_factors"), "user_idx").drop("user_idx")
+    product = sum(F.col("user_factors")[i].cast("double") * F.col("movie_factors")[i] for i in range(FM_PARAMS["rank"]))
+
+    def predict(pairs: DataFrame, how: str = "inner") -> DataFrame:
+        scored = pairs.join(broadcast_if_small(of_movies, of_movies.count()), "movie_id", how).join(of_users, "user_id", how)
+        return scored.select(*pairs.columns, (known + product).alias("prediction"))
 
     return predict
 

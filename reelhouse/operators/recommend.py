@@ -4,9 +4,9 @@ A viewer's list is the first ``n`` movies of "personal picks, then the shared li
 skipping movies the viewer has seen. The shared list (popular or trending movies) is
 bounded by the catalogue, so it is broadcast once its row count is checked. Per viewer,
 only the first ``n - p + k`` positions of it can matter, where ``p`` is the number of
-personal picks and ``k`` the viewer's seen or picked movies that are on the list. So each
-viewer expands to ``n + k`` candidate rows at most: the work grows with the output and the
-history, never with viewers times catalogue.
+personal picks and ``k`` the viewer's seen or picked movies that are on the list. The free
+ones among these positions are found within the viewer's row, so only rows of the result are
+made: the work grows with the output and the history, never with viewers times catalogue.
 """
 
 from __future__ import annotations
@@ -73,25 +73,21 @@ def fill_top_n(
     if personal is not None:
         excluded = excluded.unionByName(personal.select("user_id", "movie_id"))
         picked = personal.groupBy("user_id").agg(F.count(F.lit(1)).alias("_p"))
-    excluded = excluded.distinct()
-    # k: excluded movies per viewer that sit on the shared list.
-    on_list = excluded.join(lst.select("movie_id"), "movie_id").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_k")
+    # The positions of a viewer's excluded movies on the shared list.
+    on_list = excluded.join(lst.select("movie_id", "pos"), "movie_id").groupBy("user_id").agg(
+        F.collect_set("pos").alias("_taken")
     )
-    u = users.join(on_list, "user_id", "left")
+    u = users.join(on_list, "user_id", "left").withColumn("_taken", F.coalesce("_taken", F.array().cast("array<bigint>")))
     if personal is not None:
         u = u.join(picked, "user_id", "left")
     else:
         u = u.withColumn("_p", F.lit(0))
-    u = u.fillna(0, ["_k", "_p"]).withColumn("_need", F.lit(n) - F.col("_p"))
-    span = F.least(F.col("_need") + F.col("_k"), F.lit(m))
-    cand = u.where((F.col("_need") > 0) & (span > 0)).select(
-        "user_id", "_p", "_need", F.explode(F.sequence(F.lit(1).cast("bigint"), span.cast("bigint"))).alias("pos")
-    )
-    cand = cand.join(lst, "pos").join(excluded, ["user_id", "movie_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy("pos")
-    fill = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_need")).select(
-        "user_id", (F.col("_r") + F.col("_p")).cast("int").alias("rank"), "movie_id", "score", "source"
+    u = u.fillna(0, ["_p"]).withColumn("_need", (F.lit(n) - F.col("_p")).cast("int"))
+    span = F.least(F.col("_need") + F.size("_taken"), F.lit(m)).cast("bigint")
+    free = F.array_except(F.sequence(F.lit(1).cast("bigint"), span), "_taken")
+    first = F.when((F.col("_need") > 0) & (span > 0), F.slice(free, F.lit(1), F.col("_need")))
+    fill = u.select("user_id", "_p", F.posexplode(first).alias("_r", "pos")).join(lst, "pos").select(
+        "user_id", (F.col("_r") + 1 + F.col("_p")).cast("int").alias("rank"), "movie_id", "score", "source"
     )
     if personal is None:
         return fill

@@ -135,3 +135,26 @@ def test_large_training_tables_are_read_in_small_parts(spark):
     parts = reranker.spread(training, task_rows=50).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in parts) == 4000 and max(r["count"] for r in parts) < 150
     assert reranker.spread(training, task_rows=4001) is training
+
+
+def test_counted_candidates_give_the_trees_of_single_ones(spark):
+    names = ("a", "b", "same")
+    chance = F.when(F.col("a") > 6, 0.7).when(F.col("b") > 0.5, 0.3).otherwise(0.05)
+    rows = spark.range(6000).select((F.col("id") % 13).cast("double").alias("a"), (F.floor(F.rand(3) * 20) / 20).alias("b"), F.lit(1.0).alias("same"))
+    training = rows.withColumn("label", (F.rand(4) < chance).cast("double")).checkpoint()
+    groups = reranker.counted(training, names).collect()
+    assert len(groups) <= 13 * 20 * 2 and sum(r["weight"] for r in groups) == 6000
+    assert {(*(r[c] for c in names), r["label"]) for r in groups} == {tuple(r) for r in training.distinct().collect()}
+    single, weighted = (
+        [r["probability"][1] for r in reranker.fit(training, names, most).transform(training).select("probability").collect()] for most in (6000, 100)
+    )
+    assert np.allclose(single, weighted, atol=1e-6)
+
+
+def test_rounded_candidates_go_the_way_of_their_own_values(spark):
+    training = spark.range(5000).select((F.col("id") % 997).cast("double").alias("a"), (F.col("id") % 2).cast("double").alias("label"))
+    values = sorted({r["a"] for r in reranker.counted(training, ("a",)).collect()})
+    assert len(values) == reranker.BINS and (values[0], values[-1]) == (0.0, 996.0)
+    sizes = {r["a"]: r["n"] for r in reranker.counted(training, ("a",)).groupBy("a").agg(F.sum("weight").alias("n")).collect()}
+    middles = [-1, *((a + b) / 2 for a, b in zip(values, values[1:])), 1000]
+    assert [sizes[v] for v in values] == [sum(low < i % 997 <= high for i in range(5000)) for low, high in zip(middles, middles[1:])]

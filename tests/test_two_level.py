@@ -34,3 +34,10 @@ def test_two_level_lists_are_personal_unseen_and_blind_to_the_future(spark, data
         (table.where(F.col("ts") < F.lit("2025-11-24").cast("timestamp_ntz")) if name == "watch_events" else table).write.parquet(f"{copy}/{name}.parquet")
     offers = [{(r["user_id"], r["movie_id"], tuple(r["sources"])) for r in two_level.proposals(spark, path, "2025-11-24", n).collect()} for path in (root, copy)]
     assert len(offers[0] & offers[1]) > 0.98 * len(offers[0] | offers[1])
+
+
+def test_both_levels_read_the_history_once(spark, data_dir, monkeypatch):
+    reads, events = [], cinema.events
+    monkeypatch.setattr(cinema, "events", lambda *a, **k: reads.append(a) or events(*a, **k))
+    assert two_level.two_level_recommendations(spark, f"{data_dir}/sf0.001", n=2).count() > 0
+    assert len(reads) == 1
