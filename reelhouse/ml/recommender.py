@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -114,7 +116,7 @@ def fit_fm(matrix: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     of_movies = movies.join(model.itemFactors.toDF("movie_idx", "movie_factors"), "movie_idx").drop("movie_idx").checkpoint()
     of_users = users.join(model.userFactors.toDF("user_idx", "user_factors"), "user_idx").drop("user_idx")
-    product = sum(F.col("user_factors")[i].cast("double") * F.col("movie_factors")[i] for i in range(FM_PARAMS["rank"]))
+    product = reduce(add, (F.col("user_factors")[i] * F.col("movie_factors")[i] for i in range(FM_PARAMS["rank"]))).cast("double")
 
     def predict(pairs: DataFrame, how: str = "inner") -> DataFrame:
         scored = pairs.join(broadcast_if_small(of_movies, of_movies.count()), "movie_id", how).join(of_users, "user_id", how)
